@@ -66,10 +66,11 @@ def _reason(doc: Column, root: str, null_checks: Column) -> Column:
     )
 
 
-def parsed(docs: DataFrame, *, strip_mark: bool = True) -> DataFrame:
-    """Add ``doc`` (VARIANT or null) parsed from ``content``; ``content`` is dropped."""
+def parsed(docs: DataFrame, *, strip_mark: bool = True, keep_content: bool = False) -> DataFrame:
+    """Add ``doc`` (VARIANT or null) parsed from ``content``; ``content`` is dropped unless kept."""
     text = strip_bom(F.col("content")) if strip_mark else F.col("content")
-    return docs.withColumn("doc", parse_document(text)).drop("content")
+    out = docs.withColumn("doc", parse_document(text))
+    return out if keep_content else out.drop("content")
 
 
 # ---------------------------------------------------------------- members
@@ -235,6 +236,6 @@ def flatten_votes(docs: DataFrame, carry: list[str], *, extra: list[Column] | No
 
 def accepted_vote_headers(docs: DataFrame, carry: list[str]) -> DataFrame:
     """One row per accepted vote document: carry columns, header fields and the chamber."""
-    p = parsed(docs).withColumn("reason", vote_reason(F.col("doc")))
+    p = parsed(docs, keep_content="content" in carry).withColumn("reason", vote_reason(F.col("doc")))
     return p.filter(F.col("reason").isNull()).select(
         *carry, *vote_header(F.col("doc")), at(F.col("doc"), "$.scrutin.organeRef").alias("chamber"))
