@@ -36,7 +36,8 @@ def at(v: Column, path: str, kind: str = "string") -> Column:
 
 
 def is_object(v: Column, path: str = "$") -> Column:
-    return F.coalesce(F.schema_of_variant(at(v, path, "variant")).startswith("OBJECT"), F.lit(False))
+    """True when the value at ``path`` is a JSON object (a cast to an empty struct succeeds)."""
+    return at(v, path, "struct<>").isNotNull()
 
 
 def is_explicit_null(v: Column, path: str) -> Column:

@@ -69,8 +69,11 @@ def _reason(doc: Column, root: str, null_checks: Column) -> Column:
 def parsed(docs: DataFrame, *, strip_mark: bool = True, keep_content: bool = False) -> DataFrame:
     """Add ``doc`` (VARIANT or null) parsed from ``content``; ``content`` is dropped unless kept."""
     text = strip_bom(F.col("content")) if strip_mark else F.col("content")
-    out = docs.withColumn("doc", parse_document(text))
-    return out if keep_content else out.drop("content")
+    keep = [c for c in docs.columns if keep_content or c != "content"]
+    # The parsed value comes out of a one-element generator: the optimizer
+    # cannot inline it into the many filters and fields that read it, so each
+    # document is parsed exactly once.
+    return docs.select(*keep, F.explode(F.array(parse_document(text))).alias("doc"))
 
 
 # ---------------------------------------------------------------- members

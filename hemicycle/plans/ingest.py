@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import reduce, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,25 @@ from hemicycle.sources import landing
 
 MEMBER_CARRY = ["file_id", "path", "landed_at"]
 
+_PLANS: dict = {}
 
+
+def reuse_plan(fn):
+    """Build a job's DataFrame once per session and folder.
+
+    DataFrames are lazy, immutable plans; reusing one avoids rebuilding the
+    large flatten expressions each time another job needs the same table.
+    """
+    @wraps(fn)
+    def wrapper(spark: SparkSession, folder: str, *args):
+        key = (fn.__name__, id(spark), spark.sparkContext.applicationId, folder, args)
+        if key not in _PLANS:
+            _PLANS[key] = fn(spark, folder, *args)
+        return _PLANS[key]
+    return wrapper
+
+
+@reuse_plan
 def member_flattened(spark: SparkSession, folder: str) -> flatten.Flattened:
     docs = landing.current_documents(landing.read_landing(spark, folder, "member"))
     return flatten.flatten_members(docs, MEMBER_CARRY)
@@ -23,6 +41,7 @@ def member_flatten(spark: SparkSession, folder: str) -> DataFrame:
     return member_flattened(spark, folder).rows.select("file_id", "path", *flatten.MEMBER_COLUMNS)
 
 
+@reuse_plan
 def body_rows(spark: SparkSession, folder: str) -> DataFrame:
     docs = landing.current_documents(landing.read_landing(spark, folder, "body"), exclude_zone_identifier=True)
     return flatten.flatten_bodies(docs, ["file_id", "path", "landed_at"])
@@ -33,19 +52,21 @@ def body_flatten(spark: SparkSession, folder: str) -> DataFrame:
     return body_rows(spark, folder).select("file_id", "path", *flatten.BODY_COLUMNS)
 
 
-def vote_flattened(spark: SparkSession, folder: str, carry: list[str] | None = None) -> flatten.Flattened:
+@reuse_plan
+def vote_flattened(spark: SparkSession, folder: str, carry: tuple[str, ...] = ("file_id", "path")) -> flatten.Flattened:
     docs = landing.current_documents(landing.read_landing(spark, folder, "vote"))
-    return flatten.flatten_votes(docs, carry or ["file_id", "path"])
+    return flatten.flatten_votes(docs, list(carry))
 
 
 def vote_flatten(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per voter entry of every accepted current vote document."""
-    return vote_flattened(spark, folder, ["file_id"]).rows
+    return vote_flattened(spark, folder, ("file_id",)).rows
 
 
+@reuse_plan
 def votes(spark: SparkSession, folder: str) -> DataFrame:
     """The votes table (vote columns only)."""
-    return vote_flattened(spark, folder, []).rows
+    return vote_flattened(spark, folder, ()).rows
 
 
 def doc_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,11 +81,13 @@ def doc_path_filters(spark: SparkSession, folder: str) -> DataFrame:
     return landing.classify_paths(spark, folder)
 
 
+@reuse_plan
 def member_conform(spark: SparkSession, folder: str) -> DataFrame:
     """Member table: one row per uid from its latest landed accepted document."""
     return conform.conform_members(member_flattened(spark, folder).rows)
 
 
+@reuse_plan
 def body_conform(spark: SparkSession, folder: str) -> DataFrame:
     """Body table: one row per group or party uid from its latest landed document."""
     return conform.conform_bodies(body_rows(spark, folder)).select(

@@ -25,7 +25,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_landing(spark: SparkSession, folder: str, source: str) -> DataFrame:
     """Landing table of ``source`` ('member', 'body' or 'vote')."""
-    return read_table(spark, folder, LANDING_TABLES[source])
+    return spread_small_input(read_table(spark, folder, LANDING_TABLES[source]))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    Document parsing is CPU-bound per row; a landing table stored as one
+    small file would otherwise be parsed by a single task.  Large inputs
+    already have at least one split per core and are returned unchanged,
+    so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def is_document_path(path, *, exclude_zone_identifier: bool = True):
