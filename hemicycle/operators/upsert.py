@@ -1,0 +1,42 @@
+"""Idempotent merges of newly landed documents into current-state tables.
+
+A merge keeps, for every key, the version that landed last (largest
+``landed_at``, then ``file_id``) among the stored row and the candidates.  The
+result does not depend on how landed rows are cut into batches, and applying
+a batch again changes nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hemicycle.operators.conform import latest_row_per
+
+
+def merge_latest(current: DataFrame | None, candidates: DataFrame, key: str,
+                 order: tuple[str, ...] = ("landed_at", "file_id")) -> DataFrame:
+    """One row per key: the latest of the stored row and the candidate rows."""
+    both = candidates if current is None else current.unionByName(candidates.select(*current.columns))
+    rest = [c for c in both.columns if c != key]
+    return latest_row_per(both, key, rest, order).select(*both.columns)
+
+
+def merge_vote_versions(headers: DataFrame | None, rows: DataFrame | None, new_headers: DataFrame,
+                        new_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Replace all rows of a roll call when a later accepted version of it lands.
+
+    ``headers`` holds one row per roll call (uid_scrutin, file_id, landed_at)
+    naming its current document, so a current version without voters still
+    hides the rows of older ones.  Rows are kept only when their file_id is
+    the current document of their roll call.
+    """
+    merged = merge_latest(headers, new_headers, "uid_scrutin")
+    current_ids = merged.select("file_id")
+    if rows is None:
+        all_rows = new_rows
+    else:
+        # A file re-applied in a later batch brings the same rows again: keep one copy.
+        kept = rows.join(new_headers.select("file_id"), "file_id", "left_anti")
+        all_rows = kept.unionByName(new_rows.select(*rows.columns))
+    return merged, all_rows.join(current_ids, "file_id", "left_semi")

@@ -35,6 +35,12 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(work_root(spark), "outputs", *parts)
 
 
+def folder_key(folder: str) -> str:
+    """A short stable key for an input folder, so outputs of different inputs never mix."""
+    import hashlib
+    return hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the work folder (never reused across runs)."""
     return os.path.join(work_root(spark), "scratch", f"{name}-{uuid.uuid4().hex}")
@@ -48,3 +54,52 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+class VersionedTable:
+    """A Parquet folder holding numbered versions of one table (``version=<n>`` partitions).
+
+    A version becomes visible only when the Spark job writing it commits, and
+    rewriting the same version replaces only that partition (dynamic
+    partition overwrite), so a job retried after a failure, or re-run with the
+    same version number, leaves exactly one copy of its rows.  Readers take
+    the highest committed version.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def versions(self) -> list[int]:
+        try:
+            df = self.spark.read.parquet(self.path)
+        except Exception:
+            return []
+        if "version" not in df.columns:
+            return []
+        return sorted(r[0] for r in df.select("version").distinct().collect())
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """Rows of ``version`` (default: the latest), or None when the table has none."""
+        vs = self.versions()
+        if version is None:
+            if not vs:
+                return None
+            version = vs[-1]
+        elif version not in vs:
+            return None
+        from pyspark.sql import functions as F
+        return self.spark.read.parquet(self.path).filter(F.col("version") == version).drop("version")
+
+    def latest_before(self, version: int) -> tuple[DataFrame | None, int | None]:
+        """The latest version strictly below ``version`` and its number."""
+        older = [v for v in self.versions() if v < version]
+        if not older:
+            return None, None
+        return self.read(older[-1]), older[-1]
+
+    def write(self, df: DataFrame, version: int) -> None:
+        from pyspark.sql import functions as F
+        (df.withColumn("version", F.lit(version))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("version").parquet(self.path))
