@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 def strip_unicode_space(text: Column) -> Column:
     """Remove all leading and trailing Unicode white space (tabs, newlines, NBSP...)."""
-    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+    return F.regexp_replace(text, r"(?U)^\s+|\s+\z", "")
 
 
 def trim_spaces(text: Column) -> Column:
     """Remove leading and trailing U+0020 only; other white space stays."""
-    return F.regexp_replace(text, r"^ +| +$", "")
+    return F.btrim(text, F.lit(" "))
 
 
 def base_name(path: Column) -> Column:
