@@ -171,22 +171,18 @@ def _values(like: DataFrame, values: DataFrame | list[str]) -> DataFrame:
 
 # ------------------------------------------------------------------ algorithms
 
-def connected_components(e: DataFrame, a: str = "u", b: str = "v", *, max_rounds: int = 100,
-                         checkpoint_every: int = 4) -> DataFrame:
+def connected_components(e: DataFrame, a: str = "u", b: str = "v", *, max_rounds: int = 100) -> DataFrame:
     """Component (least id) of every node on an edge, by alternating large-star and small-star.
 
     Each round is two aggregates and joins over the edge list and the
     number of rounds grows with the logarithm of the component size, not
     its diameter (Kiveris et al., 2014).  Returns (node, component).
     """
-    cur = e.select(F.col(a).alias("x"), F.col(b).alias("y")).filter(F.col("x") != F.col("y")).distinct()
-    for i in range(max_rounds):
-        big = _large_star(cur)
-        nxt = _small_star(big)
-        if (i + 1) % checkpoint_every == 0:
-            nxt = cut_lineage(nxt)
-        else:
-            nxt = nxt.persist()
+    cur = cut_lineage(e.select(F.col(a).alias("x"), F.col(b).alias("y")).filter(F.col("x") != F.col("y")).distinct())
+    for _ in range(max_rounds):
+        # Each round reads the previous edge list several times, so it is
+        # materialised every round to keep the plan from growing.
+        nxt = cut_lineage(_small_star(cut_lineage(_large_star(cur))))
         if nxt.exceptAll(cur).isEmpty() and cur.exceptAll(nxt).isEmpty():
             cur = nxt
             break
@@ -246,8 +242,8 @@ def pagerank(e: DataFrame, a: str, b: str, w: str, *, damping: float = 0.85, tol
     """
     d = (e.select(F.col(a).alias("src"), F.col(b).alias("dst"), F.col(w).alias("w")).unionByName(
         e.select(F.col(b).alias("src"), F.col(a).alias("dst"), F.col(w).alias("w"))))
-    out_w = d.groupBy("src").agg(F.sum("w").alias("W"))
-    trans = d.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("W")).alias("p"))
+    out_w = d.groupBy("src").agg(F.sum("w").alias("w_out"))
+    trans = d.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("w_out")).alias("p"))
     trans = cut_lineage(trans)
     nodes_ = trans.select(F.col("src").alias("node")).distinct()
     n = nodes_.count()
