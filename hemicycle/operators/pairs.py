@@ -2,17 +2,22 @@
 
 For two members a < b (binary text order) sharing a roll call, every
 combination (row of a, row of b) counts, so a member listed m times
-multiplies.  The plan avoids joining raw vote rows:
-
-1. *Ballots*: one row per (roll call, member) with the member's row count
-   per position (a partial, map-side-combined aggregate).
-2. *Blocks*: a roll call with more than ``block_rows`` members is split into
-   B = ceil(n / block_rows) member buckets by hash; bucket pair (i, j) is one
-   join key, so a hot roll call becomes B x B bounded joins instead of one
-   quadratic task.  Small roll calls keep B = 1 and cost a plain equi join.
-3. *Pairs*: each joined combination contributes ``tot = n_a * n_b`` and
+multiplies.  The plan never joins raw vote rows:
+
+1. *Ids*: members get dense 64-bit ids once (a materialised dictionary), so
+   the heavy steps hash and compare longs instead of strings.
+2. *Ballots*: one row per (roll call, member) with the member's row count per
+   position (a partial, map-side-combined aggregate).
+3. *Blocks*: a roll call's ballots are split into B = ceil(n / block_rows)
+   buckets by hash of the member id and collected into one list per
+   bucket, so no list exceeds about ``block_rows`` entries however large the
+   roll call.  Each unordered pair is generated exactly once: within a list
+   as a triangle, across two lists of the same roll call as a product; only
+   roll calls with B > 1 need the (small) self join of their lists.
+4. *Pairs*: each combination contributes ``tot = n_a * n_b`` and
    ``sim = sum over expressed positions of n_a(p) * n_b(p)``; the sums per
-   pair are partially aggregated in the join's stage before the shuffle.
+   pair are partially aggregated before the shuffle, then ids are mapped
+   back to the member texts.
 """
 
 from __future__ import annotations
@@ -20,53 +25,65 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hemicycle.sources.storage import cut_lineage
+
 EXPRESSED = ["pour", "contre", "abstention"]
 POSITIONS = EXPRESSED + ["nonVotant"]
 DEFAULT_BLOCK_ROWS = 2048
+COUNTS = ["n"] + [f"n_{p}" for p in EXPRESSED]
 
 
 def _count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
-def ballots(votes: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def member_ids(votes: DataFrame) -> DataFrame:
+    """Dictionary (acteurRef, mid) of the members in ``votes``, materialised so ids stay fixed."""
+    d = votes.select("acteurRef").filter(F.col("acteurRef").isNotNull()).distinct() \
+        .withColumn("mid", F.monotonically_increasing_id())
+    return cut_lineage(d)
+
+
+def ballots(votes: DataFrame, keys: list[str] | None = None, member: str = "acteurRef") -> DataFrame:
     """One row per (keys..., member): ``n`` rows and ``n_<position>`` rows by position."""
     keys = keys or ["uid_scrutin"]
-    v = votes.filter(F.col("acteurRef").isNotNull())
+    v = votes.filter(F.col(member).isNotNull())
     for k in keys:
         v = v.filter(F.col(k).isNotNull())
-    return v.groupBy(*keys, "acteurRef").agg(
+    return v.groupBy(*keys, member).agg(
         F.count(F.lit(1)).alias("n"),
         *[_count_if(F.col("vote_position") == p).alias(f"n_{p}") for p in EXPRESSED],
     )
 
 
-def pair_combinations(b: DataFrame, keys: list[str], *, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Joined ballot combinations (a < b) within the same ``keys``, hot keys split into blocks.
+def _combo(x: Column, y: Column) -> list[Column]:
+    sim = sum((x[f"n_{p}"] * y[f"n_{p}"] for p in EXPRESSED), F.lit(0))
+    return [F.least(x["m"], y["m"]).alias("m1"), F.greatest(x["m"], y["m"]).alias("m2"),
+            (x["n"] * y["n"]).alias("tot"), sim.alias("sim")]
 
-    Returns keys, ``acteur1``, ``acteur2``, ``tot`` and ``sim`` per combination.
-    """
+
+def pair_combinations(b: DataFrame, keys: list[str], *, member: str = "acteurRef",
+                      block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Every unordered pair of members in the same ``keys`` once: keys, m1 < m2, ``tot``, ``sim``."""
     sizes = b.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
     nb = F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(block_rows))).cast("int")
-    bucketed = (
-        b.join(sizes, keys)
-        .withColumn("_nb", nb)
-        .withColumn("_bucket", F.pmod(F.xxhash64("acteurRef"), F.col("_nb")).cast("int"))
-    )
-    every = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))
-    left = bucketed.select(
-        *keys, F.col("_bucket").alias("_i"), every.alias("_j"),
-        F.col("acteurRef").alias("acteur1"), F.col("n").alias("n1"),
-        *[F.col(f"n_{p}").alias(f"n1_{p}") for p in EXPRESSED],
+    entry = F.struct(F.col(member).alias("m"), *COUNTS)
+    lists = (
+        b.join(sizes, keys).withColumn("_nb", nb)
+        .withColumn("_bucket", F.pmod(F.xxhash64(member), F.col("_nb")))
+        .groupBy(*keys, "_nb", "_bucket").agg(F.collect_list(entry).alias("L"))
     )
-    right = bucketed.select(
-        *keys, every.alias("_i"), F.col("_bucket").alias("_j"),
-        F.col("acteurRef").alias("acteur2"), F.col("n").alias("n2"),
-        *[F.col(f"n_{p}").alias(f"n2_{p}") for p in EXPRESSED],
-    )
-    joined = left.join(right, [*keys, "_i", "_j"]).filter(F.col("acteur1") < F.col("acteur2"))
-    sim = sum((F.col(f"n1_{p}") * F.col(f"n2_{p}") for p in EXPRESSED), F.lit(0))
-    return joined.select(*keys, "acteur1", "acteur2", (F.col("n1") * F.col("n2")).alias("tot"), sim.alias("sim"))
+    within = (lists.select(*keys, "L", F.posexplode("L").alias("_p", "x"))
+              .select(*keys, "x", F.explode(F.slice("L", F.col("_p") + 2, F.size("L") - F.col("_p") - 1)).alias("y"))
+              .select(*keys, *_combo(F.col("x"), F.col("y"))))
+    split = lists.filter(F.col("_nb") > 1)
+    left = split.select(*keys, F.col("_bucket").alias("_i"), F.col("L").alias("L1"))
+    right = split.select(*keys, F.col("_bucket").alias("_j"), F.col("L").alias("L2"))
+    across = (left.join(right, keys).filter(F.col("_i") < F.col("_j"))
+              .select(*keys, F.explode("L1").alias("x"), "L2")
+              .select(*keys, "x", F.explode("L2").alias("y"))
+              .select(*keys, *_combo(F.col("x"), F.col("y"))))
+    return within.unionByName(across)
 
 
 def pair_counts(votes: DataFrame, *, group: list[str] | None = None, block_rows: int = DEFAULT_BLOCK_ROWS,
@@ -79,33 +96,36 @@ def pair_counts(votes: DataFrame, *, group: list[str] | None = None, block_rows:
     """
     group = group or []
     keys = ["uid_scrutin", *group]
-    combos = pair_combinations(ballots(votes, keys), keys, block_rows=block_rows)
-    out = combos.groupBy(*group, "acteur1", "acteur2").agg(
+    ids = member_ids(votes)
+    b = ballots(votes.join(ids, "acteurRef"), keys, member="mid")
+    combos = pair_combinations(b, keys, member="mid", block_rows=block_rows)
+    out = combos.groupBy(*group, "m1", "m2").agg(
         F.sum("sim").cast("bigint").alias("nb_votes_semblables"),
         F.sum("tot").cast("bigint").alias("nb_votes_tot"),
     )
     if not include_zero:
         out = out.filter(F.col("nb_votes_semblables") >= 1)
-    return out
+    return named_pairs(out, ids).select(*group, "acteur1", "acteur2", "nb_votes_semblables", "nb_votes_tot")
+
+
+def named_pairs(pairs_by_id: DataFrame, ids: DataFrame) -> DataFrame:
+    """Replace ids m1, m2 by member texts, ordered so that acteur1 < acteur2."""
+    i1 = ids.select(F.col("mid").alias("m1"), F.col("acteurRef").alias("_a1"))
+    i2 = ids.select(F.col("mid").alias("m2"), F.col("acteurRef").alias("_a2"))
+    j = pairs_by_id.join(i1, "m1").join(i2, "m2")
+    return j.withColumn("acteur1", F.least("_a1", "_a2")).withColumn("acteur2", F.greatest("_a1", "_a2")) \
+        .drop("_a1", "_a2", "m1", "m2")
 
 
 def co_presence(votes: DataFrame, **kw) -> DataFrame:
     """Combinations shared in the same roll call, any positions, per pair."""
-    keys = ["uid_scrutin"]
-    b = ballots(votes.select("uid_scrutin", "acteurRef", F.lit(None).cast("string").alias("vote_position")), keys)
-    combos = pair_combinations(b, keys, **kw)
-    return combos.groupBy("acteur1", "acteur2").agg(F.sum("tot").cast("bigint").alias("nb_votes_tot"))
+    return pair_counts(votes, **kw).select("acteur1", "acteur2", "nb_votes_tot")
 
 
 def co_agreement(votes: DataFrame, **kw) -> DataFrame:
     """Combinations with the same expressed position in the same roll call, per pair."""
     expressed = votes.filter(F.col("vote_position").isin(EXPRESSED))
-    keys = ["uid_scrutin"]
-    combos = pair_combinations(ballots(expressed, keys), keys, **kw)
-    return (
-        combos.groupBy("acteur1", "acteur2").agg(F.sum("sim").cast("bigint").alias("nb_votes_semblables"))
-        .filter(F.col("nb_votes_semblables") >= 1)
-    )
+    return pair_counts(expressed, include_zero=False, **kw).select("acteur1", "acteur2", "nb_votes_semblables")
 
 
 def with_ratio(pairs: DataFrame) -> DataFrame:

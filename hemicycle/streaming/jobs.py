@@ -143,8 +143,9 @@ def _batch_ballots(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _signed_pairs(ballots: DataFrame, sign: int) -> DataFrame:
-    combos = P.pair_combinations(ballots, ["uid_scrutin"])
-    return combos.select("acteur1", "acteur2", (F.col("sim") * sign).alias("sim"), (F.col("tot") * sign).alias("tot"))
+    combos = P.pair_combinations(ballots, ["uid_scrutin"], member="acteurRef")
+    return combos.select(F.col("m1").alias("acteur1"), F.col("m2").alias("acteur2"),
+                         (F.col("sim") * sign).alias("sim"), (F.col("tot") * sign).alias("tot"))
 
 
 def stream_co_presence_counts(spark: SparkSession, folder: str) -> DataFrame:
