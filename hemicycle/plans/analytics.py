@@ -9,6 +9,71 @@ from hemicycle.operators import activity, audit, flatten, groups
 from hemicycle.plans import ingest
 from hemicycle.sources import landing
 
+# DuckDB SQL over the landed tables stating what some of the jobs below return.
+SCRUTIN_SUMMARY_SQL = ingest.over_vote_flatten("""
+SELECT uid_scrutin, any_value(dateScrutin) AS dateScrutin, any_value(titre) AS titre,
+  count(*) FILTER (WHERE vote_position = 'pour') AS n_pour,
+  count(*) FILTER (WHERE vote_position = 'contre') AS n_contre,
+  count(*) FILTER (WHERE vote_position = 'abstention') AS n_abstention,
+  count(*) FILTER (WHERE vote_position = 'nonVotant') AS n_non_votant,
+  count(*) AS n_rows,
+  count(DISTINCT acteurRef) AS n_members,
+  count(*) FILTER (WHERE parDelegation) AS n_delegated
+FROM vote_flatten GROUP BY uid_scrutin
+""")
+
+MEMBER_PARTICIPATION_SQL = ingest.over_vote_flatten("""
+SELECT acteurRef,
+  count(DISTINCT uid_scrutin) AS n_scrutins,
+  count(DISTINCT uid_scrutin) FILTER (WHERE vote_position IN ('pour', 'contre', 'abstention')) AS n_expressed,
+  count(DISTINCT uid_scrutin) FILTER (WHERE vote_position = 'nonVotant') AS n_non_votant,
+  count(*) FILTER (WHERE parDelegation) AS n_delegated,
+  min(dateScrutin) AS first_date, max(dateScrutin) AS last_date
+FROM vote_flatten WHERE acteurRef IS NOT NULL GROUP BY acteurRef
+""")
+
+MEMBER_MONTHLY_ACTIVITY_SQL = ingest.over_vote_flatten("""
+SELECT acteurRef, date_trunc('month', dateScrutin)::DATE AS month,
+  count(DISTINCT uid_scrutin) AS n_scrutins,
+  count(*) FILTER (WHERE vote_position = 'pour') AS n_pour,
+  count(*) FILTER (WHERE vote_position = 'contre') AS n_contre,
+  count(*) FILTER (WHERE vote_position = 'abstention') AS n_abstention,
+  count(*) FILTER (WHERE vote_position = 'nonVotant') AS n_non_votant
+FROM vote_flatten WHERE acteurRef IS NOT NULL AND dateScrutin IS NOT NULL
+GROUP BY acteurRef, date_trunc('month', dateScrutin)::DATE
+""")
+
+GROUP_POSITION_BY_SCRUTIN_SQL = ingest.over_vote_flatten("""
+, counts AS (
+  SELECT uid_scrutin, organeRef_groupe,
+    count(*) FILTER (WHERE vote_position = 'pour') AS n_pour,
+    count(*) FILTER (WHERE vote_position = 'contre') AS n_contre,
+    count(*) FILTER (WHERE vote_position = 'abstention') AS n_abstention,
+    count(*) FILTER (WHERE vote_position = 'nonVotant') AS n_non_votant
+  FROM vote_flatten WHERE organeRef_groupe IS NOT NULL GROUP BY uid_scrutin, organeRef_groupe
+)
+SELECT *, CASE
+    WHEN n_pour > n_contre AND n_pour > n_abstention THEN 'pour'
+    WHEN n_contre > n_pour AND n_contre > n_abstention THEN 'contre'
+    WHEN n_abstention > n_pour AND n_abstention > n_contre THEN 'abstention' END AS majority
+FROM counts
+""")
+
+DELEGATION_SHARE_SQL = ingest.over_vote_flatten("""
+SELECT organeRef_groupe, count(*) AS n_rows, count(*) FILTER (WHERE parDelegation) AS n_delegated,
+  (count(*) FILTER (WHERE parDelegation))::DOUBLE / count(*) AS share,
+  count(DISTINCT acteurRef) FILTER (WHERE parDelegation) AS n_members_delegating
+FROM vote_flatten WHERE organeRef_groupe IS NOT NULL GROUP BY organeRef_groupe
+""")
+
+DUPLICATE_BALLOTS_SQL = ingest.over_vote_flatten("""
+SELECT uid_scrutin, acteurRef, count(*) AS n_rows,
+  list_sort(list_distinct(list(vote_position))) AS positions,
+  count(DISTINCT vote_position) >= 2 AS conflicting
+FROM vote_flatten WHERE acteurRef IS NOT NULL
+GROUP BY uid_scrutin, acteurRef HAVING count(*) >= 2
+""")
+
 
 def chamber_votes(spark: SparkSession, folder: str) -> DataFrame:
     """Vote rows with the chamber (``scrutin.organeRef``) of their document."""

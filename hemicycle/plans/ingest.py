@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce, wraps
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,19 @@ from hemicycle.sources import landing
 
 MEMBER_CARRY = ["file_id", "path", "landed_at"]
 
+# DuckDB SQL over the landed tables stating what the jobs below return; the
+# tests run it beside the Spark jobs and compare the results row for row.
+VOTE_FLATTEN_SQL = Path(__file__).with_name("vote_flatten.sql").read_text()
+DOC_PATH_FILTERS_SQL = Path(__file__).with_name("doc_path_filters.sql").read_text()
+
+
+def over_vote_flatten(tail: str) -> str:
+    """SQL with the flattened votes as relation ``vote_flatten``, followed by ``tail``.
+
+    ``tail`` is a SELECT, or further common table expressions starting with a comma.
+    """
+    return f"WITH vote_flatten AS (\n{VOTE_FLATTEN_SQL.rstrip()}\n)\n{tail}"
+
 _PLANS: dict = {}
 
 

@@ -8,6 +8,17 @@ from pyspark.sql import functions as F
 from hemicycle.operators import pairs as P
 from hemicycle.plans import ingest
 
+# DuckDB SQL over the landed tables: pair co-presence by brute-force self-join.
+CO_PRESENCE_SQL = ingest.over_vote_flatten("""
+, per_member AS (
+  SELECT uid_scrutin, acteurRef, count(*) AS m FROM vote_flatten
+  WHERE acteurRef IS NOT NULL AND uid_scrutin IS NOT NULL GROUP BY uid_scrutin, acteurRef
+)
+SELECT a.acteurRef AS acteur1, b.acteurRef AS acteur2, sum(a.m * b.m) AS nb_votes_tot
+FROM per_member a JOIN per_member b ON a.uid_scrutin = b.uid_scrutin AND a.acteurRef < b.acteurRef
+GROUP BY a.acteurRef, b.acteurRef
+""")
+
 
 def co_presence(spark: SparkSession, folder: str) -> DataFrame:
     return P.co_presence(ingest.votes(spark, folder))
