@@ -4,10 +4,12 @@ For two members a < b (binary text order) sharing a roll call, every
 combination (row of a, row of b) counts, so a member listed m times
 multiplies.  The plan never joins raw vote rows:
 
-1. *Ids*: members get dense 64-bit ids once (a materialised dictionary), so
-   the heavy steps hash and compare longs instead of strings.
-2. *Ballots*: one row per (roll call, member) with the member's row count per
-   position (a partial, map-side-combined aggregate).
+1. *Ballots*: one row per (roll call, member) with the member's row count per
+   position (a partial, map-side-combined aggregate), written to the
+   checkpoint folder so the vote rows are computed once and the rest of the
+   plan restarts from a small table after a lost executor.
+2. *Ids*: members get dense 64-bit ids from the ballots (a materialised
+   dictionary), so the heavy steps hash and compare longs instead of strings.
 3. *Blocks*: a roll call's ballots are split into B = ceil(n / block_rows)
    buckets by hash of the member id and collected into one list per
    bucket, so no list exceeds about ``block_rows`` entries however large the
@@ -37,9 +39,9 @@ def _count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
-def member_ids(votes: DataFrame) -> DataFrame:
-    """Dictionary (acteurRef, mid) of the members in ``votes``, materialised so ids stay fixed."""
-    d = votes.select("acteurRef").filter(F.col("acteurRef").isNotNull()).distinct() \
+def member_ids(rows: DataFrame) -> DataFrame:
+    """Dictionary (acteurRef, mid) of the members in ``rows``, materialised so ids stay fixed."""
+    d = rows.select("acteurRef").filter(F.col("acteurRef").isNotNull()).distinct() \
         .withColumn("mid", F.monotonically_increasing_id())
     return cut_lineage(d)
 
@@ -96,8 +98,9 @@ def pair_counts(votes: DataFrame, *, group: list[str] | None = None, block_rows:
     """
     group = group or []
     keys = ["uid_scrutin", *group]
-    ids = member_ids(votes)
-    b = ballots(votes.join(ids, "acteurRef"), keys, member="mid")
+    by_name = cut_lineage(ballots(votes, keys))
+    ids = member_ids(by_name)
+    b = by_name.join(ids, "acteurRef").drop("acteurRef")
     combos = pair_combinations(b, keys, member="mid", block_rows=block_rows)
     out = combos.groupBy(*group, "m1", "m2").agg(
         F.sum("sim").cast("bigint").alias("nb_votes_semblables"),

@@ -54,19 +54,23 @@ def latest_per_key(df: DataFrame, keys: list[str], order: tuple[str, ...] = ("la
                    id_col: str = "file_id") -> DataFrame:
     """Keep, for each key, the row that is greatest in ``order``.
 
-    The winner of each key is found on the narrow columns only, with a
-    partial (map-side) aggregate that stays balanced when one key holds a
-    large share of the rows; the wide rows are then kept by a semi join on
-    the unique ``id_col``, which AQE turns into a broadcast when the winners
-    are few.
+    Only the narrow columns are shuffled to decide: the winner of each key
+    comes from a partial (map-side) aggregate that stays balanced when one key
+    holds a large share of the rows, and the superseded rows are the others.
+    The wide rows then drop the superseded ids with an anti join on the
+    unique ``id_col``.  Superseded rows are the few re-landed versions, so
+    adaptive execution broadcasts them once measured and the wide rows (the
+    document texts) are never shuffled; if they turn out large, the join
+    falls back to a sort-merge join.
     """
-    winners = (
-        df.select(*keys, *{*order, id_col})
-        .groupBy(*keys)
-        .agg(F.max_by(F.col(id_col), F.struct(*order)).alias(id_col))
+    narrow = df.select(*keys, *{*order, id_col})
+    winners = narrow.groupBy(*keys).agg(F.max_by(F.col(id_col), F.struct(*order)).alias("_winner"))
+    superseded = (
+        narrow.join(winners, keys)
+        .filter(F.col(id_col) != F.col("_winner"))
         .select(id_col)
     )
-    return df.join(winners, id_col, "left_semi")
+    return df.join(superseded, id_col, "left_anti")
 
 
 def current_documents(landing: DataFrame, *, exclude_zone_identifier: bool = False) -> DataFrame:
