@@ -180,9 +180,14 @@ def ingest_member_history(spark: SparkSession, landed: DataFrame, log_path: str,
     return n
 
 
-def incremental_member_ingest(spark: SparkSession, folder: str, max_rows: int = 250,
+def incremental_member_ingest(spark: SparkSession, folder: str, max_rows: int | None = None,
                               log_path: str | None = None) -> DataFrame:
-    """Run the member history ingest until every landed file is processed; return the history."""
+    """Run the member history ingest until every landed file is processed; return the history.
+
+    By default one run takes everything landed since the last committed
+    progress; ``max_rows`` bounds a run (in landing order) when files are to be
+    taken in several committed steps.
+    """
     log_path = log_path or output_path(spark, "member_history", folder_key(folder))
     landed = landing.read_landing(spark, folder, "member")
     while ingest_member_history(spark, landed, log_path, max_rows) > 0:
