@@ -233,30 +233,41 @@ def label_propagation(e: DataFrame, a: str = "u", b: str = "v", *, max_rounds: i
     return labels.withColumn("rounds", F.lit(rounds).cast("int"))
 
 
-def pagerank(e: DataFrame, a: str, b: str, w: str, *, damping: float = 0.85, tol: float = 1e-12,
-             max_rounds: int = 300, checkpoint_every: int = 10) -> DataFrame:
+def pagerank(e: DataFrame, a: str, b: str, w: str, *, damping: float = 0.85, tol: float = 1e-9,
+             max_rounds: int = 400, check_every: int = 5) -> DataFrame:
     """Weighted PageRank on an undirected graph where every node has an edge.
 
-    PR(v) = (1 - d) / N + d * sum_u PR(u) * w(u, v) / W(u).  Power iteration
-    until the L1 change is below ``tol``; returns (node, pagerank).
+    PR(v) = (1 - d) / N + d * sum_u PR(u) * w(u, v) / W(u), by power iteration.
+    Every node has a neighbour, so every node receives a contribution and a
+    round is one join of the transition table with the scores plus one
+    aggregate.  Rounds are chained lazily and materialised in the checkpoint
+    folder every ``check_every`` rounds, where the L1 change over those rounds
+    is measured: the iteration contracts by d**k over k rounds, so the L1
+    distance to the solution is at most d**k / (1 - d**k) times that change.
+    The run stops when the change is below ``tol / N``; as every score is at
+    least (1 - d) / N, that bounds the relative error of each score by about
+    ``tol / (1 - d)``.  Returns (node, pagerank).
     """
     d = (e.select(F.col(a).alias("src"), F.col(b).alias("dst"), F.col(w).alias("w")).unionByName(
         e.select(F.col(b).alias("src"), F.col(a).alias("dst"), F.col(w).alias("w"))))
     out_w = d.groupBy("src").agg(F.sum("w").alias("w_out"))
-    trans = d.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("w_out")).alias("p"))
-    trans = cut_lineage(trans)
+    trans = cut_lineage(d.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("w_out")).alias("p")))
     nodes_ = trans.select(F.col("src").alias("node")).distinct()
     n = nodes_.count()
-    pr = nodes_.withColumn("pr", F.lit(1.0 / n))
-    for i in range(max_rounds):
-        contrib = (trans.join(pr.withColumnRenamed("node", "src"), "src")
-                   .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("pr") * F.col("p")).alias("s")))
-        new = (nodes_.join(contrib, "node", "left")
-               .select("node", (F.lit((1 - damping) / n) + damping * F.coalesce("s", F.lit(0.0))).alias("pr")))
-        new = cut_lineage(new) if (i + 1) % checkpoint_every == 0 else new.persist()
-        delta = new.join(pr.withColumnRenamed("pr", "old"), "node").agg(
+    pr = cut_lineage(nodes_.withColumn("pr", F.lit(1.0 / n)))
+    base = (1 - damping) / n
+    done = 0
+    while done < max_rounds:
+        cur = pr
+        for _ in range(min(check_every, max_rounds - done)):
+            cur = (trans.join(cur.withColumnRenamed("node", "src"), "src")
+                   .groupBy(F.col("dst").alias("node"))
+                   .agg((F.lit(base) + damping * F.sum(F.col("pr") * F.col("p"))).alias("pr")))
+            done += 1
+        cur = cut_lineage(cur)
+        delta = cur.join(pr.withColumnRenamed("pr", "old"), "node").agg(
             F.sum(F.abs(F.col("pr") - F.col("old")))).first()[0]
-        pr = new
-        if delta is not None and delta < tol:
+        pr = cur
+        if delta is not None and delta < tol / n:
             break
     return pr
