@@ -207,28 +207,29 @@ def _small_star(ed: DataFrame) -> DataFrame:
     return out.filter(F.col("x") != F.col("y")).distinct()
 
 
-def label_propagation(e: DataFrame, a: str = "u", b: str = "v", *, max_rounds: int = 20,
-                      checkpoint_every: int = 4) -> DataFrame:
+def label_propagation(e: DataFrame, a: str = "u", b: str = "v", *, max_rounds: int = 20) -> DataFrame:
     """Synchronous label propagation: each node takes its neighbours' most frequent label.
 
-    Ties go to the least label; a node's own label does not vote.  Stops
-    after the first round without change or after ``max_rounds``.  Returns
-    (node, label, rounds).
+    Ties go to the least label; a node's own label does not vote.  A round
+    is one aggregate: ``mode(label, deterministic=True)`` over the labels the
+    neighbours carried, which returns the lowest of equally frequent values
+    and is combined map-side before the shuffle.  Every round's labels are
+    written to the checkpoint folder.  Stops after the first round without
+    change or after ``max_rounds``.  Returns (node, label, rounds).
     """
-    d = directed(e.select(F.col(a).alias("u"), F.col(b).alias("v"))).distinct().persist()
-    labels = d.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
+    d = cut_lineage(directed(e.select(F.col(a).alias("u"), F.col(b).alias("v"))).distinct())
+    labels = cut_lineage(d.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
     rounds = 0
     for i in range(max_rounds):
-        votes = (d.join(labels.select(F.col("node").alias("src"), "label"), "src")
-                 .groupBy(F.col("dst").alias("node"), "label").agg(F.count(F.lit(1)).alias("c")))
-        new = votes.groupBy("node").agg(
-            F.min_by("label", F.struct((-F.col("c")).alias("nc"), F.col("label"))).alias("label"))
-        new = cut_lineage(new) if (i + 1) % checkpoint_every == 0 else new.persist()
+        new = cut_lineage(
+            d.join(labels.select(F.col("node").alias("src"), "label"), "src")
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.mode("label", True).alias("label")))
         rounds = i + 1
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old"))
+        unchanged = new.join(labels.withColumnRenamed("label", "old"), "node").filter(
+            F.col("label") != F.col("old")).isEmpty()
         labels = new
-        if changed.isEmpty():
+        if unchanged:
             break
     return labels.withColumn("rounds", F.lit(rounds).cast("int"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from hemicycle.operators import exports, graph, pairs as P
 from hemicycle.plans import pairs as pair_jobs
-from hemicycle.sources.storage import output_path
+from hemicycle.sources.storage import cut_lineage, output_path
 
 CO_VOTES_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in P.CO_VOTES_COLUMNS[:12]]
@@ -96,9 +96,10 @@ def edge_property_endpoints(spark: SparkSession, folder: str, prop: str = "nb_se
 
 
 def agreement_edges(spark: SparkSession, folder: str, threshold: float = graph.DEFAULT_THRESHOLD) -> DataFrame:
+    """Kept pairs as edges, written once to the checkpoint folder: the iterative jobs read them every round."""
     co = pair_jobs.co_votes(spark, folder)
-    return co.filter(F.col("ratio_votes_semblables") >= threshold).select(
-        "acteur1", "acteur2", "ratio_votes_semblables")
+    return cut_lineage(co.filter(F.col("ratio_votes_semblables") >= threshold).select(
+        "acteur1", "acteur2", "ratio_votes_semblables"))
 
 
 def agreement_components(spark: SparkSession, folder: str) -> DataFrame:
