@@ -181,24 +181,38 @@ def flatten_bodies(docs: DataFrame, carry: list[str], *, label: Column | None =
 
 # ---------------------------------------------------------------- votes
 
-def vote_reason(doc: Column) -> Column:
-    """Why a vote document is rejected, or null when it is accepted."""
-    groups = as_list(doc, GROUPS_PATH)
+def vote_groups(doc: Column) -> Column:
+    """The groups of a vote document as ``array<variant>`` (one group or a list)."""
+    return as_list(doc, GROUPS_PATH)
+
+
+def vote_reason(doc: Column, groups: Column | None = None) -> Column:
+    """Why a vote document is rejected, or null when it is accepted.
+
+    ``groups`` is :func:`vote_groups` of the document when already computed.
+    """
+    groups = vote_groups(doc) if groups is None else groups
     per_group = F.exists(groups, lambda g: is_explicit_null(g, "$.vote")
                          | is_explicit_null(g, "$.vote.decompteNominatif"))
     nulls = _any([is_explicit_null(doc, p) for p in VOTE_NULL_PATHS] + [per_group])
     return _reason(doc, "scrutin", nulls)
 
 
-def vote_voters(doc: Column) -> Column:
-    """All voter entries of a vote document as ``array<struct>``, in document order."""
-    groups = as_list(doc, GROUPS_PATH)
+def vote_voters(doc: Column, groups: Column | None = None) -> Column:
+    """All voter entries of a vote document as ``array<struct>``, in document order.
+
+    Each group's reference and nominative count are read once, then the four
+    blocks of voters are taken from the count.
+    """
+    groups = vote_groups(doc) if groups is None else groups
+    counts = F.transform(groups, lambda g: F.struct(
+        at(g, "$.organeRef").alias("ref"), at(g, "$.vote.decompteNominatif", "variant").alias("dn")))
 
     def block_voters(g: Column, block: str, position: str) -> Column:
         return F.transform(
-            as_list(g, f"$.vote.decompteNominatif.{block}.votant"),
+            as_list(g["dn"], f"$.{block}.votant"),
             lambda v: F.struct(
-                at(g, "$.organeRef").alias("organeRef_groupe"),
+                g["ref"].alias("organeRef_groupe"),
                 at(v, "$.acteurRef").alias("acteurRef"),
                 at(v, "$.mandatRef").alias("mandatRef"),
                 F.lit(position).alias("vote_position"),
@@ -211,7 +225,7 @@ def vote_voters(doc: Column) -> Column:
     def group_voters(g: Column) -> Column:
         return F.concat(*[block_voters(g, block, position) for block, position in VOTE_BLOCKS])
 
-    return F.flatten(F.transform(groups, group_voters))
+    return F.flatten(F.transform(counts, group_voters))
 
 
 def vote_header(doc: Column) -> list[Column]:
@@ -227,10 +241,13 @@ def flatten_votes(docs: DataFrame, carry: list[str], *, extra: list[Column] | No
 
     ``extra`` adds columns computed from ``doc`` (for example the chamber).
     """
-    p = parsed(docs).withColumn("reason", vote_reason(F.col("doc")))
+    # The group list is a column of its own so both the checks and the
+    # voters read it without extracting it twice.
+    p = (parsed(docs).withColumn("_groups", vote_groups(F.col("doc")))
+         .withColumn("reason", vote_reason(F.col("doc"), F.col("_groups"))))
     accepted = p.filter(F.col("reason").isNull())
     voters = accepted.select(
-        *carry, *vote_header(F.col("doc")), *(extra or []), F.inline(vote_voters(F.col("doc")))
+        *carry, *vote_header(F.col("doc")), *(extra or []), F.inline(vote_voters(F.col("doc"), F.col("_groups")))
     )
     names = [c for c in voters.columns if c not in VOTE_COLUMNS] + VOTE_COLUMNS
     quarantine = p.filter(F.col("reason").isNotNull()).select(*carry, "reason")
