@@ -74,6 +74,57 @@ FROM vote_flatten WHERE acteurRef IS NOT NULL
 GROUP BY uid_scrutin, acteurRef HAVING count(*) >= 2
 """)
 
+# Strict majority among expressed positions per (roll call, group), ties none.
+GROUP_MAJORITIES_CTE = """
+, majorities AS (
+  SELECT uid_scrutin, organeRef_groupe, CASE
+      WHEN n_pour > n_contre AND n_pour > n_abstention THEN 'pour'
+      WHEN n_contre > n_pour AND n_contre > n_abstention THEN 'contre'
+      WHEN n_abstention > n_pour AND n_abstention > n_contre THEN 'abstention' END AS majority
+  FROM (
+    SELECT uid_scrutin, organeRef_groupe,
+      count(*) FILTER (WHERE vote_position = 'pour') AS n_pour,
+      count(*) FILTER (WHERE vote_position = 'contre') AS n_contre,
+      count(*) FILTER (WHERE vote_position = 'abstention') AS n_abstention
+    FROM vote_flatten WHERE organeRef_groupe IS NOT NULL GROUP BY uid_scrutin, organeRef_groupe)
+)
+"""
+
+DISSENT_VOTES_SQL = ingest.over_vote_flatten(GROUP_MAJORITIES_CTE + """
+, considered AS (
+  SELECT DISTINCT v.uid_scrutin, v.acteurRef, v.organeRef_groupe, v.vote_position, v.dateScrutin, m.majority
+  FROM vote_flatten v JOIN majorities m USING (uid_scrutin, organeRef_groupe)
+  WHERE v.acteurRef IS NOT NULL AND v.vote_position IN ('pour', 'contre', 'abstention') AND m.majority IS NOT NULL
+)
+SELECT uid_scrutin, acteurRef, organeRef_groupe, vote_position, dateScrutin, majority AS group_majority
+FROM considered WHERE vote_position <> majority
+""")
+
+MEMBER_GROUP_LOYALTY_SQL = ingest.over_vote_flatten(GROUP_MAJORITIES_CTE + """
+, considered AS (
+  SELECT DISTINCT v.uid_scrutin, v.acteurRef, v.organeRef_groupe, v.vote_position, m.majority
+  FROM vote_flatten v JOIN majorities m USING (uid_scrutin, organeRef_groupe)
+  WHERE v.acteurRef IS NOT NULL AND v.vote_position IN ('pour', 'contre', 'abstention') AND m.majority IS NOT NULL
+)
+SELECT acteurRef, count(*) AS n_considered, count(*) FILTER (WHERE vote_position = majority) AS n_loyal,
+  (count(*) FILTER (WHERE vote_position = majority))::DOUBLE / count(*) AS loyalty
+FROM considered GROUP BY acteurRef
+""")
+
+GROUP_COHESION_SQL = ingest.over_vote_flatten("""
+, shares AS (
+  SELECT organeRef_groupe, uid_scrutin,
+    greatest(count(*) FILTER (WHERE vote_position = 'pour'), count(*) FILTER (WHERE vote_position = 'contre'),
+             count(*) FILTER (WHERE vote_position = 'abstention'))::DOUBLE / count(*) AS share
+  FROM vote_flatten
+  WHERE organeRef_groupe IS NOT NULL AND vote_position IN ('pour', 'contre', 'abstention')
+  GROUP BY organeRef_groupe, uid_scrutin
+)
+SELECT organeRef_groupe, count(*) AS n_scrutins, avg(share) AS cohesion, min(share) AS min_share
+FROM shares GROUP BY organeRef_groupe
+""")
+
+
 
 def chamber_votes(spark: SparkSession, folder: str) -> DataFrame:
     """Vote rows with the chamber (``scrutin.organeRef``) of their document."""

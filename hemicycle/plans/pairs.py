@@ -19,6 +19,20 @@ FROM per_member a JOIN per_member b ON a.uid_scrutin = b.uid_scrutin AND a.acteu
 GROUP BY a.acteurRef, b.acteurRef
 """)
 
+# DuckDB SQL: pair agreement by brute-force self join on roll call and position.
+CO_AGREEMENT_SQL = ingest.over_vote_flatten("""
+, per_member AS (
+  SELECT uid_scrutin, vote_position, acteurRef, count(*) AS m FROM vote_flatten
+  WHERE acteurRef IS NOT NULL AND uid_scrutin IS NOT NULL AND vote_position IN ('pour', 'contre', 'abstention')
+  GROUP BY uid_scrutin, vote_position, acteurRef
+)
+SELECT a.acteurRef AS acteur1, b.acteurRef AS acteur2, sum(a.m * b.m) AS nb_votes_semblables
+FROM per_member a JOIN per_member b
+  ON a.uid_scrutin = b.uid_scrutin AND a.vote_position = b.vote_position AND a.acteurRef < b.acteurRef
+GROUP BY a.acteurRef, b.acteurRef
+""")
+
+
 
 def co_presence(spark: SparkSession, folder: str) -> DataFrame:
     return P.co_presence(ingest.votes(spark, folder))

@@ -21,7 +21,11 @@ CASES = [
     ("group_position_by_scrutin", analytics.group_position_by_scrutin, analytics.GROUP_POSITION_BY_SCRUTIN_SQL),
     ("delegation_share", analytics.delegation_share, analytics.DELEGATION_SHARE_SQL),
     ("duplicate_ballots", analytics.duplicate_ballots, analytics.DUPLICATE_BALLOTS_SQL),
+    ("group_cohesion", analytics.group_cohesion, analytics.GROUP_COHESION_SQL),
+    ("member_group_loyalty", analytics.member_group_loyalty, analytics.MEMBER_GROUP_LOYALTY_SQL),
+    ("dissent_votes", analytics.dissent_votes, analytics.DISSENT_VOTES_SQL),
     ("co_presence", pairs.co_presence, pairs.CO_PRESENCE_SQL),
+    ("co_agreement", pairs.co_agreement, pairs.CO_AGREEMENT_SQL),
 ]
 
 
