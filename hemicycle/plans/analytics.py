@@ -124,6 +124,14 @@ SELECT organeRef_groupe, count(*) AS n_scrutins, avg(share) AS cohesion, min(sha
 FROM shares GROUP BY organeRef_groupe
 """)
 
+BODY_TYPE_COUNTS_SQL = ingest.over_body_conform(
+    "SELECT codeType, count(*) AS n FROM body_conform GROUP BY codeType ORDER BY n DESC, codeType")
+
+BODY_TYPE_LABEL_COUNTS_SQL = ingest.over_body_conform(
+    "SELECT codeType, libelle, count(*) AS n FROM body_conform GROUP BY codeType, libelle"
+    " ORDER BY codeType, libelle NULLS FIRST")
+
+
 
 
 def chamber_votes(spark: SparkSession, folder: str) -> DataFrame:

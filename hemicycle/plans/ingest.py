@@ -17,6 +17,24 @@ MEMBER_CARRY = ["file_id", "path", "landed_at"]
 # tests run it beside the Spark jobs and compare the results row for row.
 VOTE_FLATTEN_SQL = Path(__file__).with_name("vote_flatten.sql").read_text()
 DOC_PATH_FILTERS_SQL = Path(__file__).with_name("doc_path_filters.sql").read_text()
+BODY_ROWS_SQL = Path(__file__).with_name("body_rows.sql").read_text()
+BODY_FIELDS_SQL = "uid, codeType, libelle, libelleAbrege, libelleAbrev, regime, legislature, region, departement"
+BODY_FLATTEN_SQL = f"WITH body_rows AS (\n{BODY_ROWS_SQL}\n)\nSELECT file_id, path, {BODY_FIELDS_SQL} FROM body_rows"
+
+
+def over_body_conform(tail: str) -> str:
+    """SQL with the body table (latest landed row per uid) as relation ``body_conform``, then ``tail``."""
+    return f"""WITH body_rows AS (
+{BODY_ROWS_SQL}
+), body_conform AS (
+  SELECT {BODY_FIELDS_SQL}, file_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY uid ORDER BY landed_at DESC, file_id DESC) AS rn FROM body_rows)
+  WHERE rn = 1
+)
+{tail}"""
+
+
+BODY_CONFORM_SQL = over_body_conform("SELECT * FROM body_conform")
 
 
 def over_vote_flatten(tail: str) -> str:

@@ -15,6 +15,10 @@ TABLES = ["vote_files", "member_files", "body_files"]
 CASES = [
     ("doc_path_filters", ingest.doc_path_filters, ingest.DOC_PATH_FILTERS_SQL),
     ("vote_flatten", ingest.vote_flatten, ingest.VOTE_FLATTEN_SQL),
+    ("body_flatten", ingest.body_flatten, ingest.BODY_FLATTEN_SQL),
+    ("body_conform", ingest.body_conform, ingest.BODY_CONFORM_SQL),
+    ("body_type_counts", analytics.body_type_counts, analytics.BODY_TYPE_COUNTS_SQL),
+    ("body_type_label_counts", analytics.body_type_label_counts, analytics.BODY_TYPE_LABEL_COUNTS_SQL),
     ("scrutin_summary", analytics.scrutin_summary, analytics.SCRUTIN_SUMMARY_SQL),
     ("member_participation", analytics.member_participation, analytics.MEMBER_PARTICIPATION_SQL),
     ("member_monthly_activity", analytics.member_monthly_activity, analytics.MEMBER_MONTHLY_ACTIVITY_SQL),
