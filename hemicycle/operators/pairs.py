@@ -149,20 +149,22 @@ CO_VOTES_COLUMNS = [
 def label_pairs(pairs: DataFrame, members: DataFrame, bodies: DataFrame) -> DataFrame:
     """Add names and party of both members; party labels from PARPOL bodies only.
 
-    The member and party tables are joined twice each (role-playing
-    dimensions); they are keyed by id, so no pair row is duplicated.
+    Members and their party labels are joined into one table keyed by member
+    id and written to the checkpoint folder once (one row per member), so the
+    member and body documents are parsed once, not once per side; that table
+    is then joined to each side of the pair (a role-playing dimension).  It
+    is keyed by id, so no pair row is duplicated.
     """
+    parties = bodies.filter(F.col("codeType") == "PARPOL").select(
+        F.col("uid").alias("id_par_pol"), "libelle", "libelleAbrev")
+    side = cut_lineage(members.select("uid", "nom", "prenom", "id_par_pol").join(parties, "id_par_pol", "left"))
     out = pairs
-    parties = bodies.filter(F.col("codeType") == "PARPOL").select("uid", "libelle", "libelleAbrev")
-    for side in ("1", "2"):
-        m = members.select(
-            F.col("uid").alias(f"_m{side}"), F.col("nom").alias(f"depute{side}_nom"),
-            F.col("prenom").alias(f"depute{side}_prenom"), F.col("id_par_pol").alias(f"parti{side}_id"))
-        out = out.join(m, out[f"acteur{side}"] == m[f"_m{side}"], "left").drop(f"_m{side}")
-        p = parties.select(
-            F.col("uid").alias(f"_p{side}"), F.col("libelle").alias(f"parti{side}_libelle"),
-            F.col("libelleAbrev").alias(f"parti{side}_libelleAbrev"))
-        out = out.join(p, out[f"parti{side}_id"] == p[f"_p{side}"], "left").drop(f"_p{side}")
+    for n in ("1", "2"):
+        s = side.select(
+            F.col("uid").alias(f"_m{n}"), F.col("nom").alias(f"depute{n}_nom"),
+            F.col("prenom").alias(f"depute{n}_prenom"), F.col("id_par_pol").alias(f"parti{n}_id"),
+            F.col("libelle").alias(f"parti{n}_libelle"), F.col("libelleAbrev").alias(f"parti{n}_libelleAbrev"))
+        out = out.join(s, out[f"acteur{n}"] == s[f"_m{n}"], "left").drop(f"_m{n}")
     return out.select(*CO_VOTES_COLUMNS)
 
 
