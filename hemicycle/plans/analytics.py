@@ -124,6 +124,14 @@ SELECT organeRef_groupe, count(*) AS n_scrutins, avg(share) AS cohesion, min(sha
 FROM shares GROUP BY organeRef_groupe
 """)
 
+MISSING_MEMBER_REFS_SQL = ingest.over_vote_flatten(", " + ingest.MEMBER_CONFORM_CTES + """
+SELECT acteurRef, count(*) AS n_rows, count(DISTINCT uid_scrutin) AS n_scrutins,
+  min(dateScrutin) AS first_date, max(dateScrutin) AS last_date
+FROM vote_flatten
+WHERE acteurRef IS NOT NULL AND acteurRef NOT IN (SELECT uid FROM member_conform)
+GROUP BY acteurRef
+""")
+
 BODY_TYPE_COUNTS_SQL = ingest.over_body_conform(
     "SELECT codeType, count(*) AS n FROM body_conform GROUP BY codeType ORDER BY n DESC, codeType")
 

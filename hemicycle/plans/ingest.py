@@ -18,6 +18,21 @@ MEMBER_CARRY = ["file_id", "path", "landed_at"]
 VOTE_FLATTEN_SQL = Path(__file__).with_name("vote_flatten.sql").read_text()
 DOC_PATH_FILTERS_SQL = Path(__file__).with_name("doc_path_filters.sql").read_text()
 BODY_ROWS_SQL = Path(__file__).with_name("body_rows.sql").read_text()
+MEMBER_ROWS_SQL = Path(__file__).with_name("member_rows.sql").read_text()
+MEMBER_FIELDS_SQL = "uid, prenom, nom, profession, catSocPro, uri_hatvp, id_gp, id_par_pol, nb_mandats"
+MEMBER_FLATTEN_SQL = (f"WITH member_rows AS (\n{MEMBER_ROWS_SQL}\n)\n"
+                      f"SELECT file_id, path, {MEMBER_FIELDS_SQL} FROM member_rows")
+# Latest accepted row per member uid, names and profession trimmed of U+0020 only.
+MEMBER_CONFORM_CTES = f"""member_rows AS (
+{MEMBER_ROWS_SQL}
+), member_conform AS (
+  SELECT uid, trim(prenom, ' ') AS prenom, trim(nom, ' ') AS nom, trim(profession, ' ') AS profession,
+    catSocPro, uri_hatvp, id_gp, id_par_pol, nb_mandats, file_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY uid ORDER BY landed_at DESC, file_id DESC) AS rn
+    FROM member_rows WHERE uid IS NOT NULL)
+  WHERE rn = 1
+)"""
+MEMBER_CONFORM_SQL = f"WITH {MEMBER_CONFORM_CTES}\nSELECT * FROM member_conform"
 BODY_FIELDS_SQL = "uid, codeType, libelle, libelleAbrege, libelleAbrev, regime, legislature, region, departement"
 BODY_FLATTEN_SQL = f"WITH body_rows AS (\n{BODY_ROWS_SQL}\n)\nSELECT file_id, path, {BODY_FIELDS_SQL} FROM body_rows"
 

@@ -15,6 +15,9 @@ TABLES = ["vote_files", "member_files", "body_files"]
 CASES = [
     ("doc_path_filters", ingest.doc_path_filters, ingest.DOC_PATH_FILTERS_SQL),
     ("vote_flatten", ingest.vote_flatten, ingest.VOTE_FLATTEN_SQL),
+    ("member_flatten", ingest.member_flatten, ingest.MEMBER_FLATTEN_SQL),
+    ("member_conform", ingest.member_conform, ingest.MEMBER_CONFORM_SQL),
+    ("missing_member_refs", analytics.missing_member_refs, analytics.MISSING_MEMBER_REFS_SQL),
     ("body_flatten", ingest.body_flatten, ingest.BODY_FLATTEN_SQL),
     ("body_conform", ingest.body_conform, ingest.BODY_CONFORM_SQL),
     ("body_type_counts", analytics.body_type_counts, analytics.BODY_TYPE_COUNTS_SQL),
