@@ -37,16 +37,19 @@ BODY_FIELDS_SQL = "uid, codeType, libelle, libelleAbrege, libelleAbrev, regime,
 BODY_FLATTEN_SQL = f"WITH body_rows AS (\n{BODY_ROWS_SQL}\n)\nSELECT file_id, path, {BODY_FIELDS_SQL} FROM body_rows"
 
 
-def over_body_conform(tail: str) -> str:
-    """SQL with the body table (latest landed row per uid) as relation ``body_conform``, then ``tail``."""
-    return f"""WITH body_rows AS (
+# Latest landed row per body uid.
+BODY_CONFORM_CTES = f"""body_rows AS (
 {BODY_ROWS_SQL}
 ), body_conform AS (
   SELECT {BODY_FIELDS_SQL}, file_id FROM (
     SELECT *, row_number() OVER (PARTITION BY uid ORDER BY landed_at DESC, file_id DESC) AS rn FROM body_rows)
   WHERE rn = 1
-)
-{tail}"""
+)"""
+
+
+def over_body_conform(tail: str) -> str:
+    """SQL with the body table as relation ``body_conform``, followed by ``tail``."""
+    return f"WITH {BODY_CONFORM_CTES}\n{tail}"
 
 
 BODY_CONFORM_SQL = over_body_conform("SELECT * FROM body_conform")

@@ -32,6 +32,45 @@ FROM per_member a JOIN per_member b
 GROUP BY a.acteurRef, b.acteurRef
 """)
 
+# DuckDB SQL: the labelled pair table by brute-force self join of per-member ballots.
+CO_VOTES_CTES = ", " + ingest.MEMBER_CONFORM_CTES + ", " + ingest.BODY_CONFORM_CTES + """
+, ballots AS (
+  SELECT uid_scrutin, acteurRef, count(*) AS n,
+    count(*) FILTER (WHERE vote_position = 'pour') AS n_pour,
+    count(*) FILTER (WHERE vote_position = 'contre') AS n_contre,
+    count(*) FILTER (WHERE vote_position = 'abstention') AS n_abstention
+  FROM vote_flatten WHERE acteurRef IS NOT NULL AND uid_scrutin IS NOT NULL GROUP BY uid_scrutin, acteurRef
+), pair_counts AS (
+  SELECT a.acteurRef AS acteur1, b.acteurRef AS acteur2, sum(a.n * b.n)::BIGINT AS tot,
+    sum(a.n_pour * b.n_pour + a.n_contre * b.n_contre + a.n_abstention * b.n_abstention)::BIGINT AS sim
+  FROM ballots a JOIN ballots b ON a.uid_scrutin = b.uid_scrutin AND a.acteurRef < b.acteurRef
+  GROUP BY a.acteurRef, b.acteurRef
+), parties AS (
+  SELECT uid, libelle, libelleAbrev FROM body_conform WHERE codeType = 'PARPOL'
+), co_votes AS (
+  SELECT p.acteur1, m1.nom AS depute1_nom, m1.prenom AS depute1_prenom, m1.id_par_pol AS parti1_id,
+    q1.libelle AS parti1_libelle, q1.libelleAbrev AS parti1_libelleAbrev,
+    p.acteur2, m2.nom AS depute2_nom, m2.prenom AS depute2_prenom, m2.id_par_pol AS parti2_id,
+    q2.libelle AS parti2_libelle, q2.libelleAbrev AS parti2_libelleAbrev,
+    p.sim AS nb_votes_semblables, p.tot AS nb_votes_tot, p.sim::DOUBLE / p.tot AS ratio_votes_semblables
+  FROM pair_counts p
+  LEFT JOIN member_conform m1 ON m1.uid = p.acteur1 LEFT JOIN parties q1 ON q1.uid = m1.id_par_pol
+  LEFT JOIN member_conform m2 ON m2.uid = p.acteur2 LEFT JOIN parties q2 ON q2.uid = m2.id_par_pol
+  WHERE p.sim >= 1
+)
+"""
+
+CO_VOTES_SQL = ingest.over_vote_flatten(CO_VOTES_CTES + "SELECT * FROM co_votes")
+
+# The 200 cross-party pairs that agreed most, from the same pair table.
+TOP_INTERPARTY_PAIRS_SQL = ingest.over_vote_flatten(CO_VOTES_CTES + """SELECT (row_number() OVER (ORDER BY nb_votes_semblables DESC, acteur1, acteur2))::INTEGER AS rank, *
+FROM co_votes
+WHERE parti1_id IS NOT NULL AND parti2_id IS NOT NULL AND parti1_id <> parti2_id
+ORDER BY nb_votes_semblables DESC, acteur1, acteur2
+LIMIT 200
+""")
+
+
 
 
 def co_presence(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,6 +33,8 @@ CASES = [
     ("dissent_votes", analytics.dissent_votes, analytics.DISSENT_VOTES_SQL),
     ("co_presence", pairs.co_presence, pairs.CO_PRESENCE_SQL),
     ("co_agreement", pairs.co_agreement, pairs.CO_AGREEMENT_SQL),
+    ("co_votes", pairs.co_votes, pairs.CO_VOTES_SQL),
+    ("top_interparty_pairs", pairs.top_interparty_pairs, pairs.TOP_INTERPARTY_PAIRS_SQL),
 ]
 
 
