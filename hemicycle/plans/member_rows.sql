@@ -14,7 +14,7 @@ WITH latest AS (
            ELSE [json_extract(j, '$.acteur.mandats.mandat')] END,
       lambda m: json_type(m) <> 'NULL') AS mandates
   FROM docs
-), judged AS (
+), checked_docs AS (
   SELECT *, CASE
       WHEN j IS NULL THEN 'unparsable'
       WHEN coalesce(json_type(j, '$.acteur'), '') <> 'OBJECT' THEN 'no_root'
@@ -32,7 +32,7 @@ WITH latest AS (
         CASE WHEN json_type(m, '$.organes.organeRef') = 'ARRAY' THEN json_extract_string(m, '$.organes.organeRef[*]')
              ELSE [json_extract_string(m, '$.organes.organeRef')] END,
         lambda r: starts_with(r, 'PO'))}) AS per_mandate
-  FROM judged WHERE reason IS NULL
+  FROM checked_docs WHERE reason IS NULL
 )
 SELECT file_id, path, landed_at,
   json_extract_string(j, '$.acteur.uid."#text"') AS uid,

@@ -14,7 +14,7 @@ WITH latest AS (
       WHEN 'OBJECT' THEN [json_extract(j, '$.scrutin.ventilationVotes.organe.groupes.groupe')]
       ELSE []::JSON[] END AS gs
   FROM docs
-), judged AS (
+), checked_docs AS (
   SELECT file_id, j, gs,
     CASE WHEN j IS NULL THEN 'unparsable'
          WHEN coalesce(json_type(j, '$.scrutin'), '') <> 'OBJECT' THEN 'no_root'
@@ -27,7 +27,7 @@ WITH latest AS (
                                   OR json_type(g, '$.vote.decompteNominatif') = 'NULL')) > 0
          THEN 'explicit_null' END AS reason
   FROM groups
-), accepted AS (SELECT * FROM judged WHERE reason IS NULL
+), accepted AS (SELECT * FROM checked_docs WHERE reason IS NULL
 ), one_group AS (
   SELECT file_id, j, unnest(list_filter(gs, lambda g: json_type(g) <> 'NULL')) AS g FROM accepted
 ), voter_lists AS (

@@ -1,4 +1,4 @@
-"""Brute-force reference implementations used by the tests.
+"""Brute-force implementations of the documented rules, used by the tests.
 
 They apply the documented rules to one document at a time in plain Python,
 independently of the Spark code, so that the Spark results can be compared
