@@ -137,14 +137,14 @@ def largest_products(vectors: DataFrame, is_query: Column, *, k: int = 10) -> Da
     queries = (
         known.filter("is_query").repartition(n_query_blocks, "vec_id").mapInPandas(pack_queries, "ids binary, rows binary, floors binary")
         .select(F.struct("*").alias("q"), F.pmod(F.xxhash64("ids"), F.lit(n_query_blocks)).alias("query_slot"),
-                F.explode(F.sequence(F.lit(0), F.lit(n_vector_blocks - 1))).cast("long").alias("vector_slot"))
+                F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_vector_blocks - 1).cast("long"))).alias("vector_slot"))
     )
     blocks = (
         known.repartitionByRange(n_vector_blocks, F.desc("length2"), "vec_id")
         .sortWithinPartitions(F.desc("length2"), "vec_id")
         .mapInPandas(pack_vectors, "ids binary, rows binary")
         .select(F.struct("*").alias("v"), F.pmod(F.xxhash64("ids"), F.lit(n_vector_blocks)).alias("vector_slot"),
-                F.explode(F.sequence(F.lit(0), F.lit(n_query_blocks - 1))).cast("long").alias("query_slot"))
+                F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_query_blocks - 1).cast("long"))).alias("query_slot"))
     )
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

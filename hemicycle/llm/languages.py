@@ -123,10 +123,10 @@ def identify(rows: DataFrame, table: np.ndarray, languages: tuple[str, ...] = LA
     if hosts.count() <= BROADCAST_HOSTS:
         joined = with_text.join(F.broadcast(hosts), same)
     else:   # a host may hold a large share of all rows: deal it out in parts
-        salted = hosts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).cast("long"))
+        salted = hosts.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
         joined = with_text.withColumn("_part", F.pmod(F.xxhash64("text"), F.lit(SALTS))).join(
             salted, same & (F.col("_part") == F.col("_salt"))).drop("_part", "_salt")
-    fused = F.zip_with(F.zip_with("_text", F.transform("_prior", F.log), lambda a, b: a + b),
+    fused = F.zip_with(F.zip_with("_text", F.transform("_prior", lambda x: F.log(x)), lambda a, b: a + b),
                        F.element_at(tag_evidence, F.col("_declared")), lambda a, b: a + b)
     return (
         joined.withColumn("_chance", shares(fused))

@@ -260,7 +260,7 @@ def answer_segments(sent: pa.Table, *, length: int) -> pa.Table:
     return messages(rows)
 
 
-def cut_texts(docs: pa.Table, answers: pa.Table, *, length: int, gram_parts: int, parts: int) -> pa.Table:
+def cut_texts(docs: pa.Table, answers: pa.Table, *, length: int, gram_parts: int, parts: int, whole_characters: bool) -> pa.Table:
     block = Block(docs, length)
     answered = answers.to_pylist()
     shared = {a["part"]: a["body"] for a in answered if a["kind"] == "shared"}
@@ -287,6 +287,11 @@ def cut_texts(docs: pa.Table, answers: pa.Table, *, length: int, gram_parts: int
             spans.append([])
             continue
         mask = np.concatenate([[False], covered[a:b] > 0, [False]])
+        if whole_characters:   # up to four bytes: three follow the first
+            later = np.concatenate([[False], np.frombuffer(data[a:b], np.uint8) & 0xC0 == 0x80, [False]])
+            for _ in range(3):
+                mask[1:] |= mask[:-1] & later[1:]
+                mask[:-1] |= mask[1:] & later[1:]
         turns = np.flatnonzero(mask[1:] != mask[:-1]).tolist()
         spans.append([{"start": s, "length": e - s} for s, e in zip(turns[::2], turns[1::2])])
         kept.append(b"".join(data[a + s:a + e] for s, e in zip([0, *turns[1::2]], [*turns[::2], b - a])))
@@ -295,13 +300,15 @@ def cut_texts(docs: pa.Table, answers: pa.Table, *, length: int, gram_parts: int
         .append_column("removed", pa.array(spans, span))
 
 
-def remove_repeats(documents: DataFrame, *, length: int = 50, keep: tuple[str, ...] = ()) -> DataFrame:
+def remove_repeats(documents: DataFrame, *, length: int = 50, keep: tuple[str, ...] = (),
+                   whole_characters: bool = False) -> DataFrame:
     """Documents without the bytes that a document with a smaller ``doc_id`` holds.
 
     A byte goes when a string of ``length`` bytes (32 or more) around it also
     starts in a document with a smaller ``doc_id``; strings are judged on the
     input texts.  Returns ``doc_id``, the ``keep`` columns, ``kept`` (the
     remaining bytes) and ``removed`` (start and length of each removed run).
+    With ``whole_characters``, a character that loses a byte goes as a whole.
 
     A null text counts as empty.  A null ``doc_id`` counts as larger than all
     others.  Rows with the same ``doc_id`` don't remove each other's text.  An
@@ -323,7 +330,7 @@ def remove_repeats(documents: DataFrame, *, length: int = 50, keep: tuple[str, .
     kinds = {f.name: f.dataType.simpleString() for f in documents.select("doc_id", *keep).schema}
     result = ", ".join(f"`{name}` {kind}" for name, kind in kinds.items())
     return blocks.cogroup(shared.union(owners).groupBy("block")).applyInArrow(
-        lambda docs, answers: cut_texts(docs, answers, **sizes, parts=parts),
+        lambda docs, answers: cut_texts(docs, answers, **sizes, parts=parts, whole_characters=whole_characters),
         f"{result}, kept binary, removed array<struct<start: long, length: long>>")
 
 

@@ -23,7 +23,9 @@ from hemicycle.sources.landing import read_table
 WORDS = re.compile(r"\w+")
 BUCKETS = 1 << 17
 SIZES = (3, 4, 5, 6)   # bytes per n-gram, word ends included
-WINDOW = 5             # words
+WINDOW = 2             # words
+FIRST_ROUNDS = 10      # training rounds on whole texts before their most toxic windows are picked
+DECAY = 1e-5           # pull of n-gram vectors towards zero
 THRESHOLD = 0.7
 
 
@@ -40,7 +42,7 @@ def ngram_buckets(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     left = np.cumsum(sizes)[word] - np.arange(len(data))   # bytes to the word's end
     ids, owner = [], []
     value = np.zeros(len(data), np.uint32)
-    for n in range(1, max(SIZES) + 1):
+    for n in range(1, min(max(SIZES), len(data)) + 1):
         value[:len(data) - n + 1] = value[:len(data) - n + 1] * np.uint32(0x01000193) ^ data[n - 1:]
         if n in SIZES:
             at = np.flatnonzero(left >= n)
@@ -82,12 +84,13 @@ class SubwordModel:
         return float(1 / (1 + np.exp(-(np.max(sums[n:] - sums[:-n]) / n + self.bias))))
 
 
-def train(texts: list[str], labels: list[int], *, dimensions: int = 8, rounds: int = 60, rate: float = 0.05,
+def train(texts: list[str], labels: list[int], *, dimensions: int = 4, rounds: int = 40, rate: float = 0.05,
           seed: int = 7) -> SubwordModel:
     """Fit n-gram vectors and softmax together on whole labelled texts.
 
-    Every round picks each text's most toxic window under the current model and
-    moves vectors and softmax by Adam steps on those windows' cross-entropy.
+    Every round moves vectors and softmax by one Adam step on the cross-entropy
+    of all texts.  After ``FIRST_ROUNDS`` a text stands for its most toxic window
+    under the current model.
     """
     split = [text_words(t or "") for t in texts]
     keep = [i for i, w in enumerate(split) if w]
@@ -116,28 +119,29 @@ def train(texts: list[str], labels: list[int], *, dimensions: int = 8, rounds: i
         sums = np.concatenate([[0.0], np.cumsum(odds)])
         ends = np.minimum(np.arange(len(flat)) + np.repeat(span, sizes), len(flat))
         window = np.where(valid, sums[ends] - sums[:-1], -np.inf)
-        if turn == 1:   # nothing is known yet: any window stands for its text
-            window = np.where(valid, random.random(len(flat)), -np.inf)
         top = np.maximum.reduceat(window, begin)
         first = np.flatnonzero(window == np.repeat(top, sizes))
         chosen = first[np.searchsorted(first, begin)]
-        words = chosen[:, None] + np.arange(WINDOW)
-        inside = np.arange(WINDOW) < span[:, None]
-        picked = flat[np.minimum(words, len(flat) - 1)]
-        bag = (means[picked] * inside[:, :, None]).sum(1) / span[:, None]
+        # Each text's bag: all of its words at first, later those of its most toxic window.
+        share = np.repeat(1 / sizes, sizes)
+        if turn > FIRST_ROUNDS:
+            share = np.zeros(len(flat))
+            for k in range(WINDOW):
+                share[(chosen + k)[k < span]] = 1 / span[k < span]
+        at = np.flatnonzero(share)
+        text = np.searchsorted(begin, at, "right") - 1
+        bag = np.stack([np.bincount(text, share[at] * means[flat[at], d], len(begin)) for d in range(dimensions)], axis=1)
         logits = bag @ softmax + bias
         odds = np.exp(logits - logits.max(1, keepdims=True))
         error = odds / odds.sum(1, keepdims=True)
         error[np.arange(len(truth)), truth.astype(int)] -= 1
         error *= weight[:, None] / len(truth)
-        to_bag = error @ softmax.T / span[:, None]
-        to_word = np.zeros_like(means)
-        np.add.at(to_word, picked[inside], np.repeat(to_bag, span, axis=0))
-        used = np.flatnonzero(np.abs(to_word).any(1))
-        to_word[used] /= grams[used, None]
+        to_bag = error @ softmax.T
+        to_word = np.stack([np.bincount(flat[at], share[at] * to_bag[text, d], len(grams)) for d in range(dimensions)], axis=1)
+        to_word /= grams[:, None]
         owner = np.repeat(np.arange(len(grams)), grams)
         to_vectors = np.stack([np.bincount(ids, to_word[owner, d], BUCKETS) for d in range(dimensions)], axis=1)
-        steps = (to_vectors, bag.T @ error + 1e-4 * softmax, error.sum(0))
+        steps = (to_vectors + DECAY * vectors, bag.T @ error + 1e-4 * softmax, error.sum(0))
         for parameter, gradient, (mean, square) in zip((vectors, softmax, bias), steps, moments):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient ** 2 - square)
@@ -169,7 +173,7 @@ def score_texts(documents: DataFrame, model: SubwordModel) -> DataFrame:
         "predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
-def document_toxicity(spark: SparkSession, folder: str, per_class: int = 3000) -> DataFrame:
+def document_toxicity(spark: SparkSession, folder: str, per_class: int = 1500) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labelled ones.
 
     Documents whose id has a CRC-32 of 1 modulo 3 are held out from training.

@@ -63,3 +63,11 @@ def test_groups_of_suffixes_share_exactly_the_prefix():
     heads = [ring[p:p + 12] for p in order.tolist()]
     assert heads == sorted(heads)
     assert begins.tolist() == [True] + [a != b for a, b in zip(heads, heads[1:])]
+
+
+def test_whole_characters_leave_readable_text(spark):
+    shared = "é" * 40
+    rows = [(1, "a" + shared), (2, "ü" + shared[:30] + "è"), (3, "x" + shared + "日本")]
+    kept = {r["doc_id"]: bytes(r["kept"]).decode() for r in remove_repeats(
+        spark.createDataFrame(rows, "doc_id long, text string"), whole_characters=True).collect()}
+    assert kept == {1: "a" + shared, 2: "ü", 3: "x日本"}
