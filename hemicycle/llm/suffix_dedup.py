@@ -32,7 +32,8 @@ from hemicycle.sources.landing import read_table
 GRAM = 24                   # bytes
 BLOCK_BYTES = 4 << 20       # text per block of documents and per part of the suffix index
 GRAM_PART_BYTES = 16 << 20  # text per part of the gram lists
-PIECE = 1 << 18             # bytes hashed at once, small enough for the processor's cache
+PIECE = 1 << 15             # bytes hashed at once, small enough for the processor's cache
+GROUPS = 16                 # suffix indexes per part, for the same reason
 BREAK = 0xFF                # stands between segments; never occurs in UTF-8
 LAST = np.iinfo(np.int64).max
 
@@ -46,8 +47,8 @@ def string_grams(data: np.ndarray, length: int) -> np.ndarray:
     """For every string of ``length`` bytes in ``data``, the smallest hash of its grams."""
     words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     n = len(data) - GRAM + 1
-    least = mixed(words[:n] * np.uint64(0x9E3779B97F4A7C15) + words[8:n + 8] * np.uint64(0xC2B2AE3D27D4EB4F)
-                  + words[16:n + 16] * np.uint64(0x165667B19E3779F9))
+    eights = mixed(words)
+    least = eights[:n] + (eights[8:n + 8] << np.uint64(1)) + (eights[16:n + 16] << np.uint64(2))
     width, wanted = 1, length - GRAM + 1
     while width < wanted:
         step = min(width, wanted - width)
@@ -78,7 +79,8 @@ class Block:
         starts, grams = np.concatenate(found[0]), np.concatenate(found[1])
         # A document's last strings end with it, so runs are also cut at both of its ends.
         full = sizes >= length
-        edges = np.unique(np.concatenate([starts, self.begins[full], self.ends[full] - length + 1]))
+        edges = np.sort(np.concatenate([starts, self.begins[full], self.ends[full] - length + 1]), kind="stable")
+        edges = edges[np.append(True, edges[1:] != edges[:-1])[:len(edges)]]
         doc = np.searchsorted(self.begins[full], edges, "right") - 1
         stops = np.append(edges[1:], len(data))
         real = (doc >= 0) & (edges < (self.ends[full] - length + 1)[np.maximum(doc, 0)]) if full.any() else np.zeros(len(edges), bool)
@@ -102,7 +104,7 @@ class Block:
         return key[order][first], several, place
 
     def segments(self, shared: dict[int, bytes], gram_parts: int, parts: int):
-        """Runs with shared grams, each run's segment number, and the distinct segments by index part."""
+        """Runs with shared grams, each run's segment number, the distinct segments by suffix index, and their documents."""
         key, _, place = self.named_grams(gram_parts)
         part_of = (key >> np.uint64(32)).astype(np.int64)
         kept = np.zeros(len(key), bool)
@@ -111,7 +113,7 @@ class Block:
                 at = slice(*np.searchsorted(part_of, [part, part + 1]))
                 kept[at] = np.unpackbits(np.frombuffer(shared[part], np.uint8), count=at.stop - at.start)
         runs = np.flatnonzero(kept[place]) if len(place) else place
-        target = ((self.gram[runs] >> np.uint64(8)) % np.uint64(parts)).astype(np.int64)
+        target = ((self.gram[runs] >> np.uint64(8)) % np.uint64(parts * GROUPS)).astype(np.int64)
         runs, target = (x[np.argsort(target, kind="stable")] for x in (runs, target))
         data, known, number = self.data, {}, np.empty(len(runs), np.int64)
         owners = []
@@ -155,10 +157,16 @@ def answer_grams(lists: pa.Table) -> pa.Table:
     values = [np.frombuffer(b, "<u4") for b in lists["body"].to_pylist()]
     several = [np.unpackbits(np.frombuffer(b, np.uint8), count=len(v)).astype(bool)
                for b, v in zip(lists["extra"].to_pylist(), values)]
-    every = np.sort(np.concatenate(values))
-    shared = np.unique(np.concatenate([every[1:][every[1:] == every[:-1]], *(v[s] for v, s in zip(values, several))]))
-    return messages([(part, block, "shared", np.packbits(np.isin(v, shared)).tobytes(), None, None)
-                     for part, block, v in zip(lists["part"].to_pylist(), lists["block"].to_pylist(), values)])
+    every = np.concatenate(values)
+    order = np.argsort(every)
+    ranked = every[order]
+    first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
+    many = np.diff(np.append(first, len(every)))
+    shared = np.empty(len(every), bool)
+    shared[order] = np.repeat((many > 1) | np.maximum.reduceat(np.concatenate(several)[order], first), many)
+    ends = np.cumsum(list(map(len, values))).tolist()
+    return messages([(part, block, "shared", np.packbits(shared[a:b]).tobytes(), None, None)
+                     for part, block, a, b in zip(lists["part"].to_pylist(), lists["block"].to_pylist(), [0, *ends], ends)])
 
 
 def send_segments(docs: pa.Table, answers: pa.Table, *, length: int, gram_parts: int, parts: int) -> pa.Table:
@@ -168,16 +176,18 @@ def send_segments(docs: pa.Table, answers: pa.Table, *, length: int, gram_parts:
     shared = dict(zip(answers["part"].to_pylist(), answers["body"].to_pylist()))
     _, _, known, owners = block.segments(shared, gram_parts, parts)
     number, texts = docs["block"][0].as_py(), [text for _, text in known]
-    sizes = np.fromiter(map(len, texts), "<i4", len(texts))
-    return messages([(part, number, "segments", b"".join(texts[at]), sizes[at].tobytes(), owners[at].tobytes())
-                     for part, at in by_part(np.fromiter((part for part, _ in known), np.int64, len(known)))])
+    index = np.fromiter((index for index, _ in known), np.int64, len(known))
+    about = np.stack([np.fromiter(map(len, texts), np.int64, len(texts)), index % GROUPS], axis=1).astype("<i4")
+    return messages([(part, number, "segments", b"".join(texts[at]), about[at].tobytes(), owners[at].tobytes())
+                     for part, at in by_part(index // GROUPS)])
 
 
 def suffix_order(text: np.ndarray, length: int) -> np.ndarray:
     """Positions of ``text``, read as a ring, in the order of their next ``length`` bytes or more."""
     ring = np.concatenate([text, np.resize(text, 8)])
     key = np.ndarray(len(text), ">u8", ring, strides=(1,)).astype(np.uint64)
-    width = 8
+    bits = len(text).bit_length()
+    width, joined = 8, 64 // bits     # so many ranks fit into one key
     while True:
         order = np.argsort(key)
         if width >= length:
@@ -185,8 +195,10 @@ def suffix_order(text: np.ndarray, length: int) -> np.ndarray:
         ranked = key[order]
         rank = np.empty(len(text), np.uint64)
         rank[order] = np.cumsum(np.append(False, ranked[1:] != ranked[:-1])).astype(np.uint64)
-        key = rank << np.uint64(32) | np.roll(rank, -width)
-        width *= 2
+        key = rank
+        for k in range(1, joined):
+            key = key << np.uint64(bits) | np.roll(rank, -k * width)
+        width *= joined
 
 
 def string_groups(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -197,16 +209,17 @@ def string_groups(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
     that follow one byte are, in order, the interval of that byte and the string.
     """
     n = len(text)
-    order = suffix_order(text, length)
+    order = suffix_order(text, length).astype(np.int32)
     before = text[order - 1]                       # the Burrows-Wheeler transform
-    source = np.argsort(before, kind="stable")     # row of the next suffix, for each row
-    target = np.empty(n, np.int64)
-    target[source] = np.arange(n)                  # row of the suffix one byte longer
+    source = np.argsort(before, kind="stable").astype(np.int32)   # row of the next suffix, for each row
+    target = np.empty(n, np.int32)
+    target[source] = np.arange(n, dtype=np.int32)  # row of the suffix one byte longer
     head = before[source]
     # The nearest rows above and below that follow the same byte.
     same = np.append(head[1:] == head[:-1], False)
-    below = np.where(same, np.append(source[1:], n), n)[target]
-    above = np.where(np.append(False, same[:-1]), np.append(-1, source[:-1]), -1)[target]
+    below, above = np.full(n, n, np.int32), np.full(n, -1, np.int32)
+    pairs = np.flatnonzero(same)
+    below[source[pairs]], above[source[pairs + 1]] = source[pairs + 1], source[pairs]
     begins = np.zeros(n + 1, bool)
     begins[[0, n]] = True
     low, high = np.array([0]), np.array([n])
@@ -223,30 +236,47 @@ def string_groups(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
     return order, begins[:n]
 
 
+def first_owners(text: np.ndarray, owner: np.ndarray, last: np.ndarray, length: int) -> np.ndarray:
+    """For every place of ``text``, the smallest owner of the string of ``length`` bytes there.
+
+    ``last`` is the last place in each place's segment that still has a whole string.
+    """
+    order, begins = string_groups(text, length)
+    owner = np.where(np.arange(len(text)) <= last, owner, LAST)[order]
+    first = np.flatnonzero(begins)
+    found = np.empty(len(text), np.int64)
+    found[order] = np.repeat(np.minimum.reduceat(owner, first), np.diff(np.append(first, len(text))))
+    return found
+
+
 def answer_segments(sent: pa.Table, *, length: int) -> pa.Table:
     """For every string of every segment, the smallest document id that holds it (in runs)."""
-    sizes = [np.frombuffer(b, "<i4").astype(np.int64) for b in sent["extra"].to_pylist()]
+    about = [np.frombuffer(b, "<i4").reshape(-1, 2).astype(np.int64) for b in sent["extra"].to_pylist()]
+    sizes = [x[:, 0] for x in about]
     owners = [np.frombuffer(b, np.int64) for b in sent["owners"].to_pylist()]
-    known: dict[bytes, int] = {}
+    known: list[dict[bytes, int]] = [{} for _ in range(GROUPS)]
     number, least = [], []
-    for text, size, owner in zip(sent["body"].to_pylist(), sizes, owners):
-        ends = np.cumsum(size).tolist()
-        for a, b, doc in zip([0, *ends], ends, owner.tolist()):
-            i = known.setdefault(text[a:b], len(least))
+    for text, info, owner in zip(sent["body"].to_pylist(), about, owners):
+        at = 0
+        for (size, group), doc in zip(info.tolist(), owner.tolist()):
+            i = known[group].setdefault(text[at:at + size], len(least))
+            at += size
             number.append(i)
             if i == len(least):
                 least.append(doc)
             elif doc < least[i]:
                 least[i] = doc
-    text = np.frombuffer(bytes([BREAK]).join([*known, b""]), np.uint8)
-    spans = np.fromiter(map(len, known), np.int64, len(known)) + 1
-    begin = np.cumsum(spans) - spans
-    whole = np.arange(len(text)) <= np.repeat(begin + spans - 1 - length, spans)
-    doc = np.where(whole, np.repeat(np.array(least, np.int64), spans), LAST)
-    order, begins = string_groups(text, length)
-    first = np.flatnonzero(begins)
-    earliest = np.empty(len(text), np.int64)
-    earliest[order] = np.repeat(np.minimum.reduceat(doc[order], first), np.diff(np.append(first, len(text))))
+    least = np.array(least, np.int64)
+    begin, earliest, done = np.empty(len(least), np.int64), [], 0
+    for segments in filter(None, known):
+        text = np.frombuffer(bytes([BREAK]).join([*segments, b""]), np.uint8)
+        mine = np.fromiter(segments.values(), np.int64, len(segments))
+        spans = np.fromiter(map(len, segments), np.int64, len(segments)) + 1
+        ends = np.cumsum(spans)
+        begin[mine] = done + ends - spans
+        done += len(text)
+        earliest.append(first_owners(text, np.repeat(least[mine], spans), np.repeat(ends - 1 - length, spans), length))
+    earliest = np.concatenate(earliest)
     rows, at = [], 0
     for part, block, size in zip(sent["part"].to_pylist(), sent["block"].to_pylist(), sizes):
         mine = np.array(number[at:at + len(size)])
