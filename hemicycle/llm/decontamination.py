@@ -75,15 +75,52 @@ class ItemIndex:
             for n, w in found:
                 most[n // ITEMS_PER_BLOCK] = max(most[n // ITEMS_PER_BLOCK], w)
         self.most = [max(w) for w in self.impacts]
-        # Items of like length are searched with passages of a like length: one row per class,
-        # with each term's largest impact on items of that class (the last column: other words).
-        classes = [max(0, math.ceil(math.log2(s))) for s in sizes]
-        self.lengths = [1 << c for c in sorted(set(classes))]
-        self.class_most = np.zeros((len(self.lengths), len(postings) + 1))
+        # Items of like length are searched with passages of a like length.  Terms of few items
+        # have a posting table per such class; ``usual_share`` is what all other terms can give.
+        few = max(1, len(split) // 40)
+        classes = [1 << max(0, math.ceil(math.log2(size))) for size in sizes]
+        self.usual_share = np.zeros(len(split))
+        tables = {length: [] for length in sorted(set(classes))}
         for k, found in enumerate(postings.values()):
             for n, w in found:
-                row = self.lengths.index(1 << classes[n])
-                self.class_most[row, k] = max(self.class_most[row, k], w)
+                if len(found) > few:
+                    self.usual_share[n] += w
+                else:
+                    tables[classes[n]].append((k, n, w))
+        self.tables = {}
+        for length, rows in tables.items():
+            term, item, impact = (np.array(c) for c in zip(*rows)) if rows else (np.zeros(0, np.int64),) * 3
+            self.tables[length] = np.searchsorted(term, np.arange(len(postings) + 2)), item, impact
+
+    def promising(self, terms: np.ndarray, length: int) -> np.ndarray:
+        """Numbers of the passages in which some item of this length class can reach the threshold.
+
+        Passage k has the words from k * ``length`` on, twice ``length`` many, so
+        each run of ``length`` words lies in one of them.
+        """
+        first, items, impacts = self.tables[length]
+        last = max(0, (len(terms) - 1) // length - 1)
+        free = np.flatnonzero(self.usual_share >= THRESHOLD)
+        if len(free):   # items without telling terms: every passage has to be searched
+            return np.arange(last + 1)
+        many = first[terms + 1] - first[terms]
+        at = np.flatnonzero(many)
+        many = many[at]
+        ends = np.cumsum(many)
+        place = np.repeat(first[terms[at]] - ends + many, many) + np.arange(ends[-1] if len(ends) else 0)
+        half = np.repeat(at // length, many)
+        item, impact = items[place], impacts[place]
+        # Every word counts for the passage that begins in its half and for the one before.
+        key = np.concatenate([half, half - 1]) * len(self.ids) + np.concatenate([item, item])
+        order = np.argsort(key)
+        key = key[order]
+        begins = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
+        if not len(begins):
+            return begins
+        reach = np.add.reduceat(np.concatenate([impact, impact])[order], begins)
+        key = key[begins]
+        passage = key[reach + self.usual_share[key % len(self.ids)] >= THRESHOLD - 1e-6] // len(self.ids)
+        return np.unique(passage[(passage >= 0) & (passage <= last)])
 
     def retrieve(self, terms: set[int], threshold: float) -> list[tuple[int, float]]:
         """All items whose score for the query ``terms`` reaches ``threshold``, by block-max WAND."""
@@ -129,13 +166,9 @@ class ItemIndex:
         get, other = self.terms.get, len(self.terms)
         terms = np.fromiter((get(w, other) for w in words), np.int64, len(words))
         found: dict[int, tuple[float, float, float]] = {}
-        for length, most in zip(self.lengths, self.class_most):
-            # Passages overlap by half, so each run of ``length`` words lies in one of them.
-            reach = np.append(0.0, np.cumsum(most[terms]))
-            begins = np.arange(0, max(1, len(words) - length), length)
-            ends = np.minimum(begins + 2 * length, len(words))
-            for k in np.flatnonzero(reach[ends] - reach[begins] >= THRESHOLD - 1e-9).tolist():
-                a, b = int(begins[k]), int(ends[k])
+        for length in self.tables:
+            for k in self.promising(terms, length).tolist():
+                a, b = k * length, (k + 2) * length
                 passage = None
                 for item, score in self.retrieve(set(terms[a:b].tolist()) - {other}, THRESHOLD - 1e-9):
                     passage = passage or shingles(words[a:b])
