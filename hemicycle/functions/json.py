@@ -20,14 +20,14 @@ def strip_bom(text: Column) -> Column:
 def parse_document(text: Column) -> Column:
     """Parse a text that must hold exactly one JSON value; null otherwise.
 
-    Spark's parser stops after the first complete value, so the text is
-    wrapped in brackets and the result must be a one-element array: an empty
-    text, trailing garbage after the value or a second value all give null.
+    Spark's parser stops after the first complete value, so the text is put in
+    a list before its own hash.  Only a text that is one whole value leaves the
+    hash in second place: an empty text, a second value and anything after the
+    value, a closing bracket included, all give null.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
-    second = F.try_variant_get(wrapped, "$[1]", "variant")
-    return F.when(first.isNotNull() & second.isNull(), first)
+    mark = F.xxhash64(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(listed, "$[1]", "long") == mark, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def at(v: Column, path: str, kind: str = "string") -> Column:

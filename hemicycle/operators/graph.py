@@ -184,9 +184,10 @@ def connected_components(e: DataFrame, a: str = "u", b: str = "v", *, max_rounds
         # materialised every round to keep the plan from growing.
         nxt = cut_lineage(_small_star(cut_lineage(_large_star(cur))))
         if nxt.exceptAll(cur).isEmpty() and cur.exceptAll(nxt).isEmpty():
-            cur = nxt
             break
         cur = nxt
+    else:
+        raise RuntimeError(f"components still change after {max_rounds} rounds")
     d = directed(cur, "x", "y")
     return d.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("component"))
 
@@ -242,12 +243,9 @@ def pagerank(e: DataFrame, a: str, b: str, w: str, *, damping: float = 0.85, tol
     Every node has a neighbour, so every node receives a contribution and a
     round is one join of the transition table with the scores plus one
     aggregate.  Rounds are chained lazily and materialised in the checkpoint
-    folder every ``check_every`` rounds, where the L1 change over those rounds
-    is measured: the iteration contracts by d**k over k rounds, so the L1
-    distance to the solution is at most d**k / (1 - d**k) times that change.
-    The run stops when the change is below ``tol / N``; as every score is at
-    least (1 - d) / N, that bounds the relative error of each score by about
-    ``tol / (1 - d)``.  Returns (node, pagerank).
+    folder every ``check_every`` rounds.  The run stops when no score changed by
+    more than the share ``tol`` of itself over those rounds, whatever the size of
+    the graph.  Returns (node, pagerank).
     """
     d = (e.select(F.col(a).alias("src"), F.col(b).alias("dst"), F.col(w).alias("w")).unionByName(
         e.select(F.col(b).alias("src"), F.col(a).alias("dst"), F.col(w).alias("w"))))
@@ -267,8 +265,8 @@ def pagerank(e: DataFrame, a: str, b: str, w: str, *, damping: float = 0.85, tol
             done += 1
         cur = cut_lineage(cur)
         delta = cur.join(pr.withColumnRenamed("pr", "old"), "node").agg(
-            F.sum(F.abs(F.col("pr") - F.col("old")))).first()[0]
+            F.max(F.abs(F.col("pr") - F.col("old")) / F.col("pr"))).first()[0]
         pr = cur
-        if delta is not None and delta < tol / n:
-            break
-    return pr
+        if delta is None or delta < tol:
+            return pr
+    raise RuntimeError(f"scores still change by {delta} after {max_rounds} rounds")

@@ -6,21 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemicycle.operators import flatten
-from hemicycle.plans.ingest import reuse_plan
 from hemicycle.sources import archives
 
 CARRY = ["archive_id", "base_name"]
 
 
-@reuse_plan
 def archive_extract(spark: SparkSession, folder: str) -> DataFrame:
     """One row per kept JSON entry of the landed archives."""
     return archives.kept_entries(archives.read_archives(spark, folder))
 
 
 def archive_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Archives that could not be opened."""
-    return archives.unopened_archives(archives.read_archives(spark, folder))
+    """Archives and entries that could not be read."""
+    return archives.unreadable(archives.read_archives(spark, folder))
 
 
 def _folder(spark: SparkSession, folder: str, name: str) -> DataFrame:

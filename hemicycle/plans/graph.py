@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from hemicycle.operators import exports, graph, pairs as P
 from hemicycle.plans import pairs as pair_jobs
-from hemicycle.sources.storage import cut_lineage, output_path
+from hemicycle.sources.storage import cut_lineage, scratch_path
 
 CO_VOTES_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in P.CO_VOTES_COLUMNS[:12]]
@@ -19,7 +19,7 @@ CO_VOTES_SCHEMA = T.StructType(
 
 def write_interparty_csv(spark: SparkSession, folder: str, out: str | None = None) -> str:
     """Write the ranked inter-party pairs, in rank order, as one CSV file; returns the folder."""
-    out = out or output_path(spark, "interparty_csv")
+    out = out or scratch_path(spark, "interparty_csv")
     top = pair_jobs.top_interparty_pairs(spark, folder)
     exports.write_csv(top.orderBy("rank").drop("rank"), out, single_file=True)
     return out

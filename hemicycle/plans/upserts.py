@@ -9,7 +9,7 @@ from hemicycle.functions.text import trim_spaces
 from hemicycle.operators import flatten, upsert
 from hemicycle.operators.conform import latest_row_per
 from hemicycle.sources import landing
-from hemicycle.sources.storage import VersionedTable, folder_key, output_path
+from hemicycle.sources.storage import VersionedTable, folder_key, output_path, path_exists
 
 MEMBER_TABLE_COLUMNS = flatten.MEMBER_COLUMNS + ["file_id"]
 BODY_TABLE_COLUMNS = flatten.BODY_COLUMNS + ["file_id"]
@@ -139,16 +139,15 @@ def ingest_member_history(spark: SparkSession, landed: DataFrame, log_path: str,
     """Append the next unprocessed member files to the history log; returns how many were taken.
 
     The log holds history rows and quarantine rows of one run in a single
-    write (``kind`` partition column, ``run`` partition column), so a run is
+    write (``run`` is the partition column), so a run is
     committed whole or not at all.  Progress is the largest (landed_at,
     file_id) found in the log; a re-run after a stop resumes after it.
     """
-    try:
+    progress, run = None, 1
+    if path_exists(spark, log_path):
         log = spark.read.parquet(log_path)
         done = log.agg(F.max(F.struct("landed_at", "file_id")).alias("m"), F.max("run").alias("r")).first()
         progress, run = done["m"], (done["r"] or 0) + 1
-    except Exception:
-        progress, run = None, 1
     todo = landed
     if progress is not None:
         lt, fid = progress["landed_at"], progress["file_id"]
@@ -174,7 +173,7 @@ def ingest_member_history(spark: SparkSession, landed: DataFrame, log_path: str,
             ("catSocPro", "string"), ("uri_hatvp", "string"), ("id_gp", "string"), ("id_par_pol", "string"),
             ("nb_mandats", "int"))], F.lit("not_a_document").alias("reason"), F.lit("skipped").alias("kind"))
     (hist.unionByName(quar).unionByName(skipped).withColumn("run", F.lit(run))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run", "kind")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run")
      .parquet(log_path))
     todo.unpersist()
     return n

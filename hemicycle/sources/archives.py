@@ -11,6 +11,7 @@ from __future__ import annotations
 import io
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -34,9 +35,6 @@ def _entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for archive_id, blob in zip(batch["archive_id"], batch["content"]):
             try:
                 zf = zipfile.ZipFile(io.BytesIO(blob))
-                bad = zf.testzip()
-                if bad is not None:
-                    raise zipfile.BadZipFile(f"corrupt entry {bad}")
             except Exception as exc:
                 yield pd.DataFrame({"archive_id": [archive_id], "opened": [False], "error": [str(exc)],
                                     "entry_index": pd.array([None], dtype="Int32"), "entry_name": [None],
@@ -46,8 +44,11 @@ def _entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for i, info in enumerate(zf.infolist()):
                 if info.is_dir():
                     continue
-                rows.append((archive_id, True, None, i, info.filename,
-                             zf.read(info).decode("utf-8", errors="replace")))
+                try:
+                    content, error = zf.read(info).decode("utf-8", errors="replace"), None
+                except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError) as exc:
+                    content, error = None, str(exc)   # the archive's other entries stay
+                rows.append((archive_id, True, error, i, info.filename, content))
                 if len(rows) >= BATCH_ROWS:
                     yield pd.DataFrame(rows, columns=["archive_id", "opened", "error", "entry_index",
                                                       "entry_name", "content"])
@@ -75,7 +76,7 @@ def kept_entries(archives: DataFrame) -> DataFrame:
     the later one in directory order wins.
     """
     kinds = archives.select("archive_id", "path")
-    e = archive_entries(archives).filter(F.col("opened")).join(kinds, "archive_id")
+    e = archive_entries(archives).filter(F.col("error").isNull()).join(kinds, "archive_id")
     name = F.col("entry_name")
     roster = F.col("path").contains("/roster_")
     votes = F.col("path").contains("/votes_")
@@ -93,7 +94,7 @@ def kept_entries(archives: DataFrame) -> DataFrame:
     )
 
 
-def unopened_archives(archives: DataFrame) -> DataFrame:
-    """Archives that could not be opened, with the error."""
-    return archive_entries(archives).filter(~F.col("opened")).join(
-        archives.select("archive_id", "path"), "archive_id").select("archive_id", "path", "error")
+def unreadable(archives: DataFrame) -> DataFrame:
+    """Archives that could not be opened (``entry_name`` null) and damaged entries of others, with the error."""
+    return archive_entries(archives).filter(F.col("error").isNotNull()).join(
+        archives.select("archive_id", "path"), "archive_id").select("archive_id", "path", "entry_name", "error")

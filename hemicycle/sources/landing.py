@@ -29,16 +29,14 @@ def read_landing(spark: SparkSession, folder: str, source: str) -> DataFrame:
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the session has cores.
+    """Spread a table that fits one input split over the session's cores.
 
-    Document parsing is CPU-bound per row; a landing table stored as one
-    small file would otherwise be parsed by a single task.  Large inputs
-    already have at least one split per core and are returned unchanged,
-    so no shuffle is added at scale.
+    Parsing documents costs far more than moving them, and a table in one
+    small file would be parsed by a single task.  One split is at most
+    ``spark.sql.files.maxPartitionBytes``, so larger tables are never shuffled.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    if df.rdd.getNumPartitions() == 1:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df
 
 

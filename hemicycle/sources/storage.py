@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,40 +57,42 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists; storage errors are raised, not taken for an answer."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 class VersionedTable:
-    """A Parquet folder holding numbered versions of one table (``version=<n>`` partitions).
+    """A folder with one Parquet table per write, named by a version number.
 
-    A version becomes visible only when the Spark job writing it commits, and
-    rewriting the same version replaces only that partition (dynamic
-    partition overwrite), so a job retried after a failure, or re-run with the
-    same version number, leaves exactly one copy of its rows.  Readers take
-    the highest committed version.
+    A write goes to a new folder and counts once Spark has marked it complete,
+    so a stopped job leaves no half version and nothing is overwritten.  When a
+    version was written again, its newest copy holds.  An empty result is a
+    version like any other.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def versions(self) -> list[int]:
-        try:
-            df = self.spark.read.parquet(self.path)
-        except Exception:
+    def written(self) -> list[tuple[int, int, str]]:
+        """Time, version and folder of every complete write, oldest first."""
+        if not path_exists(self.spark, self.path):
             return []
-        if "version" not in df.columns:
-            return []
-        return sorted(r[0] for r in df.select("version").distinct().collect())
+        root = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        files = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        marks = files.globStatus(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, "write-*/_SUCCESS"))
+        folders = [m.getPath().getParent() for m in marks]
+        return sorted((int(f.getName().split("-")[1]), int(f.getName().split("-")[2]), f.toString()) for f in folders)
+
+    def versions(self) -> list[int]:
+        return sorted({version for _, version, _ in self.written()})
 
     def read(self, version: int | None = None) -> DataFrame | None:
-        """Rows of ``version`` (default: the latest), or None when the table has none."""
-        vs = self.versions()
-        if version is None:
-            if not vs:
-                return None
-            version = vs[-1]
-        elif version not in vs:
-            return None
-        from pyspark.sql import functions as F
-        return self.spark.read.parquet(self.path).filter(F.col("version") == version).drop("version")
+        """Rows of ``version`` (default: the one written last), or None when there is none."""
+        found = [folder for _, v, folder in self.written() if version is None or v == version]
+        return self.spark.read.parquet(found[-1]) if found else None
 
     def latest_before(self, version: int) -> tuple[DataFrame | None, int | None]:
         """The latest version strictly below ``version`` and its number."""
@@ -99,7 +102,4 @@ class VersionedTable:
         return self.read(older[-1]), older[-1]
 
     def write(self, df: DataFrame, version: int) -> None:
-        from pyspark.sql import functions as F
-        (df.withColumn("version", F.lit(version))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("version").parquet(self.path))
+        df.write.parquet(f"{self.path}/write-{time.time_ns():020}-{version}-{uuid.uuid4().hex[:8]}")

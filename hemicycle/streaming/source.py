@@ -12,13 +12,13 @@ from hemicycle.sources.storage import folder_key, output_path
 
 
 def read_landing_stream(spark: SparkSession, folder: str, source: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream the landing table of ``source``: files of the table folder, oldest first."""
+    """Stream the landing table of ``source``, one file or a folder of part files, oldest file first."""
     name = LANDING_TABLES[source]
     schema = spark.read.parquet(os.path.join(folder, f"{name}.parquet")).schema
+    # As a pattern the path may name a file; a plain path has to be a folder.
     return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{name}.parquet")
             .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(folder))
+            .parquet(os.path.join(folder, f"{name}.parque[t]")))
 
 
 def stream_paths(spark: SparkSession, job: str, folder: str) -> str:
