@@ -20,44 +20,58 @@ REMEMBERED = 800_000   # units kept per worker; the memory is emptied when full
 LONG_UNIT = 200        # longer units are not kept
 
 
+WHITE = frozenset(c for c in map(chr, range(0x3001)) if re.match(f"[{SPACE}]", c))
+
+
 class UnitEncoder:
     """Encodes texts to little-endian 32-bit token ids, remembering units."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
-        added = self.tokenizer.get_added_tokens_decoder()
-        self.mark_id, self.mark = next(((i, t.content) for i, t in added.items() if t.special), (None, None))
+        # Bytes that every token stands for: one for each of the vocabulary's byte characters.
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        added = {i: len(t.content.encode()) for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        sizes = {i: len(token) for token, i in vocabulary.items()} | added
+        self.sizes = np.zeros(max(sizes) + 1, np.int64)
+        self.sizes[list(sizes)] = list(sizes.values())
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def learn(self, units: list[str]) -> dict[str, bytes]:
-        """Ids of new units: one call for all of them, held apart by the special token."""
-        joined = [u for u in units if self.mark and self.mark not in u]
+        """Ids of new units.
+
+        Units that start with white space and end without it don't touch each
+        other's tokens: they are encoded as one text and told apart by their bytes.
+        """
+        joined = [u for u in units if u[0] in WHITE and u[-1] not in WHITE]
         found = {}
         for at in range(0, len(joined), 4096):
             part = joined[at:at + 4096]
-            ids = np.array(self.tokenizer.encode(self.mark.join(part), add_special_tokens=False).ids, "<u4")
-            ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids))
+            ids = self.ids("".join(part))
+            ends = np.cumsum([len(u) if u.isascii() else len(u.encode()) for u in part])
+            ends = np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1
             raw, start = ids.tobytes(), 0
-            for unit, end in zip(part, ends.tolist()):
-                found[unit] = raw[4 * start:4 * end]
-                start = end + 1
+            for unit, end in zip(part, (4 * ends).tolist()):
+                found[unit] = raw[start:end]
+                start = end
         for unit in units:
             if unit not in found:
-                found[unit] = np.array(self.tokenizer.encode(unit, add_special_tokens=False).ids, "<u4").tobytes()
+                found[unit] = self.ids(unit).tobytes()
         return found
 
     def encode(self, text: str) -> bytes:
         units = UNITS.findall(text)
         known = self.known
-        try:
-            return b"".join([known[u] for u in units])
-        except KeyError:
-            new = self.learn([u for u in dict.fromkeys(units) if u not in known])
-        ids = b"".join([known[u] if u in known else new[u] for u in units])
-        if len(known) > REMEMBERED:
-            known.clear()
-        known.update((u, v) for u, v in new.items() if len(u) <= LONG_UNIT)
-        return ids
+        found = list(map(known.get, units))
+        if None in found:
+            new = self.learn(list(dict.fromkeys(u for u, ids in zip(units, found) if ids is None)))
+            found = [new[u] if ids is None else ids for u, ids in zip(units, found)]
+            if len(known) > REMEMBERED:
+                known.clear()
+            known.update((u, v) for u, v in new.items() if len(u) <= LONG_UNIT)
+        return b"".join(found)
 
 
 @lru_cache(maxsize=2)
