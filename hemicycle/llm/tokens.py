@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 SPACE = r"\t-\r \x85\xa0  -     　"  # Unicode White_Space
 UNITS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-REMEMBERED = 800_000   # units kept per worker; the memory is emptied when full
+REMEMBERED = 400_000   # units kept per worker; the memory is emptied when full
 LONG_UNIT = 200        # longer units are not kept
 
 
