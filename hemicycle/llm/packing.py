@@ -15,17 +15,22 @@ are.  Pieces then look up their places by their rank within their length.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from hemicycle.llm.tokens import unit_encoder
 from hemicycle.sources.landing import read_table
 from hemicycle.sources.storage import cut_lineage
 
 END_ID = 2           # id that closes every document
+END = END_ID.to_bytes(4, "little")
+TEXTS_AT_ONCE = 256  # documents whose ids a worker holds before it hands them on
 ROWS_PER_RANKING = 2000
 
 
@@ -37,23 +42,33 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, *, capacity: int = 1
     ``capacity`` are cut, and only their first piece may be shorter.  A null
     text counts as empty and gives one piece with the closing id.
     """
-    @F.pandas_udf("binary")
-    def encoded(texts: pd.Series) -> pd.Series:
+    texts = documents.select("doc_id", *keep, F.coalesce("text", F.lit("")).alias("text"))
+    kept = texts.drop("text").schema
+    schema = StructType(kept.fields + [StructField("piece", IntegerType()), StructField("start", LongType()),
+                                       StructField("length", LongType()), StructField("ids", BinaryType())])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = unit_encoder(tokenizer_path).encode
-        end = END_ID.to_bytes(4, "little")
-        return pd.Series([encode(t) + end for t in texts], dtype=object)
-
-    total = F.expr("octet_length(all_ids) div 4")
-    first = total - F.floor((total - 1) / capacity) * capacity
-    starts = F.concat(F.array(F.lit(0).cast("long")), F.when(total > first, F.sequence(first, total - 1, F.lit(capacity).cast("long")))
-                      .otherwise(F.array().cast("array<long>")))
-    end = F.when(F.col("piece") == 0, first).otherwise(F.col("start") + capacity)
-    return (
-        documents.select("doc_id", *keep, encoded(F.coalesce("text", F.lit(""))).alias("all_ids"))
-        .select("doc_id", *keep, "all_ids", F.posexplode(starts).alias("piece", "start"))
-        .select("doc_id", *keep, "piece", "start", (end - F.col("start")).alias("length"),
-                F.substring("all_ids", (F.col("start") * 4 + 1).cast("int"), ((end - F.col("start")) * 4).cast("int")).alias("ids"))
-    )
+        for batch in batches:
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
+                row, piece, start, length, ids = [], [], [], [], []
+                for i, text in enumerate(part.column(part.num_columns - 1).to_pylist()):
+                    raw = encode(text) + END
+                    total = len(raw) // 4
+                    ends = range((total - 1) % capacity + 1, total + 1, capacity)
+                    starts = [0, *ends[:-1]]
+                    row += [i] * len(ends)
+                    piece += range(len(ends))
+                    start += starts
+                    length += [b - a for a, b in zip(starts, ends)]
+                    ids += [raw[4 * a:4 * b] for a, b in zip(starts, ends)]
+                columns = [part.column(c).take(pa.array(row, pa.int64())) for c in range(part.num_columns - 1)]
+                yield pa.RecordBatch.from_arrays(
+                    [*columns, pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()),
+                     pa.array(ids, pa.binary())], names=schema.names)
+
+    return texts.mapInArrow(cut, schema)
 
 
 def placements(counts: dict[int, int], *, capacity: int, max_documents: int, max_cost: float,

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hemicycle.llm.tokens import LONG_UNIT, REMEMBERED, UNITS
+from hemicycle.llm.tokens import LONG_UNIT, UNITS, remember
 from hemicycle.sources.landing import read_table
 
 CHUNK = 1 << 20      # characters of a text read at once
@@ -103,9 +103,7 @@ class TokenTransducer:
         except KeyError:
             new = {u: self.unit_tokens(u) for u in set(units) if u not in known}
         tokens = sum([known[u] if u in known else new[u] for u in units])
-        if len(known) > REMEMBERED:
-            known.clear()
-        known.update((u, n) for u, n in new.items() if len(u) <= LONG_UNIT)
+        remember(known, {u: n for u, n in new.items() if len(u) <= LONG_UNIT})
         return tokens
 
     def chunk_map(self, chunk: str) -> tuple[str, int | None, str]:

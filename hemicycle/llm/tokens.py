@@ -10,19 +10,31 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer
 
 SPACE = r"\t-\r \x85\xa0  -     　"  # Unicode White_Space
 UNITS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-REMEMBERED = 400_000   # units kept per worker; the memory is emptied when full
+REMEMBERED = 300_000   # units kept per worker
 LONG_UNIT = 200        # longer units are not kept
 
 
 WHITE = frozenset(c for c in map(chr, range(0x3001)) if re.match(f"[{SPACE}]", c))
 
 
+def remember(known: dict, new: dict) -> None:
+    """Add ``new`` to ``known``; a full memory first forgets the later half of what it holds.
+
+    Frequent units are met early, so the older half is the one worth keeping.
+    """
+    if len(known) + len(new) > REMEMBERED:
+        for unit in list(islice(reversed(known), len(known) // 2)):
+            del known[unit]
+    known.update(new)
+
+
 class UnitEncoder:
     """Encodes texts to little-endian 32-bit token ids, remembering units."""
 
@@ -68,9 +80,7 @@ class UnitEncoder:
         if None in found:
             new = self.learn(list(dict.fromkeys(u for u, ids in zip(units, found) if ids is None)))
             found = [new[u] if ids is None else ids for u, ids in zip(units, found)]
-            if len(known) > REMEMBERED:
-                known.clear()
-            known.update((u, v) for u, v in new.items() if len(u) <= LONG_UNIT)
+            remember(known, {u: v for u, v in new.items() if len(u) <= LONG_UNIT})
         return b"".join(found)
 
 
