@@ -53,8 +53,8 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, *, capacity: int = 1
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
                 row, piece, start, length, ids = [], [], [], [], []
-                for i, text in enumerate(part.column(part.num_columns - 1).to_pylist()):
-                    raw = encode(text) + END
+                for i, raw in enumerate(encode(part.column(part.num_columns - 1).to_pylist())):
+                    raw += END
                     total = len(raw) // 4
                     ends = range((total - 1) % capacity + 1, total + 1, capacity)
                     starts = [0, *ends[:-1]]

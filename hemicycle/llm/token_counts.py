@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hemicycle.llm.tokens import LONG_UNIT, UNITS, remember
+from hemicycle.llm.tokens import UNITS, forget
 from hemicycle.sources.landing import read_table
 
 CHUNK = 1 << 20      # characters of a text read at once
@@ -98,12 +98,10 @@ class TokenTransducer:
         """Tokens of a text that starts and ends where the transducer is at its start."""
         units = UNITS.findall(text)
         known = self.known
-        try:
-            return sum([known[u] for u in units])
-        except KeyError:
-            new = {u: self.unit_tokens(u) for u in set(units) if u not in known}
-        tokens = sum([known[u] if u in known else new[u] for u in units])
-        remember(known, {u: n for u, n in new.items() if len(u) <= LONG_UNIT})
+        new = set(units).difference(known)
+        known.update({u: self.unit_tokens(u) for u in new})
+        tokens = sum(map(known.__getitem__, units))
+        forget(known, new)
         return tokens
 
     def chunk_map(self, chunk: str) -> tuple[str, int | None, str]:

@@ -9,6 +9,7 @@ Each Python worker therefore asks the tokenizer once per unit.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import islice
 
@@ -19,20 +20,23 @@ SPACE = r"\t-\r \x85\xa0  -     　"  # Unicode White_Space
 UNITS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 REMEMBERED = 300_000   # units kept per worker
 LONG_UNIT = 200        # longer units are not kept
-
+TOGETHER = 1 << 19     # characters after which a group of texts is encoded
 
 WHITE = frozenset(c for c in map(chr, range(0x3001)) if re.match(f"[{SPACE}]", c))
 
 
-def remember(known: dict, new: dict) -> None:
-    """Add ``new`` to ``known``; a full memory first forgets the later half of what it holds.
+def forget(known: dict[str, object], new: Iterable[str]) -> None:
+    """Bring ``known``, to which ``new`` was just added, back to its bound.
 
-    Frequent units are met early, so the older half is the one worth keeping.
+    Long units go at once.  A full memory forgets the later half of what it
+    holds: frequent units are met early, so the older half is worth keeping.
     """
-    if len(known) + len(new) > REMEMBERED:
+    for unit in new:
+        if len(unit) > LONG_UNIT:
+            del known[unit]
+    if len(known) > REMEMBERED:
         for unit in list(islice(reversed(known), len(known) // 2)):
             del known[unit]
-    known.update(new)
 
 
 class UnitEncoder:
@@ -73,15 +77,25 @@ class UnitEncoder:
                 found[unit] = self.ids(unit).tobytes()
         return found
 
-    def encode(self, text: str) -> bytes:
-        units = UNITS.findall(text)
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Ids of each text, in order; short texts are read in groups, so that new units are learned together."""
+        group, characters = [], 0
+        for text in texts:
+            group.append(UNITS.findall(text))
+            characters += len(text)
+            if characters > TOGETHER:
+                yield from self.joined(group)
+                group, characters = [], 0
+        yield from self.joined(group)
+
+    def joined(self, group: list[list[str]]) -> list[bytes]:
+        """Ids of texts given as units."""
         known = self.known
-        found = list(map(known.get, units))
-        if None in found:
-            new = self.learn(list(dict.fromkeys(u for u, ids in zip(units, found) if ids is None)))
-            found = [new[u] if ids is None else ids for u, ids in zip(units, found)]
-            remember(known, {u: v for u, v in new.items() if len(u) <= LONG_UNIT})
-        return b"".join(found)
+        new = set().union(*group).difference(known)
+        known.update(self.learn(list(new)))
+        found = [b"".join(map(known.__getitem__, units)) for units in group]
+        forget(known, new)
+        return found
 
 
 @lru_cache(maxsize=2)
