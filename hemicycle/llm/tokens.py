@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 SPACE = r"\t-\r \x85\xa0  -     　"  # Unicode White_Space
 UNITS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-REMEMBERED = 300_000   # units kept per worker
+REMEMBERED = 200_000   # units kept per worker
 LONG_UNIT = 200        # longer units are not kept
 TOGETHER = 1 << 19     # characters after which a group of texts is encoded
 
