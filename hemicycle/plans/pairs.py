@@ -109,4 +109,4 @@ def co_votes_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def member_similarity_neighbours(spark: SparkSession, folder: str) -> DataFrame:
-    return P.similarity_neighbours(co_votes_with_zero(spark, folder))
+    return P.similarity_neighbours(P.with_ratio(P.pair_counts(ingest.votes(spark, folder))))
