@@ -16,6 +16,10 @@ small messages between blocks of documents and parts of the index:
 3. each block sends its distinct segments around shared grams; 4. each part
 builds its suffix index and answers the first document of every string;
 5. each block cuts its texts.
+
+A passage that many documents hold between different surroundings gives every
+one of them its own segments around the same gram.  Strings of such crowded grams
+travel on their own, each to the part that the hash of all its bytes names.
 """
 
 from __future__ import annotations
@@ -35,6 +39,8 @@ GRAM_PART_BYTES = 16 << 20  # text per part of the gram lists
 PIECE = 1 << 15             # bytes hashed at once, small enough for the processor's cache
 GROUPS = 16                 # suffix indexes per part, for the same reason
 BREAK = 0xFF                # stands between segments; never occurs in UTF-8
+CROWD = 2000                # distinct segments around one gram from which its strings travel on their own
+FEW = 8                     # a block counts the segments only of grams with as many
 LAST = np.iinfo(np.int64).max
 
 
@@ -57,6 +63,15 @@ def string_grams(data: np.ndarray, length: int) -> np.ndarray:
     return least
 
 
+def spread_hashes(data: bytes, starts: np.ndarray, length: int) -> np.ndarray:
+    """A hash of all ``length`` bytes from each start on."""
+    words = np.ndarray(max(0, len(data) - 7), "<u8", data, strides=(1,))
+    found = np.zeros(len(starts), np.uint64)
+    for at in [*range(0, length - 8, 8), length - 8]:
+        found = mixed(found * np.uint64(0x9E3779B97F4A7C15) + words[starts + at])
+    return found
+
+
 class Block:
     """Texts of one block, cut into runs of strings that have their smallest gram in common."""
 
@@ -103,29 +118,55 @@ class Block:
         place[order] = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(key))))
         return key[order][first], several, place
 
-    def segments(self, shared: dict[int, bytes], gram_parts: int, parts: int):
-        """Runs with shared grams, each run's segment number, the distinct segments by suffix index, and their documents."""
+    def segment_counts(self, place: np.ndarray, grams: int) -> np.ndarray:
+        """Distinct segments around each gram, where a long one counts by its length; 1 for grams with few."""
+        sizes = -((self.starts - self.stops) // self.length)
+        many = np.bincount(place, sizes, grams) >= FEW
+        runs = np.flatnonzero(many[place])
+        counts = np.ones(grams, np.int64)
+        if len(runs):
+            ends = [spread_hashes(self.data, x[runs], self.length) for x in (self.starts, self.stops - 1)]
+            _, first = np.unique(mixed(ends[0]) + ends[1] + sizes[runs].astype(np.uint64), return_index=True)
+            runs = runs[first]
+            counts[many] = np.bincount(place[runs], sizes[runs], grams)[many]
+        return counts
+
+    def segments(self, answers: dict[int, tuple[bytes, bytes | None]], gram_parts: int, parts: int):
+        """Runs with shared grams (start, strings, document), each run's segment number, the distinct
+        segments by suffix index, and their documents.  Around crowded grams, every string is a run."""
         key, _, place = self.named_grams(gram_parts)
         part_of = (key >> np.uint64(32)).astype(np.int64)
-        kept = np.zeros(len(key), bool)
+        kept, crowded = np.zeros((2, len(key)), bool)
         for part in np.unique(part_of).tolist():
-            if part in shared:
+            if part in answers:
                 at = slice(*np.searchsorted(part_of, [part, part + 1]))
-                kept[at] = np.unpackbits(np.frombuffer(shared[part], np.uint8), count=at.stop - at.start)
+                for bits, answer in zip((kept, crowded), answers[part]):
+                    if answer is not None:
+                        bits[at] = np.unpackbits(np.frombuffer(answer, np.uint8), count=at.stop - at.start)
         runs = np.flatnonzero(kept[place]) if len(place) else place
-        target = ((self.gram[runs] >> np.uint64(8)) % np.uint64(parts * GROUPS)).astype(np.int64)
-        runs, target = (x[np.argsort(target, kind="stable")] for x in (runs, target))
-        data, known, number = self.data, {}, np.empty(len(runs), np.int64)
+        alone = crowded[place[runs]] if len(runs) else np.zeros(0, bool)
+        starts, strings, doc, target = self.starts[runs], (self.stops - self.starts)[runs], self.doc[runs], self.gram[runs] >> np.uint64(8)
+        if alone.any():
+            many = strings[alone]
+            single = np.repeat(starts[alone] - np.cumsum(many) + many, many) + np.arange(many.sum())
+            starts = np.concatenate([starts[~alone], single])
+            strings = np.concatenate([strings[~alone], np.ones(len(single), np.int64)])
+            doc = np.concatenate([doc[~alone], np.repeat(doc[alone], many)])
+            target = np.concatenate([target[~alone], spread_hashes(self.data, single, self.length) >> np.uint64(8)])
+        target = (target % np.uint64(parts * GROUPS)).astype(np.int64)
+        order = np.argsort(target, kind="stable")
+        starts, strings, doc, target = (x[order] for x in (starts, strings, doc, target))
+        data, known, number = self.data, {}, np.empty(len(starts), np.int64)
         owners = []
-        ids = self.ids[self.doc[runs]].tolist()
-        spans = zip(self.starts[runs].tolist(), (self.stops[runs] + self.length - 1).tolist(), target.tolist(), ids)
-        for i, (a, b, part, doc) in enumerate(spans):
+        ids = self.ids[doc].tolist()
+        spans = zip(starts.tolist(), (starts + strings + self.length - 1).tolist(), target.tolist(), ids)
+        for i, (a, b, part, owner) in enumerate(spans):
             n = number[i] = known.setdefault((part, data[a:b]), len(owners))
             if n == len(owners):
-                owners.append(doc)
-            elif doc < owners[n]:
-                owners[n] = doc
-        return runs, number, known, np.array(owners, np.int64)
+                owners.append(owner)
+            elif owner < owners[n]:
+                owners[n] = owner
+        return (starts, strings, doc), number, known, np.array(owners, np.int64)
 
 
 def by_part(parts: np.ndarray) -> list[tuple[int, slice]]:
@@ -146,14 +187,20 @@ def messages(rows: list[tuple]) -> pa.Table:
 
 def name_grams(docs: pa.Table, *, length: int, gram_parts: int) -> pa.Table:
     block = Block(docs, length)
-    key, several, _ = block.named_grams(gram_parts)
+    key, several, place = block.named_grams(gram_parts)
+    counts = block.segment_counts(place, len(key))
     number = docs["block"][0].as_py()
-    return messages([(part, number, "grams", key[at].astype("<u4").tobytes(), np.packbits(several[at]).tobytes(), None)
+
+    def larger(counts: np.ndarray) -> bytes:
+        at = np.flatnonzero(counts > 1)
+        return np.stack([at, np.minimum(counts[at], CROWD)], axis=1).astype("<u4").tobytes()
+
+    return messages([(part, number, "grams", key[at].astype("<u4").tobytes(), np.packbits(several[at]).tobytes(), larger(counts[at]))
                      for part, at in by_part((key >> np.uint64(32)).astype(np.int64))])
 
 
 def answer_grams(lists: pa.Table) -> pa.Table:
-    """Which grams of each block occur in several documents."""
+    """Which grams of each block occur in several documents, and which of them are crowded."""
     values = [np.frombuffer(b, "<u4") for b in lists["body"].to_pylist()]
     several = [np.unpackbits(np.frombuffer(b, np.uint8), count=len(v)).astype(bool)
                for b, v in zip(lists["extra"].to_pylist(), values)]
@@ -162,10 +209,16 @@ def answer_grams(lists: pa.Table) -> pa.Table:
     ranked = every[order]
     first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
     many = np.diff(np.append(first, len(every)))
-    shared = np.empty(len(every), bool)
+    shared, crowded = np.empty((2, len(every)), bool)
     shared[order] = np.repeat((many > 1) | np.maximum.reduceat(np.concatenate(several)[order], first), many)
     ends = np.cumsum(list(map(len, values))).tolist()
-    return messages([(part, block, "shared", np.packbits(shared[a:b]).tobytes(), None, None)
+    counts = np.ones(len(every), np.int32)
+    for begin, larger in zip([0, *ends], lists["owners"].to_pylist()):
+        at, count = np.frombuffer(larger, "<u4").reshape(-1, 2).T
+        counts[begin + at.astype(np.int64)] = count
+    crowded[order] = np.repeat(np.add.reduceat(counts[order], first, dtype=np.int64) >= CROWD, many)
+    return messages([(part, block, "shared", np.packbits(shared[a:b]).tobytes(),
+                      np.packbits(crowded[a:b]).tobytes() if crowded[a:b].any() else None, None)
                      for part, block, a, b in zip(lists["part"].to_pylist(), lists["block"].to_pylist(), [0, *ends], ends)])
 
 
@@ -173,7 +226,7 @@ def send_segments(docs: pa.Table, answers: pa.Table, *, length: int, gram_parts:
     if not docs.num_rows:
         return messages([])
     block = Block(docs, length)
-    shared = dict(zip(answers["part"].to_pylist(), answers["body"].to_pylist()))
+    shared = dict(zip(answers["part"].to_pylist(), zip(answers["body"].to_pylist(), answers["extra"].to_pylist())))
     _, _, known, owners = block.segments(shared, gram_parts, parts)
     number, texts = docs["block"][0].as_py(), [text for _, text in known]
     index = np.fromiter((index for index, _ in known), np.int64, len(known))
@@ -293,10 +346,10 @@ def answer_segments(sent: pa.Table, *, length: int) -> pa.Table:
 def cut_texts(docs: pa.Table, answers: pa.Table, *, length: int, gram_parts: int, parts: int, whole_characters: bool) -> pa.Table:
     block = Block(docs, length)
     answered = answers.to_pylist()
-    shared = {a["part"]: a["body"] for a in answered if a["kind"] == "shared"}
-    runs, number, known, _ = block.segments(shared, gram_parts, parts)
+    shared = {a["part"]: (a["body"], a["extra"]) for a in answered if a["kind"] == "shared"}
+    (starts, _, doc), number, known, _ = block.segments(shared, gram_parts, parts)
     covered = np.zeros(len(block.data) + 1, np.int32)
-    if len(runs):
+    if len(starts):
         replies = sorted((a for a in answered if a["kind"] == "owners"), key=lambda a: a["part"])
         owners = np.concatenate([np.repeat(np.frombuffer(a["owners"], np.int64), np.frombuffer(a["extra"], "<i4")) for a in replies])
         strings = np.fromiter((len(text) for _, text in known), np.int64, len(known)) - length + 1
@@ -305,8 +358,8 @@ def cut_texts(docs: pa.Table, answers: pa.Table, *, length: int, gram_parts: int
         steps = np.arange(many.sum())
         offset = np.cumsum(many) - many
         earliest = owners[np.repeat(begin - offset, many) + steps]
-        place = np.repeat(block.starts[runs] - offset, many) + steps
-        gone = place[earliest < np.repeat(block.ids[block.doc[runs]], many)]
+        place = np.repeat(starts - offset, many) + steps
+        gone = place[earliest < np.repeat(block.ids[doc], many)]
         covered[gone] += 1
         covered[gone + length] -= 1
         covered = np.cumsum(covered, dtype=np.int32)

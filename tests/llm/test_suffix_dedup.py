@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hemicycle.llm import suffix_dedup
@@ -48,6 +49,36 @@ def test_removed_bytes_equal_brute_force(spark, monkeypatch, block_bytes):
     assert found == brute_force(rows, 50)
 
 
+def passage_in_many_texts():
+    """Made-up texts that all hold one passage, each between its own words."""
+    pick = random.Random(11)
+    own = lambda: "".join(pick.choices("abcdefghijklmnopqrstuvwxyz ", k=60))
+    passage = "the sitting is suspended and will be resumed at three o'clock in the afternoon of the same day"
+    return [(i, own() + passage + own()) for i in range(3000)], passage
+
+
+def test_surroundings_of_a_common_passage_are_spread_over_the_parts():
+    rows, _ = passage_in_many_texts()
+    sizes = {"length": 50, "gram_parts": 1}
+    blocks = [pa.table({"block": [n] * 1000, "order_id": [i for i, _ in rows[n::3]], "text": [t.encode() for _, t in rows[n::3]]})
+              for n in range(3)]
+    answers = suffix_dedup.answer_grams(pa.concat_tables([suffix_dedup.name_grams(b, **sizes) for b in blocks]))
+    received = np.zeros(16)
+    for n, block in enumerate(blocks):
+        own = answers.filter(pa.compute.equal(answers["block"], n))
+        for sent in suffix_dedup.send_segments(block, own, **sizes, parts=16).to_pylist():
+            received[sent["part"]] += len(sent["body"])
+    assert received.max() < 2 * received.mean()
+
+
+def test_common_passage_stays_only_in_the_first_text(spark):
+    rows, passage = passage_in_many_texts()
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted((r["doc_id"], bytes(r["kept"]), sum(s["length"] for s in r["removed"])) for r in remove_repeats(frame).collect())
+    assert found == brute_force(rows, 50)
+    assert sum(passage.encode() in kept for _, kept, _ in found) == 1
+
+
 def test_null_ids_come_last_and_no_rows_give_no_rows(spark):
     text = "one line that is longer than fifty bytes and stands in both texts"
     frame = spark.createDataFrame([(None, text), (None, text), (5, text)], "doc_id long, text string")
