@@ -31,10 +31,19 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates."""
-    groups = simhash.near_duplicate_components(docs, words_per_shingle=3, max_bits=2)
-    copies = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(COLUMNS)
+    """One row of every group of near duplicates: the one with the smallest id, null ids last.
+
+    Ids may be missing or repeated, so rows get numbers of their own.  They are
+    written down, as a repeated task could number them differently.
+    """
+    path = scratch_path(spark, "numbered")
+    docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = simhash.near_duplicate_components(rows.select(F.col("row").alias("doc_id"), "text"), words_per_shingle=3, max_bits=2)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))["row"]
+    kept = groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc_id"), "row") \
+        .groupBy("component_id").agg(first.alias("row")).select("row")
+    return rows.join(kept, "row", "left_semi").select(COLUMNS)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
