@@ -31,6 +31,7 @@ INDEX_BYTES = 8 << 20      # item text per index; more items give more indexes
 THRESHOLD = 0.6            # share of the item's own score
 SHINGLE = 5                # words
 OVERLAP = 0.8              # share of shingles that must occur
+SPAN = 4                   # length of a passage, in lengths of the items it is searched for
 LEAK = "array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double>>"
 
 
@@ -95,11 +96,12 @@ class ItemIndex:
     def promising(self, terms: np.ndarray, length: int) -> np.ndarray:
         """Numbers of the passages in which some item of this length class can reach the threshold.
 
-        Passage k has the words from k * ``length`` on, twice ``length`` many, so
-        each run of ``length`` words lies in one of them.
+        Passage k has the words from k * ``length`` on, ``SPAN`` times ``length`` many.
+        Each run of ``SPAN`` - 1 lengths lies in one of them, so a copy with words
+        inserted is found wherever it begins, up to three times the item's length.
         """
         first, items, impacts = self.tables[length]
-        last = max(0, (len(terms) - 1) // length - 1)
+        last = max(0, (len(terms) - 1) // length - SPAN + 1)
         free = np.flatnonzero(self.usual_share >= THRESHOLD)
         if len(free):   # items without telling terms: every passage has to be searched
             return np.arange(last + 1)
@@ -108,16 +110,16 @@ class ItemIndex:
         many = many[at]
         ends = np.cumsum(many)
         place = np.repeat(first[terms[at]] - ends + many, many) + np.arange(ends[-1] if len(ends) else 0)
-        half = np.repeat(at // length, many)
+        stretch = np.repeat(at // length, many)
         item, impact = items[place], impacts[place]
-        # Every word counts for the passage that begins in its half and for the one before.
-        key = np.concatenate([half, half - 1]) * len(self.ids) + np.concatenate([item, item])
+        # Every word counts for the passage that begins with its stretch and for those before that reach it.
+        key = np.concatenate([stretch - k for k in range(SPAN)]) * len(self.ids) + np.tile(item, SPAN)
         order = np.argsort(key)
         key = key[order]
         begins = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
         if not len(begins):
             return begins
-        reach = np.add.reduceat(np.concatenate([impact, impact])[order], begins)
+        reach = np.add.reduceat(np.tile(impact, SPAN)[order], begins)
         key = key[begins]
         passage = key[reach + self.usual_share[key % len(self.ids)] >= THRESHOLD - 1e-6] // len(self.ids)
         return np.unique(passage[(passage >= 0) & (passage <= last)])
@@ -168,7 +170,7 @@ class ItemIndex:
         found: dict[int, tuple[float, float, float]] = {}
         for length in self.tables:
             for k in self.promising(terms, length).tolist():
-                a, b = k * length, (k + 2) * length
+                a, b = k * length, (k + SPAN) * length
                 passage = None
                 for item, score in self.retrieve(set(terms[a:b].tolist()) - {other}, THRESHOLD - 1e-9):
                     passage = passage or shingles(words[a:b])

@@ -49,6 +49,18 @@ def test_planted_items_are_found_and_clean_texts_are_not(spark, monkeypatch):
         assert {i: x for i, x in found.items() if x} == {i: [item] for i, item in planted.items()}
 
 
+def test_copies_with_words_inserted_are_found_at_every_position():
+    def words(name, n):
+        return " ".join(f"{name}{i}" for i in range(n))
+
+    for question, inserted, answer in ((54, 20, 10), (32, 60, 32)):
+        index = ItemIndex([(1, words("q", question) + "\n" + words("a", answer)), *ITEMS])
+        copy = f"{words('q', question)} {words('new', inserted)} {words('a', answer)}"
+        for before in range(0, 200, 8):
+            text = f"{words('x', before)} {copy} {words('y', 150)}"
+            assert [leak[0] for leak in index.leaks(text)] == [1], before
+
+
 def test_empty_benchmark_and_empty_documents(spark):
     items = spark.createDataFrame(ITEMS[:2], "item_id long, text string")
     frame = spark.createDataFrame([(1, ITEMS[0][1])], "doc_id long, text string")
