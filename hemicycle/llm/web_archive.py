@@ -1,9 +1,10 @@
 """Web archive records, and revisits that only say "not modified".
 
 A crawler that meets an unchanged page stores a revisit record with the 304
-answer's headers and no body.  :func:`resolve_revisits` finds what such a record
-stands for: the latest earlier full response of the same canonical address, if
-its validators agree, with the headers that a 304 answer may update.
+answer's headers and no body, or with the headers of a whole answer whose body it
+already had.  :func:`resolve_revisits` finds what such a record stands for: the
+latest earlier full response of the same canonical address, if its validators or
+payload digests agree, with the headers that a 304 answer may update.
 """
 
 from __future__ import annotations
@@ -50,8 +51,8 @@ def header(headers: Column, name: str) -> Column:
 def read_records(records: DataFrame) -> DataFrame:
     """Captures from WARC response and revisit records, one text per row in ``record``.
 
-    Returns ``record_id``, ``url``, ``captured_at``, ``status``, ``headers`` and
-    ``body``.  Other record types and texts that are no WARC record give no rows;
+    Returns ``record_id``, ``url``, ``captured_at``, ``status``, ``headers``,
+    ``body``, ``record_type`` and ``payload_digest``.  Other record types and texts that are no WARC record give no rows;
     a missing body is an empty one.
     """
     parts = F.split("record", BREAK * 2, 3)
@@ -63,19 +64,22 @@ def read_records(records: DataFrame) -> DataFrame:
         F.try_to_timestamp(header(F.col("about"), "warc-date")).alias("captured_at"),
         F.regexp_extract(F.get("parts", F.lit(1)), r"^HTTP/\S+ (\d{3})", 1).try_cast("int").alias("status"),
         header_list(F.get("parts", F.lit(1))).alias("headers"),
-        F.coalesce(F.get("parts", F.lit(2)), F.lit("")).alias("body"))
+        F.coalesce(F.get("parts", F.lit(2)), F.lit("")).alias("body"),
+        header(F.col("about"), "warc-type").alias("record_type"),
+        header(F.col("about"), "warc-payload-digest").alias("payload_digest"))
 
 
 def resolve_revisits(captures: DataFrame) -> DataFrame:
     """Every capture with the record that holds its content.
 
     ``captures`` has the columns that :func:`read_records` returns; other columns
-    are ignored.  Returns ``record_id``, ``url``, ``captured_at``, ``status``,
+    are ignored.  Without the last two, all captures count as response records.  Returns ``record_id``, ``url``, ``captured_at``, ``status``,
     ``source_id``, ``validator``, ``headers``, ``body_bytes`` and ``body_sha256``.
 
-    A capture other than a 304 is its own source.  A 304 has the latest strictly
-    earlier capture with status 200 of the same canonical address as source.
-    ``validator`` says what was compared: ``etag``, ``last-modified`` or ``none``;
+    A response other than a 304 is its own source.  A 304 or a revisit record has
+    the latest strictly earlier response record with status 200 of the same
+    canonical address as source.  ``validator`` says what was compared:
+    ``payload-digest`` (revisits other than a 304), ``etag``, ``last-modified`` or ``none``;
     on ``mismatch``, and without an earlier capture, source and body stay null.
     Captures without address or time resolve to nothing.  Repeated rows stay
     repeated; an empty table gives no rows.
@@ -85,11 +89,15 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     their own, and each slice takes over the last response before it.
     """
     headers = F.col("headers")
-    content = F.struct("record_id", "headers", F.octet_length("body").cast("long").alias("body_bytes"),
+    for name, usual in (("record_type", "response"), ("payload_digest", None)):
+        if name not in captures.columns:
+            captures = captures.withColumn(name, F.lit(usual).cast("string"))
+    repeats = F.coalesce((F.col("status") == 304) | (F.col("record_type") == "revisit"), F.lit(False))
+    content = F.struct("record_id", "headers", "payload_digest", F.octet_length("body").cast("long").alias("body_bytes"),
                        F.sha2("body", 256).alias("body_sha256"))
     narrow = captures.select(
-        canonical_url(F.col("url")).alias("key"), "record_id", "url", "captured_at", "status", "headers", content.alias("own"),
-        F.coalesce((F.col("status") == 200) & F.col("url").isNotNull() & F.col("captured_at").isNotNull(), F.lit(False)).alias("full"))
+        canonical_url(F.col("url")).alias("key"), "record_id", "url", "captured_at", "status", "headers", content.alias("own"), repeats.alias("revisit"),
+        F.coalesce((F.col("status") == 200) & ~repeats & F.col("url").isNotNull() & F.col("captured_at").isNotNull(), F.lit(False)).alias("full"))
     order = ["captured_at", "full", "record_id"]   # a response of the same moment comes after its revisits
     slices = math.ceil(captures.count() / ROWS_PER_SLICE) or 1
     # Slices are written down, so that a repeated task meets the same borders.
@@ -108,12 +116,16 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     stored = F.col("source.headers")
     tag, stored_tag = (F.regexp_replace(header(h, "etag"), "^W/", "") for h in (headers, stored))
     changed, stored_changed = header(headers, "last-modified"), header(stored, "last-modified")
+    digest, stored_digest = F.col("own.payload_digest"), F.col("source.payload_digest")
+    not_modified = F.coalesce(F.col("status") == 304, F.lit(False))
     compared = (
         F.when(F.col("source").isNull(), None)
+        .when(~not_modified & digest.isNotNull() & stored_digest.isNotNull(),
+              F.when(digest == stored_digest, "payload-digest").otherwise("mismatch"))
         .when(tag.isNotNull() & stored_tag.isNotNull(), F.when(tag == stored_tag, "etag").otherwise("mismatch"))
         .when(changed.isNotNull() & stored_changed.isNotNull(), F.when(changed == stored_changed, "last-modified").otherwise("mismatch"))
         .otherwise("none"))
-    revisit = F.coalesce(F.col("status") == 304, F.lit(False))
+    revisit = F.col("revisit")
     resolved = matched.withColumn("validator", F.when(revisit, compared)).withColumn(
         "content", F.when(~revisit, F.col("own")).when(F.col("validator") != "mismatch", F.col("source")))
     update = F.filter(headers, lambda h: h["name"].isin(UPDATED_HEADERS))
@@ -121,5 +133,5 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     merged = F.concat(F.filter("content.headers", lambda h: ~F.array_contains(names, h["name"])), update)
     return resolved.select(
         "record_id", "url", "captured_at", "status", F.col("content.record_id").alias("source_id"), "validator",
-        F.when(revisit & F.col("content").isNotNull(), merged).otherwise(headers).alias("headers"),
+        F.when(not_modified & F.col("content").isNotNull(), merged).otherwise(headers).alias("headers"),
         "content.body_bytes", "content.body_sha256")

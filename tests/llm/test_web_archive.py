@@ -29,6 +29,22 @@ def test_records_are_read_and_resolved(spark):
     assert (found["c"]["source_id"], found["c"]["validator"], found["c"]["body_bytes"]) == (None, "mismatch", None)
 
 
+def test_revisits_with_a_whole_header_are_no_source(spark):
+    def record(kind, n, day, digest, http):
+        return (f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: {n}\r\nWARC-Target-URI: http://example.org/\r\n"
+                f"WARC-Date: 2024-01-{day:02}T00:00:00Z\r\nWARC-Payload-Digest: {digest}\r\n\r\n{http}",)
+    rows = [
+        record("response", "a", 1, "sha1:X", "HTTP/1.1 200 OK\r\nServer: old\r\n\r\nbody"),
+        record("revisit", "b", 2, "sha1:X", "HTTP/1.1 200 OK\r\nServer: new\r\n\r\n"),
+        record("revisit", "c", 3, "sha1:Y", "HTTP/1.1 200 OK\r\n\r\n"),
+        record("revisit", "d", 4, "sha1:E", "HTTP/1.1 304 Not Modified\r\n\r\n"),
+    ]
+    found = {r["record_id"]: r for r in resolve_revisits(read_records(spark.createDataFrame(rows, "record string"))).collect()}
+    assert {n: (r["source_id"], r["validator"], r["body_bytes"]) for n, r in found.items()} == {
+        "a": ("a", None, 4), "b": ("a", "payload-digest", 4), "c": (None, "mismatch", None), "d": ("a", "none", 4)}
+    assert [h["value"] for h in found["b"]["headers"]] == ["new"]
+
+
 def test_canonical_addresses(spark):
     same = ["http://example.org/a?x=1&b=2", "https://www.Example.org:443/a/?b=2&utm_medium=m&x=1#top"]
     frame = spark.createDataFrame([(u,) for u in [*same, "not an address", None]], "url string")
