@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
-from hemicycle.llm.tokens import unit_encoder
+from hemicycle.llm.tokens import text_encoder
 from hemicycle.sources.landing import read_table
 from hemicycle.sources.storage import cut_lineage
 
@@ -48,13 +48,13 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, *, capacity: int = 1
                                        StructField("length", LongType()), StructField("ids", BinaryType())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = unit_encoder(tokenizer_path).encode
+        encode = text_encoder(tokenizer_path).encode
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
                 row, piece, start, length, ids = [], [], [], [], []
-                for i, raw in enumerate(encode(part.column(part.num_columns - 1).to_pylist())):
-                    raw += END
+                for i, text in enumerate(part.column(part.num_columns - 1).to_pylist()):
+                    raw = encode(text).tobytes() + END
                     total = len(raw) // 4
                     ends = range((total - 1) % capacity + 1, total + 1, capacity)
                     starts = [0, *ends[:-1]]

@@ -1,28 +1,34 @@
-"""Token ids of whole texts, by cached text units.
+"""Token ids of whole texts, and the text units that token counts remember.
 
 The byte-level vocabulary never merges across a place where white space
 follows a character that isn't white space.  Cutting texts at those places gives
-units that can be encoded on their own, and most units occur again and again.
-Each Python worker therefore asks the tokenizer once per unit.
+units whose tokens don't depend on their surroundings.
 """
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from functools import lru_cache
 from itertools import islice
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
 SPACE = r"\t-\r \x85\xa0  -     　"  # Unicode White_Space
 UNITS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 REMEMBERED = 200_000   # units kept per worker
 LONG_UNIT = 200        # longer units are not kept
-TOGETHER = 1 << 19     # characters after which a group of texts is encoded
+LONG_GAP = 50_000      # characters of white space in a row
 
-WHITE = frozenset(c for c in map(chr, range(0x3001)) if re.match(f"[{SPACE}]", c))
+# How the byte-level vocabularies split a text into words.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+# Byte-level vocabularies write printable Latin-1 bytes as themselves and the others from U+0100 on.
+SHOWN = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_OF = {chr(b): b for b in SHOWN} | {chr(0x100 + i): b for i, b in enumerate(sorted(set(range(256)) - set(SHOWN)))}
 
 
 def forget(known: dict[str, object], new: Iterable[str]) -> None:
@@ -39,66 +45,36 @@ def forget(known: dict[str, object], new: Iterable[str]) -> None:
             del known[unit]
 
 
-class UnitEncoder:
-    """Encodes texts to little-endian 32-bit token ids, remembering units."""
-
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-        # Bytes that every token stands for: one for each of the vocabulary's byte characters.
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
-        added = {i: len(t.content.encode()) for i, t in self.tokenizer.get_added_tokens_decoder().items()}
-        sizes = {i: len(token) for token, i in vocabulary.items()} | added
-        self.sizes = np.zeros(max(sizes) + 1, np.int64)
-        self.sizes[list(sizes)] = list(sizes.values())
-
-    def ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def learn(self, units: list[str]) -> dict[str, bytes]:
-        """Ids of new units.
-
-        Units that start with white space and end without it don't touch each
-        other's tokens: they are encoded as one text and told apart by their bytes.
-        """
-        joined = [u for u in units if u[0] in WHITE and u[-1] not in WHITE]
-        found = {}
-        for at in range(0, len(joined), 4096):
-            part = joined[at:at + 4096]
-            ids = self.ids("".join(part))
-            ends = np.cumsum([len(u) if u.isascii() else len(u.encode()) for u in part])
-            ends = np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1
-            raw, start = ids.tobytes(), 0
-            for unit, end in zip(part, (4 * ends).tolist()):
-                found[unit] = raw[start:end]
-                start = end
-        for unit in units:
-            if unit not in found:
-                found[unit] = self.ids(unit).tobytes()
-        return found
-
-    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
-        """Ids of each text, in order; short texts are read in groups, so that new units are learned together."""
-        group, characters = [], 0
-        for text in texts:
-            group.append(UNITS.findall(text))
-            characters += len(text)
-            if characters > TOGETHER:
-                yield from self.joined(group)
-                group, characters = [], 0
-        yield from self.joined(group)
-
-    def joined(self, group: list[list[str]]) -> list[bytes]:
-        """Ids of texts given as units."""
-        known = self.known
-        new = set().union(*group).difference(known)
-        known.update(self.learn(list(new)))
-        found = [b"".join(map(known.__getitem__, units)) for units in group]
-        forget(known, new)
-        return found
+class TextEncoder:
+    """Encodes texts to little-endian 32-bit ids of the byte-level vocabulary file at ``path``.
+
+    The ids are those of the file's own library.  The ranks that a faster
+    encoder needs follow from the file when its merges are in the order of their
+    ids.  Special strings inside texts count as their tokens if ``special``.
+    """
+
+    def __init__(self, path: str, special: bool = True):
+        with open(path, encoding="utf-8") as file:
+            parts = json.load(file)
+        model = parts["model"]
+        merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError(f"the merges of {path} are not in the order of their ids")
+        self.ranks = {bytes(map(BYTE_OF.get, token)): i for token, i in model["vocab"].items()}
+        added = {t["content"]: t["id"] for t in parts["added_tokens"]} if special else {}
+        self.library = tiktoken.Encoding(path, pat_str=WORDS, mergeable_ranks=self.ranks, special_tokens=added)
+        self.path, self.special = path, special
+
+    def encode(self, text: str) -> np.ndarray:
+        if len(text) >= LONG_GAP and re.search(f"[{SPACE}]{{{LONG_GAP}}}", text):
+            # White space of this length exceeds the faster encoder's stack.
+            plain = Tokenizer.from_file(self.path)
+            plain.encode_special_tokens = not self.special
+            return np.array(plain.encode(text, add_special_tokens=False).ids, "<u4")
+        return self.library.encode_to_numpy(text, allowed_special="all", disallowed_special=())
 
 
 @lru_cache(maxsize=2)
-def unit_encoder(path: str) -> UnitEncoder:
+def text_encoder(path: str, special: bool = True) -> TextEncoder:
     """This worker's encoder for the tokenizer file at ``path``."""
-    return UnitEncoder(path)
+    return TextEncoder(path, special)
