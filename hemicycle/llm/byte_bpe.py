@@ -1,12 +1,11 @@
 """Byte-level BPE encoding and decoding with a transducer compiled from the merge ranks.
 
-The last token of every prefix of a word follows from the vocabulary alone: it
-is the one token that ends there and that the merges keep whole after the last
-token of what comes before it.  Reading a word byte by byte, the transducer
-therefore follows a few open ends: places where a longer token may have begun,
-each with the tokens up to there.  Tokens on which all open ends agree are
-emitted; an open end lives no longer than the longest token, so the lookahead
-is bounded.  States are determinised when first met.
+A token may begin at any byte of a word.  Following all these beginnings at once
+gives a finite automaton, whose states are determinised when first met and know
+the tokens that end at the current byte.  Of these, one only is the last token
+of the word up to here: the one that the merges keep whole after the token
+before it.  Tokens are emitted once every unfinished beginning agrees on them,
+which takes no more bytes than the longest token has.
 
 Decoding joins the bytes of the tokens and feeds them to an incremental UTF-8
 decoder, so characters may be spread over tokens and over chunks of them.
@@ -17,6 +16,7 @@ from __future__ import annotations
 import base64
 import codecs
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,26 +32,27 @@ from hemicycle.llm.tokens import WORDS, forget
 from hemicycle.sources.landing import read_table
 
 CHUNK = 1 << 20        # characters of a text read at once, and tokens decoded at once
-MOST_STATES = 150_000  # compiled states kept; compiling starts anew beyond them
+LOOKAHEAD = 4096       # bytes of a word after which sure tokens are emitted
+MOST_PAIRS = 300_000   # pairs of tokens whose merging is remembered
 BATCH_TOKENS = 1 << 20  # tokens after which a worker hands texts on
 
+NEVER = 1 << 32        # above all ranks
 SPLIT = regex.compile(WORDS)
 GAP = regex.compile(r"(?<=\S)\s")   # tokens never reach across such a place
 
 
 class State(dict):
-    """Transitions ``byte -> (next state, ids emitted)``; missing ones are compiled.
+    """Next state for each byte; missing ones are compiled.
 
-    ``before`` is the token emitted last.  ``ends`` are the open ends: (tokens
-    since then, bytes of an unfinished token), the end without any bytes last.
-    ``rest`` holds the ids still due if the word stops here.
+    ``open`` is the longest end of the text so far with which a token may begin.
+    ``tokens`` are those that end here: (id, length), the longest first.
     """
 
-    __slots__ = ("owner", "before", "ends", "rest")
+    __slots__ = ("owner", "open", "tokens")
 
-    def __missing__(self, byte: int) -> tuple[State, bytes]:
-        self[byte] = move = self.owner.compile(self, bytes((byte,)))
-        return move
+    def __missing__(self, byte: int) -> State:
+        self[byte] = target = self.owner.state(self.open + bytes((byte,)))
+        return target
 
 
 class MergeTransducer:
@@ -63,74 +64,107 @@ class MergeTransducer:
         self.tokens = [b""] * (max(self.ranks.values()) + 1)
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
-        self.ids = {token: rank.to_bytes(4, "little") for token, rank in self.ranks.items()}
-        self.beginnings = {t[:n] for t in self.ranks for n in range(1, len(t))}
-        self.kept: dict[tuple[bytes, bytes], bool] = {}
+        self.beginnings = {t[:n] for t in self.ranks for n in range(1, len(t) + 1)}
+        self.edges: dict[int, tuple[list, list] | None] = {}
+        self.apart: dict[tuple[int, int], bool] = {}
         self.known: dict[str, bytes] = {}
-        self.states: dict[tuple, State] = {}
-        self.start = self.state(b"", (((), b""),))
-
-    def state(self, before: bytes, ends: tuple) -> State:
-        found = self.states.get((before, ends))
+        self.states: dict[bytes, State] = {}
+        self.start = self.state(b"")
+
+    def state(self, text: bytes) -> State:
+        """The state after ``text``, which ends in the open end of a state and one more byte."""
+        while text and text not in self.beginnings:
+            text = text[1:]
+        found = self.states.get(text)
         if found is None:
-            if len(self.states) >= MOST_STATES:
-                self.states.clear()
-                self.start = self.state(b"", (((), b""),))
-            self.states[before, ends] = found = State()
-            found.owner, found.before, found.ends = self, before, ends
-            found.rest = b"".join(map(self.ids.__getitem__, ends[-1][0]))
+            self.states[text] = found = State()
+            found.owner, found.open = self, text
+            ends = [self.ranks[text[i:]] for i in range(len(text)) if text[i:] in self.ranks]
+            found.tokens = [(token, len(self.tokens[token])) for token in ends if self.token_edges(token)]
         return found
 
-    def merged(self, word: bytes) -> list[bytes]:
-        """``word`` after all merges, lowest rank first."""
-        parts = [word[i:i + 1] for i in range(len(word))]
-        while len(parts) > 1:
-            pairs = [self.ranks.get(a + b, 1 << 32) for a, b in zip(parts, parts[1:])]
-            best = min(pairs)
-            if best == 1 << 32:
-                break
-            at = pairs.index(best)
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts
-
-    def may_follow(self, before: bytes, token: bytes) -> bool:
-        """Whether the merges keep ``token`` whole after ``before`` (empty: at the start of a word)."""
-        key = (before, token)
-        known = self.kept.get(key)
-        if known is None:
-            if len(self.kept) > 2 * MOST_STATES:
-                self.kept.clear()
-            self.kept[key] = known = self.merged(before + token) == [x for x in key if x]
-        return known
-
-    def compile(self, state: State, byte: bytes) -> tuple[State, bytes]:
-        longer = [(tokens, part + byte) for tokens, part in state.ends]
-        tokens, token = next((tokens, part) for tokens, part in longer if part in self.ranks
-                             and self.may_follow(tokens[-1] if tokens else state.before, part))
-        ends = [(tokens, part) for tokens, part in longer if part in self.beginnings]
-        ends.append(((*tokens, token), b""))
-        sure = os.path.commonprefix([tokens for tokens, _ in ends])
-        n = len(sure)
-        if n:
-            ends = [(tokens[n:], part) for tokens, part in ends]
-        # The last emitted token counts only where an open end follows it directly.
-        before = b"" if ends[0][0] else sure[-1] if n else state.before
-        target = self.state(before, tuple(ends))
-        return target, b"".join(map(self.ids.__getitem__, sure))
+    def token_edges(self, token: int) -> tuple[list, list] | None:
+        """The pieces that stand at the right and at the left edge of a token while it is merged.
+
+        Each is (piece, rank of the merge that makes it, rank of the merge that
+        takes it up).  None if the merges never lead to the token.
+        """
+        if token not in self.edges:
+            parts = [bytes((b,)) for b in self.tokens[token]]
+            right, left = [[parts[-1], -1, NEVER]], [[parts[0], -1, NEVER]]
+            while len(parts) > 1:
+                pairs = [self.ranks.get(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+                best = min(pairs)
+                if best == NEVER:
+                    break
+                at = pairs.index(best)
+                parts[at:at + 2] = [parts[at] + parts[at + 1]]
+                for pieces, edge in ((right, parts[-1]), (left, parts[0])):
+                    if edge != pieces[-1][0]:
+                        pieces[-1][2] = best
+                        pieces.append([edge, best, NEVER])
+            self.edges[token] = (right, left) if len(parts) == 1 else None
+        return self.edges[token]
+
+    def stay_apart(self, before: int, token: int) -> bool:
+        """Whether two tokens in a row stay as they are, as no merge joins pieces of both.
+
+        Pieces at the common edge are joined if they meet before either is taken
+        up by its own token.  Of equal merges the one further left comes first.
+        """
+        for x, x_made, x_gone in self.token_edges(before)[0]:
+            for y, y_made, y_gone in self.token_edges(token)[1]:
+                joined = self.ranks.get(x + y, NEVER)
+                if joined < x_gone and joined <= y_gone and joined != NEVER and x_made <= y_gone and y_made <= x_gone:
+                    return False
+        return True
 
     def word_ids(self, word: bytes) -> bytes:
-        """Little-endian 32-bit ids of one word; a word that is a token stays whole."""
-        if word in self.ids:
-            return self.ids[word]
-        state, found = self.start, []
+        """32-bit ids of one word; a word that is a token stays whole."""
+        if word in self.ranks:
+            return array("i", [self.ranks[word]]).tobytes()
+        sure: list[int] = []
+        last = [-1]   # last token of the word up to each byte since the sure ones
+        state, apart = self.start, self.apart
         for byte in word:
-            state, emitted = state[byte]
-            if emitted:
-                found.append(emitted)
-        return b"".join(found) + state.rest
+            state = state[byte]
+            here = len(last)
+            for token, size in state.tokens:
+                if size > here:
+                    continue
+                before = last[here - size]
+                if before < 0:
+                    break
+                kept = apart.get((before, token))
+                if kept is None:
+                    if len(apart) >= MOST_PAIRS:
+                        apart.clear()
+                    apart[before, token] = kept = self.stay_apart(before, token)
+                if kept:
+                    break
+            last.append(token)
+            if here > LOOKAHEAD:
+                last = self.settle(last, here - len(state.open), sure)
+        self.settle(last, len(last) - 1, sure)
+        return array("i", sure).tobytes()
+
+    def settle(self, last: list[int], first: int, sure: list[int]) -> list[int]:
+        """Move to ``sure`` the tokens on which all places from ``first`` on agree; returns the rest of ``last``."""
+        places = set(range(max(first, 0), len(last)))
+        while len(places) > 1:
+            place = max(places)
+            places.remove(place)
+            places.add(place - len(self.tokens[last[place]]))
+        agreed = place = places.pop()
+        found = []
+        while place > 0:
+            found.append(last[place])
+            place -= len(self.tokens[last[place]])
+        sure.extend(reversed(found))
+        return last[agreed:]
 
     def encode(self, text: str) -> bytes:
-        """Little-endian 32-bit ids of a whole text, read in chunks that no token spans."""
+        """32-bit ids of a whole text, read in chunks that no token spans."""
         found, start = [], 0
         while start < len(text):
             gap = GAP.search(text, start + CHUNK) if len(text) - start > CHUNK else None
@@ -175,7 +209,7 @@ def encode_texts(documents: DataFrame, ranks_path: str) -> DataFrame:
 
         def with_ids(rows: pa.RecordBatch, found: list[bytes]) -> pa.RecordBatch:
             offsets = np.cumsum([0, *(len(x) // 4 for x in found)])
-            ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+            ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
             return pa.RecordBatch.from_arrays([*rows.columns, ids], names=schema.names)
 
         for batch in batches:

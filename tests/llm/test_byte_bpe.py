@@ -34,19 +34,20 @@ def test_texts_give_the_library_s_ids_and_come_back(spark, ids):
     assert byte_bpe.encode_texts(frame.limit(0), PATH).count() == 0
 
 
-def test_chunks_and_forgotten_states_change_nothing(monkeypatch, ids):
+def test_chunks_early_tokens_and_forgotten_pairs_change_nothing(monkeypatch, ids):
     monkeypatch.setattr(byte_bpe, "CHUNK", 7)
-    monkeypatch.setattr(byte_bpe, "MOST_STATES", 50)
+    monkeypatch.setattr(byte_bpe, "LOOKAHEAD", 3)
+    monkeypatch.setattr(byte_bpe, "MOST_PAIRS", 50)
     small = byte_bpe.MergeTransducer(PATH)
     for text, expected in zip(TEXTS, ids):
-        found = np.frombuffer(small.encode(text or ""), "<i4")
+        found = np.frombuffer(small.encode(text or ""), np.int32)
         assert found.tolist() == expected and small.decode(found) == (text or "")
 
 
 def test_every_token_is_its_own_encoding():
     known = byte_bpe.transducer(PATH)
     for token in PICK.sample(sorted(known.ranks), 3000):
-        assert known.word_ids(token) == known.ids[token]
+        assert np.frombuffer(known.word_ids(token), np.int32).tolist() == [known.ranks[token]]
 
 
 def test_bytes_that_are_no_text_are_replaced():
