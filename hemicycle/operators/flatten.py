@@ -119,6 +119,11 @@ def flatten_members(docs: DataFrame, carry: list[str]) -> Flattened:
     return Flattened(rows, quarantine)
 
 
+def all_members(docs: DataFrame, carry: list[str]) -> DataFrame:
+    """One row per member document, rejected ones included: ``carry``, ``reason`` (null: accepted) and the member columns."""
+    return parsed(docs).select(*carry, member_reason(F.col("doc")).alias("reason"), *member_fields(F.col("doc")))
+
+
 def member_mandates(doc: Column) -> Column:
     """Mandates of a member document as ``array<struct>`` with 1-based ordinal."""
     mandates = as_list(doc, "$.acteur.mandats.mandat")
@@ -156,8 +161,8 @@ def body_fields(doc: Column) -> list[Column]:
     ]
 
 
-def flatten_bodies(docs: DataFrame, carry: list[str], *, label: Column | None = None) -> DataFrame:
-    """Typed rows of GP and PARPOL body documents.
+def all_bodies(docs: DataFrame, carry: list[str], *, label: Column | None = None) -> DataFrame:
+    """Typed rows of body documents of every type.
 
     Bodies follow a *fail* policy: a document that is not JSON, has no
     ``organe`` object, or has an object ``lieu`` with a null ``region`` makes
@@ -173,10 +178,12 @@ def flatten_bodies(docs: DataFrame, carry: list[str], *, label: Column | None =
         F.when(bad, F.raise_error(F.concat(F.lit("unreadable body document: "), label.cast("string"))))
         .otherwise(doc),
     )
-    return (
-        checked.select(*carry, *body_fields(F.col("doc")))
-        .filter(F.col("codeType").isin(BODY_TYPES))
-    )
+    return checked.select(*carry, *body_fields(F.col("doc")))
+
+
+def flatten_bodies(docs: DataFrame, carry: list[str], *, label: Column | None = None) -> DataFrame:
+    """Typed rows of GP and PARPOL body documents; any unreadable document fails the job."""
+    return all_bodies(docs, carry, label=label).filter(F.col("codeType").isin(BODY_TYPES))
 
 
 # ---------------------------------------------------------------- votes
@@ -254,6 +261,19 @@ def flatten_votes(docs: DataFrame, carry: list[str], *, extra: list[Column] | No
     return Flattened(voters.select(*names), quarantine)
 
 
+def all_votes(docs: DataFrame, carry: list[str]) -> DataFrame:
+    """Rows of every vote document: ``carry``, ``reason`` (null: accepted) and the vote columns.
+
+    A document that is rejected or has no voter entry gives one row without
+    ``vote_position``, which is set in all rows of voters.
+    """
+    p = (parsed(docs).withColumn("_groups", vote_groups(F.col("doc")))
+         .withColumn("reason", vote_reason(F.col("doc"), F.col("_groups"))))
+    voters = F.when(F.col("reason").isNull(), vote_voters(F.col("doc"), F.col("_groups")))
+    rows = p.select(*carry, "reason", *vote_header(F.col("doc")), F.inline_outer(voters))
+    return rows.select(*carry, "reason", *VOTE_COLUMNS)
+
+
 def accepted_vote_headers(docs: DataFrame, carry: list[str]) -> DataFrame:
     """One row per accepted vote document: carry columns, header fields and the chamber."""
     p = parsed(docs, keep_content="content" in carry).withColumn("reason", vote_reason(F.col("doc")))

@@ -2,90 +2,123 @@
 
 For two members a < b (binary text order) sharing a roll call, every
 combination (row of a, row of b) counts, so a member listed m times
-multiplies.  The plan never joins raw vote rows:
+multiplies.  Vote rows are never joined with each other:
 
 1. *Ballots*: one row per (roll call, member) with the member's row count per
-   position (a partial, map-side-combined aggregate), written to the
-   checkpoint folder so the vote rows are computed once and the rest of the
-   plan restarts from a small table after a lost executor.
-2. *Ids*: members get dense 64-bit ids from the ballots (a materialised
-   dictionary), so the heavy steps hash and compare longs instead of strings.
-3. *Blocks*: a roll call's ballots are split into B = ceil(n / block_rows)
-   buckets by hash of the member id and collected into one list per
-   bucket, so no list exceeds about ``block_rows`` entries however large the
-   roll call.  Each unordered pair is generated exactly once: within a list
-   as a triangle, across two lists of the same roll call as a product; only
-   roll calls with B > 1 need the (small) self join of their lists.
-4. *Pairs*: each combination contributes ``tot = n_a * n_b`` and
-   ``sim = sum over expressed positions of n_a(p) * n_b(p)``; the sums per
-   pair are partially aggregated before the shuffle, then ids are mapped
-   back to the member texts.
+   position.
+2. *Blocks*: roll calls of the same members are put together, up to
+   ``SCRUTINS`` of them, and members into tiles of at most ``block_rows``.
+3. *Products*: a block's ballots are matrices of members and roll calls, one
+   per position.  Multiplied with its own transpose, such a matrix holds the
+   combinations of all pairs at once.  A pair therefore leaves a block once,
+   however many roll calls its members share there.
+4. *Pairs*: the sums per pair are aggregated over the blocks.
 """
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemicycle.sources.storage import cut_lineage
 
+# Products run in Python workers; ship them by value, so that these need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 EXPRESSED = ["pour", "contre", "abstention"]
 POSITIONS = EXPRESSED + ["nonVotant"]
 DEFAULT_BLOCK_ROWS = 2048
+SCRUTINS = 1024
 COUNTS = ["n"] + [f"n_{p}" for p in EXPRESSED]
+PAIR = ["acteur1", "acteur2"]
 
 
 def _count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
-def member_ids(rows: DataFrame) -> DataFrame:
-    """Dictionary (acteurRef, mid) of the members in ``rows``, materialised so ids stay fixed."""
-    d = rows.select("acteurRef").filter(F.col("acteurRef").isNotNull()).distinct() \
-        .withColumn("mid", F.monotonically_increasing_id())
-    return cut_lineage(d)
+def ballots(votes: DataFrame, keys: list[str] | None = None, *, keep_absent: bool = False) -> DataFrame:
+    """One row per (keys..., acteurRef): ``n`` rows and ``n_<position>`` rows by position.
 
-
-def ballots(votes: DataFrame, keys: list[str] | None = None, member: str = "acteurRef") -> DataFrame:
-    """One row per (keys..., member): ``n`` rows and ``n_<position>`` rows by position."""
+    ``keep_absent`` keeps rows without a member, which stand for roll calls without voters.
+    """
     keys = keys or ["uid_scrutin"]
-    v = votes.filter(F.col(member).isNotNull())
-    for k in keys:
-        v = v.filter(F.col(k).isNotNull())
-    return v.groupBy(*keys, member).agg(
+    for k in keys if keep_absent else [*keys, "acteurRef"]:
+        votes = votes.filter(F.col(k).isNotNull())
+    return votes.groupBy(*keys, "acteurRef").agg(
         F.count(F.lit(1)).alias("n"),
         *[_count_if(F.col("vote_position") == p).alias(f"n_{p}") for p in EXPRESSED],
     )
 
 
-def _combo(x: Column, y: Column) -> list[Column]:
-    sim = sum((x[f"n_{p}"] * y[f"n_{p}"] for p in EXPRESSED), F.lit(0))
-    return [F.least(x["m"], y["m"]).alias("m1"), F.greatest(x["m"], y["m"]).alias("m2"),
-            (x["n"] * y["n"]).alias("tot"), sim.alias("sim")]
+def blocks(b: DataFrame, group: list[str], block_rows: int) -> DataFrame:
+    """Ballots with their block: ``_company``, ``_slice``, and ``_low`` and ``_high`` for a pair of member tiles.
 
-
-def pair_combinations(b: DataFrame, keys: list[str], *, member: str = "acteurRef",
-                      block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Every unordered pair of members in the same ``keys`` once: keys, m1 < m2, ``tot``, ``sim``."""
-    sizes = b.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
-    nb = F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(block_rows))).cast("int")
-    entry = F.struct(F.col(member).alias("m"), *COUNTS)
-    lists = (
-        b.join(sizes, keys).withColumn("_nb", nb)
-        .withColumn("_bucket", F.pmod(F.xxhash64(member), F.col("_nb")))
-        .groupBy(*keys, "_nb", "_bucket").agg(F.collect_list(entry).alias("L"))
-    )
-    within = (lists.select(*keys, "L", F.posexplode("L").alias("_p", "x"))
-              .select(*keys, "x", F.explode(F.slice("L", F.col("_p") + 2, F.size("L") - F.col("_p") - 1)).alias("y"))
-              .select(*keys, *_combo(F.col("x"), F.col("y"))))
-    split = lists.filter(F.col("_nb") > 1)
-    left = split.select(*keys, F.col("_bucket").alias("_i"), F.col("L").alias("L1"))
-    right = split.select(*keys, F.col("_bucket").alias("_j"), F.col("L").alias("L2"))
-    across = (left.join(right, keys).filter(F.col("_i") < F.col("_j"))
-              .select(*keys, F.explode("L1").alias("x"), "L2")
-              .select(*keys, "x", F.explode("L2").alias("y"))
-              .select(*keys, *_combo(F.col("x"), F.col("y"))))
-    return within.unionByName(across)
+    Roll calls are in one company if the first of their members in a fixed
+    shuffled order is the same, as is mostly so within a chamber.
+    """
+    order = F.xxhash64("acteurRef")
+    calls = b.groupBy("uid_scrutin", *group).agg(F.min(order).alias("_company"), F.count(F.lit(1)).alias("_size"))
+    company = Window.partitionBy("_company", *group)
+    slices = F.ceil(F.count(F.lit(1)).over(company) / SCRUTINS)
+    tiles = F.ceil(F.max("_size").over(company) / block_rows)
+    calls = calls.select("uid_scrutin", *group, "_company", F.pmod(F.xxhash64("uid_scrutin"), slices).alias("_slice"),
+                         tiles.cast("int").alias("_tiles"))
+    own = F.pmod(F.shiftright(order, 8), F.col("_tiles")).cast("int")
+    placed = b.join(calls, ["uid_scrutin", *group]).withColumn("_tile", own)
+    return placed.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))).select(
+        *group, "_company", "_slice", F.least("_tile", "_other").alias("_low"), F.greatest("_tile", "_other").alias("_high"),
+        "_tile", "uid_scrutin", "acteurRef", *COUNTS)
+
+
+def multiply(rows: pd.DataFrame, members_at_once: int = DEFAULT_BLOCK_ROWS) -> pd.DataFrame:
+    """Combinations (``tot``) and those alike (``sim``) of all pairs of members in a block of ballots."""
+    member, names = pd.factorize(rows["acteurRef"], sort=True)
+    call, calls = pd.factorize(rows["uid_scrutin"])
+    names, tile = np.asarray(names, object), np.zeros(len(names), np.int64)
+    tile[member] = rows["_tile"]
+    counts = rows[COUNTS].to_numpy(np.float64)
+    across = rows["_low"].iat[0] != rows["_high"].iat[0]   # pairs within a tile belong to that tile's own block
+
+    def matrices(first: int) -> np.ndarray:
+        own = (member >= first) & (member < first + members_at_once)
+        dense = np.zeros((len(COUNTS), min(members_at_once, len(names) - first), len(calls)))
+        dense[:, member[own] - first, call[own]] = counts[own].T
+        return dense
+
+    found = []
+    for i in range(0, len(names), members_at_once):
+        left = matrices(i)
+        for j in range(i, len(names), members_at_once):
+            right = left if i == j else matrices(j)
+            tot = left[0] @ right[0].T
+            sim = sum(x @ y.T for x, y in zip(left[1:], right[1:]))
+            x, y = np.nonzero(np.triu(tot, 1) if i == j else tot)
+            if across:
+                kept = tile[x + i] != tile[y + j]
+                x, y = x[kept], y[kept]
+            found.append(pd.DataFrame({"acteur1": names[x + i], "acteur2": names[y + j],
+                                       "sim": sim[x, y].astype(np.int64), "tot": tot[x, y].astype(np.int64)}))
+    return pd.concat(found)
+
+
+def pair_products(b: DataFrame, group: list[str], *, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Sums of combinations per (group..., acteur1, acteur2) in ``sim`` and ``tot``."""
+    placed = blocks(b.filter(F.col("acteurRef").isNotNull()), group, block_rows)
+    keys = [*group, "_company", "_slice", "_low", "_high"]
+    types = dict(placed.dtypes)
+
+    def product(rows: pd.DataFrame) -> pd.DataFrame:
+        return multiply(rows).assign(**{g: rows[g].iat[0] for g in group})
+
+    schema = ", ".join([f"{g} {types[g]}" for g in group] + ["acteur1 string, acteur2 string, sim long, tot long"])
+    parts = placed.groupBy(*keys).applyInPandas(product, schema)
+    return parts.groupBy(*group, *PAIR).agg(F.sum("sim").alias("sim"), F.sum("tot").alias("tot"))
 
 
 def pair_counts(votes: DataFrame, *, group: list[str] | None = None, block_rows: int = DEFAULT_BLOCK_ROWS,
@@ -97,27 +130,11 @@ def pair_counts(votes: DataFrame, *, group: list[str] | None = None, block_rows:
     at least once are kept.
     """
     group = group or []
-    keys = ["uid_scrutin", *group]
-    by_name = cut_lineage(ballots(votes, keys))
-    ids = member_ids(by_name)
-    b = by_name.join(ids, "acteurRef").drop("acteurRef")
-    combos = pair_combinations(b, keys, member="mid", block_rows=block_rows)
-    out = combos.groupBy(*group, "m1", "m2").agg(
-        F.sum("sim").cast("bigint").alias("nb_votes_semblables"),
-        F.sum("tot").cast("bigint").alias("nb_votes_tot"),
-    )
-    if not include_zero:
-        out = out.filter(F.col("nb_votes_semblables") >= 1)
-    return named_pairs(out, ids).select(*group, "acteur1", "acteur2", "nb_votes_semblables", "nb_votes_tot")
-
-
-def named_pairs(pairs_by_id: DataFrame, ids: DataFrame) -> DataFrame:
-    """Replace ids m1, m2 by member texts, ordered so that acteur1 < acteur2."""
-    i1 = ids.select(F.col("mid").alias("m1"), F.col("acteurRef").alias("_a1"))
-    i2 = ids.select(F.col("mid").alias("m2"), F.col("acteurRef").alias("_a2"))
-    j = pairs_by_id.join(i1, "m1").join(i2, "m2")
-    return j.withColumn("acteur1", F.least("_a1", "_a2")).withColumn("acteur2", F.greatest("_a1", "_a2")) \
-        .drop("_a1", "_a2", "m1", "m2")
+    # Roll calls and blocks are both taken from the ballots, so these are written down once.
+    own = cut_lineage(ballots(votes, ["uid_scrutin", *group]))
+    out = pair_products(own, group, block_rows=block_rows).select(
+        *group, *PAIR, F.col("sim").alias("nb_votes_semblables"), F.col("tot").alias("nb_votes_tot"))
+    return out if include_zero else out.filter(F.col("nb_votes_semblables") >= 1)
 
 
 def co_presence(votes: DataFrame, **kw) -> DataFrame:

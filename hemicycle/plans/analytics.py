@@ -170,7 +170,7 @@ def delegation_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def party_cohesion(spark: SparkSession, folder: str) -> DataFrame:
-    return groups.party_cohesion(ingest.votes_enriched(spark, folder))
+    return groups.party_cohesion(ingest.enriched_votes(spark, folder))
 
 
 def group_pair_agreement(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,16 +202,16 @@ def duplicate_ballots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def missing_member_refs(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.missing_member_refs(ingest.votes(spark, folder), ingest.member_conform(spark, folder))
+    return activity.missing_member_refs(ingest.votes(spark, folder), ingest.members(spark, folder))
 
 
 def group_membership_check(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.group_membership_check(ingest.votes(spark, folder), ingest.member_conform(spark, folder))
+    return activity.group_membership_check(ingest.votes(spark, folder), ingest.members(spark, folder))
 
 
 def enrichment_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.enrichment_coverage(ingest.votes(spark, folder), ingest.member_conform(spark, folder),
-                                        ingest.body_conform(spark, folder))
+    return activity.enrichment_coverage(ingest.votes(spark, folder), ingest.members(spark, folder),
+                                        ingest.bodies(spark, folder))
 
 
 def corrected_scrutins(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,16 +226,16 @@ def body_rename_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def member_mandates(spark: SparkSession, folder: str) -> DataFrame:
     docs = landing.read_landing(spark, folder, "member").filter(F.col("path").endswith(".json"))
-    return audit.mandates_of(docs, ingest.member_conform(spark, folder))
+    return audit.mandates_of(docs, ingest.members(spark, folder))
 
 
 def body_type_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return (ingest.body_conform(spark, folder).groupBy("codeType").agg(F.count(F.lit(1)).alias("n"))
+    return (ingest.bodies(spark, folder).groupBy("codeType").agg(F.count(F.lit(1)).alias("n"))
             .orderBy(F.col("n").desc(), F.col("codeType").asc()))
 
 
 def body_type_label_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return (ingest.body_conform(spark, folder).groupBy("codeType", "libelle").agg(F.count(F.lit(1)).alias("n"))
+    return (ingest.bodies(spark, folder).groupBy("codeType", "libelle").agg(F.count(F.lit(1)).alias("n"))
             .orderBy(F.col("codeType").asc(), F.col("libelle").asc_nulls_first()))
 
 
@@ -245,6 +245,6 @@ SAMPLE_ORDER = ["uid_scrutin", "acteurRef", "vote_position", "organeRef_groupe",
 
 def enriched_sample(spark: SparkSession, folder: str, n: int = 5000) -> DataFrame:
     """The first n enriched rows in a fixed total order (a reproducible sample)."""
-    e = ingest.votes_enriched(spark, folder)
+    e = ingest.enriched_votes(spark, folder)
     rest = [c for c in e.columns if c not in SAMPLE_ORDER]
     return e.orderBy(*[F.col(c).asc_nulls_first() for c in SAMPLE_ORDER + rest]).limit(n)

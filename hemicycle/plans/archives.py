@@ -6,31 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemicycle.operators import flatten
+from hemicycle.plans import ingest
 from hemicycle.sources import archives
+from hemicycle.sources.storage import folder_key, output_path, publish, written
 
 CARRY = ["archive_id", "base_name"]
 
 
-def archive_extract(spark: SparkSession, folder: str) -> DataFrame:
+def extracted(spark: SparkSession, folder: str) -> DataFrame:
     """One row per kept JSON entry of the landed archives."""
     return archives.kept_entries(archives.read_archives(spark, folder))
 
 
-def archive_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Archives and entries that could not be read."""
-    return archives.unreadable(archives.read_archives(spark, folder))
+def archive_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of documents found in the landed archives, by folder, with a table of what could not be read."""
+    entries = written(archives.archive_entries(archives.read_archives(spark, folder)), "entries")
+    documents, report = (output_path(spark, "tables", folder_key(folder), n) for n in ("archive_extract", "archive_report"))
+    return publish({documents: archives.kept(entries), report: archives.damaged(entries)},
+                   partition_by={documents: ["folder"]})[documents]
 
 
 def _folder(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return archive_extract(spark, folder).filter(F.col("folder") == name)
-
-
-def archive_member_flattened(spark: SparkSession, folder: str) -> flatten.Flattened:
-    return flatten.flatten_members(_folder(spark, folder, "acteur"), CARRY)
+    return extracted(spark, folder).filter(F.col("folder") == name)
 
 
 def archive_member_flatten(spark: SparkSession, folder: str) -> DataFrame:
-    return archive_member_flattened(spark, folder).rows
+    """Typed member rows of the archives' documents, with a quarantine table."""
+    return ingest.split_rejected(folder, "archive_member_flatten", flatten.all_members(_folder(spark, folder, "acteur"), CARRY),
+                                 [*CARRY, *flatten.MEMBER_COLUMNS], CARRY)
 
 
 def archive_body_flatten(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,9 +41,8 @@ def archive_body_flatten(spark: SparkSession, folder: str) -> DataFrame:
     return flatten.flatten_bodies(_folder(spark, folder, "organe"), CARRY, label=label)
 
 
-def archive_vote_flattened(spark: SparkSession, folder: str) -> flatten.Flattened:
-    return flatten.flatten_votes(_folder(spark, folder, "vote"), CARRY)
-
-
 def archive_vote_flatten(spark: SparkSession, folder: str) -> DataFrame:
-    return archive_vote_flattened(spark, folder).rows
+    """Individual votes of the archives' documents, with a quarantine table."""
+    rows = flatten.all_votes(_folder(spark, folder, "vote"), CARRY)
+    voters = rows.filter(F.col("vote_position").isNotNull() | F.col("reason").isNotNull())
+    return ingest.split_rejected(folder, "archive_vote_flatten", voters, [*CARRY, *flatten.VOTE_COLUMNS], CARRY)

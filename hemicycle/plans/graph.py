@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hemicycle.operators import exports, graph, pairs as P
-from hemicycle.plans import pairs as pair_jobs
-from hemicycle.sources.storage import cut_lineage, scratch_path
+from hemicycle.operators.ranking import with_rank
+from hemicycle.plans import ingest, pairs as pair_jobs
+from hemicycle.sources.storage import cut_lineage, published, scratch_path
 
 CO_VOTES_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in P.CO_VOTES_COLUMNS[:12]]
@@ -20,7 +21,7 @@ CO_VOTES_SCHEMA = T.StructType(
 def write_interparty_csv(spark: SparkSession, folder: str, out: str | None = None) -> str:
     """Write the ranked inter-party pairs, in rank order, as one CSV file; returns the folder."""
     out = out or scratch_path(spark, "interparty_csv")
-    top = pair_jobs.top_interparty_pairs(spark, folder)
+    top = pair_jobs.ranked_pairs(spark, folder)
     exports.write_csv(top.orderBy("rank").drop("rank"), out, single_file=True)
     return out
 
@@ -52,19 +53,21 @@ def graph_input_read(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def graph_nodes(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.nodes(graph_input_read(spark, folder))
+    """The node table."""
+    return published(folder, "graph_nodes", graph.nodes(graph_input_read(spark, folder)))
 
 
 def graph_edges(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.edges(graph_input_read(spark, folder))
+    """The edge table."""
+    return published(folder, "graph_edges", graph.edges(graph_input_read(spark, folder)))
 
 
 def graph_edge_style(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.edge_style(graph_edges(spark, folder))
+    return graph.edge_style(graph.edges(graph_input_read(spark, folder)))
 
 
 def graph_node_style(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.node_style(graph_nodes(spark, folder))
+    return graph.node_style(graph.nodes(graph_input_read(spark, folder)))
 
 
 def k_hop_neighbourhood(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +100,7 @@ def edge_property_endpoints(spark: SparkSession, folder: str, prop: str = "nb_se
 
 def agreement_edges(spark: SparkSession, folder: str, threshold: float = graph.DEFAULT_THRESHOLD) -> DataFrame:
     """Kept pairs as edges, written once to the checkpoint folder: the iterative jobs read them every round."""
-    co = pair_jobs.co_votes(spark, folder)
+    co = P.with_ratio(P.pair_counts(ingest.votes(spark, folder), include_zero=False))
     return cut_lineage(co.filter(F.col("ratio_votes_semblables") >= threshold).select(
         "acteur1", "acteur2", "ratio_votes_semblables"))
 
@@ -115,7 +118,5 @@ def agreement_label_propagation(spark: SparkSession, folder: str) -> DataFrame:
 
 def agreement_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     pr = graph.pagerank(agreement_edges(spark, folder), "acteur1", "acteur2", "ratio_votes_semblables")
-    # One score per node; ranking all nodes is a global order by score.
-    return pr.select(F.col("node").alias("acteur"), F.col("pr").alias("pagerank"),
-                     F.row_number().over(Window.orderBy(F.col("pr").desc(), F.col("node").asc())).cast("int")
-                     .alias("rank"))
+    ranked = with_rank(pr, [F.col("pr").desc(), F.col("node").asc()])
+    return ranked.select(F.col("node").alias("acteur"), F.col("pr").alias("pagerank"), F.col("rank").cast("int"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hemicycle.operators import conform, enrich, flatten
 from hemicycle.sources import landing
+from hemicycle.sources.storage import folder_key, output_path, publish, published, written
 
 MEMBER_CARRY = ["file_id", "path", "landed_at"]
 
@@ -62,24 +63,45 @@ def over_vote_flatten(tail: str) -> str:
     """
     return f"WITH vote_flatten AS (\n{VOTE_FLATTEN_SQL.rstrip()}\n)\n{tail}"
 
+
+# Jobs named like their table write it and return it as read back; the others
+# only describe its rows, for use in further plans.
+
+
 def member_flattened(spark: SparkSession, folder: str) -> flatten.Flattened:
     docs = landing.current_documents(landing.read_landing(spark, folder, "member"))
     return flatten.flatten_members(docs, MEMBER_CARRY)
 
 
-def member_flatten(spark: SparkSession, folder: str) -> DataFrame:
+def member_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Typed member rows, one per accepted current member document."""
     return member_flattened(spark, folder).rows.select("file_id", "path", *flatten.MEMBER_COLUMNS)
 
 
+def split_rejected(folder: str, name: str, rows: DataFrame, columns: list[str], names: list[str] | None = None) -> DataFrame:
+    """Write accepted rows as table ``name`` and rejected documents as its quarantine, both from one parse."""
+    rows = written(rows, name)
+    table, quarantine = (output_path(rows.sparkSession, "tables", folder_key(folder), n) for n in (name, f"{name}_quarantine"))
+    return publish({
+        table: rows.filter(F.col("reason").isNull()).select(columns),
+        quarantine: rows.filter(F.col("reason").isNotNull()).select(*(names or ["file_id", "path"]), "reason")})[table]
+
+
+def member_flatten(spark: SparkSession, folder: str) -> DataFrame:
+    """The formatted member table, one row per accepted current member document, with its quarantine."""
+    docs = landing.current_documents(landing.read_landing(spark, folder, "member"))
+    return split_rejected(folder, "member_flatten", flatten.all_members(docs, ["file_id", "path"]),
+                          ["file_id", "path", *flatten.MEMBER_COLUMNS])
+
+
 def body_rows(spark: SparkSession, folder: str) -> DataFrame:
     docs = landing.current_documents(landing.read_landing(spark, folder, "body"), exclude_zone_identifier=True)
     return flatten.flatten_bodies(docs, ["file_id", "path", "landed_at"])
 
 
 def body_flatten(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed GP and PARPOL body rows, one per current body document; fails on an unreadable one."""
-    return body_rows(spark, folder).select("file_id", "path", *flatten.BODY_COLUMNS)
+    """The formatted table of groups and parties; an unreadable document fails the job and leaves the old table."""
+    return published(folder, "body_flatten", body_rows(spark, folder).select("file_id", "path", *flatten.BODY_COLUMNS))
 
 
 def vote_flattened(spark: SparkSession, folder: str, carry: tuple[str, ...] = ("file_id", "path")) -> flatten.Flattened:
@@ -88,47 +110,69 @@ def vote_flattened(spark: SparkSession, folder: str, carry: tuple[str, ...] = ("
 
 
 def vote_flatten(spark: SparkSession, folder: str) -> DataFrame:
-    """One typed row per voter entry of every accepted current vote document."""
-    return vote_flattened(spark, folder, ("file_id",)).rows
+    """The votes table, one typed row per voter entry of every accepted current vote document, with its quarantine."""
+    docs = landing.current_documents(landing.read_landing(spark, folder, "vote"))
+    rows = flatten.all_votes(docs, ["file_id", "path"])
+    voters = rows.filter(F.col("vote_position").isNotNull() | F.col("reason").isNotNull())
+    return split_rejected(folder, "vote_flatten", voters, ["file_id", *flatten.VOTE_COLUMNS])
 
 
 def votes(spark: SparkSession, folder: str) -> DataFrame:
-    """The votes table (vote columns only)."""
+    """The votes table's rows (vote columns only)."""
     return vote_flattened(spark, folder, ()).rows
 
 
-def doc_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def rejected_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every current member or vote document the flatten jobs reject, with the reason."""
     m = member_flattened(spark, folder).quarantine.select(F.lit("member").alias("source"), "file_id", "path", "reason")
     v = vote_flattened(spark, folder).quarantine.select(F.lit("vote").alias("source"), "file_id", "path", "reason")
     return m.unionByName(v)
 
 
+def doc_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of rejected member and vote documents."""
+    return published(folder, "doc_quarantine", rejected_documents(spark, folder))
+
+
 def doc_path_filters(spark: SparkSession, folder: str) -> DataFrame:
     """Classification of every landed row: read by the jobs, and current version of its path."""
     return landing.classify_paths(spark, folder)
 
 
-def member_conform(spark: SparkSession, folder: str) -> DataFrame:
-    """Member table: one row per uid from its latest landed accepted document."""
+def members(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per member uid from its latest landed accepted document."""
     return conform.conform_members(member_flattened(spark, folder).rows)
 
 
-def body_conform(spark: SparkSession, folder: str) -> DataFrame:
-    """Body table: one row per group or party uid from its latest landed document."""
+def member_conform(spark: SparkSession, folder: str) -> DataFrame:
+    """The member table."""
+    return published(folder, "member_conform", members(spark, folder))
+
+
+def bodies(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per group or party uid from its latest landed document."""
     return conform.conform_bodies(body_rows(spark, folder)).select(
         "uid", *[c for c in flatten.BODY_COLUMNS if c != "uid"], "file_id")
 
 
-def votes_enriched(spark: SparkSession, folder: str) -> DataFrame:
+def body_conform(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of groups and parties."""
+    return published(folder, "body_conform", bodies(spark, folder))
+
+
+def enriched_votes(spark: SparkSession, folder: str) -> DataFrame:
     """Every vote with its member and voting-group attributes."""
-    return enrich.enrich_votes(votes(spark, folder), member_conform(spark, folder), body_conform(spark, folder))
+    return enrich.enrich_votes(votes(spark, folder), members(spark, folder), bodies(spark, folder))
+
+
+def votes_enriched(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of enriched votes."""
+    return published(folder, "votes_enriched", enriched_votes(spark, folder))
 
 
 def votes_enriched_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Every vote with member attributes and all voting-group attributes."""
-    return enrich.enrich_votes(votes(spark, folder), member_conform(spark, folder), body_conform(spark, folder),
-                               wide=True)
+    return enrich.enrich_votes(votes(spark, folder), members(spark, folder), bodies(spark, folder), wide=True)
 
 
 def union_all(dfs: list[DataFrame]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hemicycle.operators import pairs as P
 from hemicycle.plans import ingest
+from hemicycle.sources.storage import published
 
 # DuckDB SQL over the landed tables: pair co-presence by brute-force self-join.
 CO_PRESENCE_SQL = ingest.over_vote_flatten("""
@@ -81,24 +82,38 @@ def co_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return P.co_agreement(ingest.votes(spark, folder))
 
 
+def labelled_pairs(spark: SparkSession, folder: str, *, include_zero: bool = False) -> DataFrame:
+    """Pairs with names, parties and ratio; without ``include_zero`` only those that agreed at least once."""
+    return P.co_votes(ingest.votes(spark, folder), ingest.members(spark, folder), ingest.bodies(spark, folder),
+                      include_zero=include_zero)
+
+
 def co_votes(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairs that agreed at least once, with names, parties and ratio."""
-    return P.co_votes(ingest.votes(spark, folder), ingest.member_conform(spark, folder),
-                      ingest.body_conform(spark, folder))
+    """The table of pairs that agreed at least once."""
+    return published(folder, "co_votes", labelled_pairs(spark, folder))
 
 
 def co_votes_with_zero(spark: SparkSession, folder: str) -> DataFrame:
     """All pairs that shared a roll call, agreeing or not."""
-    return P.co_votes(ingest.votes(spark, folder), ingest.member_conform(spark, folder),
-                      ingest.body_conform(spark, folder), include_zero=True)
+    return labelled_pairs(spark, folder, include_zero=True)
+
+
+def ranked_pairs(spark: SparkSession, folder: str, k: int = 200) -> DataFrame:
+    """The k pairs from different parties that agreed most."""
+    return P.top_interparty(labelled_pairs(spark, folder), k)
 
 
 def top_interparty_pairs(spark: SparkSession, folder: str, k: int = 200) -> DataFrame:
-    return P.top_interparty(co_votes(spark, folder), k)
+    """The table of the k pairs from different parties that agreed most."""
+    return published(folder, "top_interparty_pairs", ranked_pairs(spark, folder, k))
 
 
 def party_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
-    return P.party_pair_affinity(co_votes_with_zero(spark, folder))
+    pairs = P.pair_counts(ingest.votes(spark, folder))
+    parties = ingest.members(spark, folder).select("uid", "id_par_pol")
+    for n in ("1", "2"):
+        pairs = pairs.join(parties.toDF(f"acteur{n}", f"parti{n}_id"), f"acteur{n}")
+    return P.party_pair_affinity(pairs)
 
 
 def co_votes_by_year(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,80 +1,52 @@
-"""The whole chain, from landed files to graph tables, as one restartable run.
+"""The whole chain, from landed files to graph tables, as one run.
 
-Each job writes its output as a version named by the run id in its own
-folder (see :class:`VersionedTable`).  A version becomes visible only when
-its write commits, so a failing job never replaces its previous output; a
-run started again with the same id skips jobs whose version already exists
-and recomputes the rest, and running it twice rewrites identical versions.
-The default run id is a fingerprint of the landed tables, so a restart over
-unchanged input resumes the same run.
+Every job replaces its own table once its result is complete, and later jobs
+read the tables of earlier ones.  A run that was stopped can simply be started
+again: jobs that were done give the same tables once more.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hemicycle.operators import exports, graph
-from hemicycle.operators.pairs import top_interparty
-from hemicycle.plans import archives, graph as graph_jobs, ingest, pairs
-from hemicycle.sources import landing
-from hemicycle.sources.storage import VersionedTable, folder_key, output_path
-
-JOBS = ["archive_extract", "member_flatten", "body_flatten", "vote_flatten", "doc_quarantine", "member_conform",
-        "body_conform", "votes_enriched", "co_votes", "top_interparty_pairs", "interparty_csv_export",
-        "graph_input_read", "graph_nodes", "graph_edges", "graph_edge_style", "graph_node_style"]
+from hemicycle.operators import enrich, exports, flatten, graph, pairs as P
+from hemicycle.plans import archives, graph as graph_jobs, ingest
+from hemicycle.sources.storage import folder_key, output_path, publish, scratch_path
 
 
-def input_fingerprint(spark: SparkSession, folder: str) -> int:
-    """A run id from the row counts and largest ids of the landed tables."""
-    parts = []
-    for name, key in (("member_files", "file_id"), ("body_files", "file_id"), ("vote_files", "file_id"),
-                      ("landing_archives", "archive_id")):
-        r = landing.read_table(spark, folder, name).agg(F.count(F.lit(1)), F.max(key), F.sum(F.col(key) % 1000003)) \
-            .first()
-        parts.append(f"{name}:{r[0]}:{r[1]}:{r[2]}")
-    return int(hashlib.sha1("|".join(parts).encode()).hexdigest()[:12], 16)
+def roll_call_refresh(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Run every job in dependency order, each writing its table under ``out``; return the rows per job.
 
-
-def roll_call_refresh(spark: SparkSession, folder: str, run_id: int | None = None,
-                      out: str | None = None) -> DataFrame:
-    """Run every job in dependency order, each writing its output; return rows written per job."""
-    run_id = run_id if run_id is not None else input_fingerprint(spark, folder)
+    An unreadable body document stops the run before any table that follows it
+    is replaced.
+    """
     root = out or output_path(spark, "refresh", folder_key(folder))
-    tables = {job: VersionedTable(spark, f"{root}/{job}") for job in JOBS}
-
-    def published(job: str) -> DataFrame:
-        return tables[job].read(run_id)
-
-    def step(job: str, build) -> None:
-        if run_id in tables[job].versions():
-            return
-        tables[job].write(build(), run_id)
-
-    step("archive_extract", lambda: archives.archive_extract(spark, folder))
-    step("member_flatten", lambda: ingest.member_flatten(spark, folder))
-    step("body_flatten", lambda: ingest.body_flatten(spark, folder))
-    step("vote_flatten", lambda: ingest.vote_flatten(spark, folder))
-    step("doc_quarantine", lambda: ingest.doc_quarantine(spark, folder))
-    step("member_conform", lambda: ingest.member_conform(spark, folder))
-    step("body_conform", lambda: ingest.body_conform(spark, folder))
-    step("votes_enriched", lambda: ingest.votes_enriched(spark, folder))
-    step("co_votes", lambda: pairs.co_votes(spark, folder))
-    step("top_interparty_pairs", lambda: top_interparty(published("co_votes")))
-    csv_dir = f"{root}/interparty_csv/run={run_id}"
-    step("interparty_csv_export", lambda: _export(spark, published("top_interparty_pairs"), csv_dir))
-    step("graph_input_read", lambda: graph_jobs.read_graph_input(spark, csv_dir))
-    step("graph_nodes", lambda: graph.nodes(published("graph_input_read")))
-    step("graph_edges", lambda: graph.edges(published("graph_input_read")))
-    step("graph_edge_style", lambda: graph.edge_style(published("graph_edges")))
-    step("graph_node_style", lambda: graph.node_style(published("graph_nodes")))
-    counts = [(job, published(job).count()) for job in JOBS]
-    return spark.createDataFrame(counts, "job string, n_rows bigint")
-
-
-def _export(spark: SparkSession, top: DataFrame, path: str) -> DataFrame:
+    written: dict[str, DataFrame] = {}
+
+    def step(job: str, rows: DataFrame) -> DataFrame:
+        written[job] = publish({f"{root}/{job}": rows})[f"{root}/{job}"]
+        return written[job]
+
+    step("archive_extract", archives.extracted(spark, folder))
+    step("member_flatten", ingest.member_rows(spark, folder))
+    step("body_flatten", ingest.body_rows(spark, folder).select("file_id", "path", *flatten.BODY_COLUMNS))
+    votes = step("vote_flatten", ingest.vote_flattened(spark, folder, ("file_id",)).rows).select(*flatten.VOTE_COLUMNS)
+    step("doc_quarantine", ingest.rejected_documents(spark, folder))
+    members = step("member_conform", ingest.members(spark, folder))
+    bodies = step("body_conform", ingest.bodies(spark, folder))
+    step("votes_enriched", enrich.enrich_votes(votes, members, bodies))
+    top = step("top_interparty_pairs", P.top_interparty(step("co_votes", P.co_votes(votes, members, bodies))))
+    csv = scratch_path(spark, "interparty_csv")
+    step("interparty_csv_export", read_back(spark, top, csv))
+    kept = step("graph_input_read", graph_jobs.read_graph_input(spark, csv))
+    step("graph_edge_style", graph.edge_style(step("graph_edges", graph.edges(kept))))
+    step("graph_node_style", graph.node_style(step("graph_nodes", graph.nodes(kept))))
+    return spark.createDataFrame([(job, rows.count()) for job, rows in written.items()], "job string, n_rows bigint")
+
+
+def read_back(spark: SparkSession, top: DataFrame, path: str) -> DataFrame:
+    """Write the ranked pairs as one CSV file and return its lines, numbered."""
     exports.write_csv(top.orderBy("rank").drop("rank"), path, single_file=True)
     back = graph_jobs.with_file_order(exports.read_csv(spark, path, graph_jobs.CO_VOTES_SCHEMA))
     # At most k exported rows: one ordered window numbers them.

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemicycle.functions.text import trim_spaces
-from hemicycle.operators import flatten, upsert
+from hemicycle.operators import flatten
 from hemicycle.operators.conform import latest_row_per
 from hemicycle.sources import landing
-from hemicycle.sources.storage import VersionedTable, folder_key, output_path, path_exists
+from hemicycle.sources.storage import folder_key, output_path, path_exists, written
+from hemicycle.sources.tables import merge_versions, read_current
 
 MEMBER_TABLE_COLUMNS = flatten.MEMBER_COLUMNS + ["file_id"]
 BODY_TABLE_COLUMNS = flatten.BODY_COLUMNS + ["file_id"]
@@ -32,102 +33,78 @@ def landed_batches(landed: DataFrame, n: int) -> list[DataFrame]:
     return out
 
 
+# Each job below applies its landing table in batches, merging every batch into
+# the table left by the one before, or by an earlier run.
+
+
+def merge_rejected(path: str, rows: DataFrame) -> None:
+    """Merge the rejected documents among flattened ``rows`` into the quarantine table, one row per file."""
+    rejected = rows.filter(F.col("reason").isNotNull())
+    merge_versions(path, rejected.select("file_id", "path", "landed_at", "reason"), "file_id")
+
+
 # ------------------------------------------------------------------ members
 
-def member_candidates(batch: DataFrame) -> flatten.Flattened:
-    """Accepted member documents of a batch, trimmed as in the member table, with landing order."""
+def apply_member_batch(root: str, batch: DataFrame) -> None:
+    """Merge landed member files into the member table and the quarantine under ``root``."""
     docs = batch.filter(F.col("path").endswith(".json"))
-    fl = flatten.flatten_members(docs, ["file_id", "path", "landed_at"])
-    rows = fl.rows.filter(F.col("uid").isNotNull()).select(
-        "uid", trim_spaces(F.col("prenom")).alias("prenom"), trim_spaces(F.col("nom")).alias("nom"),
-        trim_spaces(F.col("profession")).alias("profession"), "catSocPro", "uri_hatvp", "id_gp", "id_par_pol",
-        "nb_mandats", "file_id", "landed_at")
-    return flatten.Flattened(rows, fl.quarantine)
-
-
-def apply_member_batch(spark: SparkSession, table: VersionedTable, quarantine: VersionedTable,
-                       batch: DataFrame, version: int) -> None:
-    """Merge one batch of landed member rows into the member table as ``version``."""
-    current, _ = table.latest_before(version)
-    cand = member_candidates(batch)
-    table.write(upsert.merge_latest(current, cand.rows, "uid"), version)
-    old_q, _ = quarantine.latest_before(version)
-    q = cand.quarantine.select("file_id", "path", "reason")
-    quarantine.write(q if old_q is None else old_q.unionByName(q).dropDuplicates(["file_id"]), version)
-
-
-def member_upsert(spark: SparkSession, folder: str, batches: int = 3, table_path: str | None = None) -> DataFrame:
-    """Apply member_files in landing-order batches (the last one twice) and return the member table."""
-    root = table_path or output_path(spark, "member_upsert", folder_key(folder))
-    table = VersionedTable(spark, f"{root}/table")
-    quarantine = VersionedTable(spark, f"{root}/quarantine")
-    parts = landed_batches(landing.read_landing(spark, folder, "member"), batches)
-    for i, part in enumerate(parts + parts[-1:]):
-        apply_member_batch(spark, table, quarantine, part, i + 1)
-    return table.read().select(*MEMBER_TABLE_COLUMNS)
+    rows = written(flatten.all_members(docs, ["file_id", "path", "landed_at"]), "members")
+    accepted = rows.filter(F.col("reason").isNull()).select(
+        "uid", *[trim_spaces(F.col(c)).alias(c) for c in ("prenom", "nom", "profession")],
+        "catSocPro", "uri_hatvp", "id_gp", "id_par_pol", "nb_mandats", "file_id", "landed_at")
+    merge_versions(f"{root}/table", accepted, "uid")
+    merge_rejected(f"{root}/quarantine", rows)
+
+
+def member_upsert(spark: SparkSession, folder: str, batches: int = 3, root: str | None = None) -> DataFrame:
+    """Merge member_files into the member table in landing-order batches and return the table."""
+    root = root or output_path(spark, "member_upsert", folder_key(folder))
+    for batch in landed_batches(landing.read_landing(spark, folder, "member"), batches):
+        apply_member_batch(root, batch)
+    return read_current(spark, f"{root}/table").select(*MEMBER_TABLE_COLUMNS)
 
 
 # ------------------------------------------------------------------ bodies
 
-def body_candidates(batch: DataFrame) -> DataFrame:
-    """GP and PARPOL body documents of a batch that parse; others are ignored."""
-    docs = batch.filter(landing.is_document_path(F.col("path")))
-    p = flatten.parsed(docs, strip_mark=False)
+def apply_body_batch(root: str, batch: DataFrame) -> None:
+    """Merge the groups and parties among landed body files into the body table; unreadable files are ignored."""
+    p = flatten.parsed(batch.filter(landing.is_document_path(F.col("path"))), strip_mark=False)
     doc = F.col("doc")
-    return (p.filter(doc.isNotNull() & flatten.is_object(doc, "$.organe"))
-            .select("file_id", "landed_at", *flatten.body_fields(doc))
-            .filter(F.col("codeType").isin(flatten.BODY_TYPES) & F.col("uid").isNotNull())
-            .select(*flatten.BODY_COLUMNS, "file_id", "landed_at"))
+    rows = (p.filter(doc.isNotNull() & flatten.is_object(doc, "$.organe"))
+            .select("file_id", "landed_at", *flatten.body_fields(doc)).filter(F.col("codeType").isin(flatten.BODY_TYPES)))
+    merge_versions(f"{root}/table", rows, "uid")
 
 
-def body_upsert(spark: SparkSession, folder: str, batches: int = 3, table_path: str | None = None) -> DataFrame:
-    """Apply body_files in landing-order batches (the last one twice) and return the body table."""
-    root = table_path or output_path(spark, "body_upsert", folder_key(folder))
-    table = VersionedTable(spark, f"{root}/table")
-    parts = landed_batches(landing.read_landing(spark, folder, "body"), batches)
-    for i, part in enumerate(parts + parts[-1:]):
-        current, _ = table.latest_before(i + 1)
-        table.write(upsert.merge_latest(current, body_candidates(part), "uid"), i + 1)
-    return table.read().select(*BODY_TABLE_COLUMNS)
+def body_upsert(spark: SparkSession, folder: str, batches: int = 3, root: str | None = None) -> DataFrame:
+    """Merge body_files into the body table in landing-order batches and return the table."""
+    root = root or output_path(spark, "body_upsert", folder_key(folder))
+    for batch in landed_batches(landing.read_landing(spark, folder, "body"), batches):
+        apply_body_batch(root, batch)
+    return read_current(spark, f"{root}/table").select(*BODY_TABLE_COLUMNS)
 
 
 # ------------------------------------------------------------------ votes
 
-def vote_candidates(batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(headers, rows, quarantine) of the accepted vote documents of a batch."""
+def apply_vote_batch(root: str, batch: DataFrame) -> None:
+    """Merge landed vote files into the votes table and the quarantine under ``root``.
+
+    A roll call's rows are replaced as a whole.  A version without voters keeps
+    one row without ``vote_position``, so that it can replace an older version.
+    """
     docs = batch.filter(F.col("path").endswith(".json"))
-    p = flatten.parsed(docs).withColumn("reason", flatten.vote_reason(F.col("doc")))
-    ok = p.filter(F.col("reason").isNull())
-    headers = ok.select("file_id", "landed_at", *flatten.vote_header(F.col("doc"))[:1]).filter(
-        F.col("uid_scrutin").isNotNull())
-    rows = ok.select("file_id", *flatten.vote_header(F.col("doc")), F.inline(flatten.vote_voters(F.col("doc")))) \
-        .filter(F.col("uid_scrutin").isNotNull()).select("file_id", *flatten.VOTE_COLUMNS)
-    quarantine = p.filter(F.col("reason").isNotNull()).select("file_id", "path", "reason")
-    return headers, rows, quarantine
-
-
-def apply_vote_batch(headers_t: VersionedTable, rows_t: VersionedTable, quarantine_t: VersionedTable,
-                     batch: DataFrame, version: int) -> None:
-    h_old, _ = headers_t.latest_before(version)
-    r_old, _ = rows_t.latest_before(version)
-    h_new, r_new, q_new = vote_candidates(batch)
-    h, r = upsert.merge_vote_versions(h_old, r_old, h_new, r_new)
-    headers_t.write(h, version)
-    rows_t.write(r, version)
-    q_old, _ = quarantine_t.latest_before(version)
-    quarantine_t.write(q_new if q_old is None else q_old.unionByName(q_new).dropDuplicates(["file_id"]), version)
-
-
-def vote_upsert(spark: SparkSession, folder: str, batches: int = 3, table_path: str | None = None) -> DataFrame:
-    """Apply vote_files in landing-order batches (the last one twice) and return the votes table."""
-    root = table_path or output_path(spark, "vote_upsert", folder_key(folder))
-    headers_t = VersionedTable(spark, f"{root}/headers")
-    rows_t = VersionedTable(spark, f"{root}/rows")
-    quarantine_t = VersionedTable(spark, f"{root}/quarantine")
-    parts = landed_batches(landing.read_landing(spark, folder, "vote"), batches)
-    for i, part in enumerate(parts + parts[-1:]):
-        apply_vote_batch(headers_t, rows_t, quarantine_t, part, i + 1)
-    return rows_t.read().select("file_id", *flatten.VOTE_COLUMNS)
+    rows = written(flatten.all_votes(docs, ["file_id", "path", "landed_at"]), "votes")
+    accepted = rows.filter(F.col("reason").isNull()).select("file_id", "landed_at", *flatten.VOTE_COLUMNS)
+    merge_versions(f"{root}/table", accepted, "uid_scrutin")
+    merge_rejected(f"{root}/quarantine", rows)
+
+
+def vote_upsert(spark: SparkSession, folder: str, batches: int = 3, root: str | None = None) -> DataFrame:
+    """Merge vote_files into the votes table in landing-order batches and return the individual votes."""
+    root = root or output_path(spark, "vote_upsert", folder_key(folder))
+    for batch in landed_batches(landing.read_landing(spark, folder, "vote"), batches):
+        apply_vote_batch(root, batch)
+    votes = read_current(spark, f"{root}/table").filter(F.col("vote_position").isNotNull())
+    return votes.select("file_id", *flatten.VOTE_COLUMNS)
 
 
 # ------------------------------------------------------------------ member history

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
 from hemicycle.functions.text import base_name
 from hemicycle.sources.landing import read_table, spread_small_input
@@ -25,67 +26,73 @@ from hemicycle.sources.landing import read_table, spread_small_input
 # Ship this module's task functions by value, so Python workers need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ENTRY_SCHEMA = ("archive_id bigint, opened boolean, error string, entry_index int, entry_name string, "
-                "content string")
-BATCH_ROWS = 256
+OPENED = StructType([StructField("opened", BooleanType()), StructField("error", StringType()), StructField("entry_index", IntegerType()),
+                     StructField("entry_name", StringType()), StructField("content", StringType())])
+BATCH_BYTES = 1 << 24   # of text after which entries are handed on
 
 
 def _entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def frame(archive: tuple, rows: list[tuple]) -> pd.DataFrame:
+        found = pd.DataFrame([(*archive, *r) for r in rows], columns=["archive_id", "path", *OPENED.names])
+        return found.astype({"entry_index": "Int32"})
+
     for batch in batches:
-        for archive_id, blob in zip(batch["archive_id"], batch["content"]):
+        for archive_id, path, blob in zip(batch["archive_id"], batch["path"], batch["content"]):
+            archive = (archive_id, path)
             try:
                 zf = zipfile.ZipFile(io.BytesIO(blob))
             except Exception as exc:
-                yield pd.DataFrame({"archive_id": [archive_id], "opened": [False], "error": [str(exc)],
-                                    "entry_index": pd.array([None], dtype="Int32"), "entry_name": [None],
-                                    "content": [None]})
+                yield frame(archive, [(False, str(exc), None, None, None)])
                 continue
-            rows = []
+            rows, size = [], 0
             for i, info in enumerate(zf.infolist()):
                 if info.is_dir():
                     continue
-                try:
-                    content, error = zf.read(info).decode("utf-8", errors="replace"), None
-                except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError) as exc:
-                    content, error = None, str(exc)   # the archive's other entries stay
-                rows.append((archive_id, True, error, i, info.filename, content))
-                if len(rows) >= BATCH_ROWS:
-                    yield pd.DataFrame(rows, columns=["archive_id", "opened", "error", "entry_index",
-                                                      "entry_name", "content"])
-                    rows = []
+                content = error = None
+                if info.filename.startswith("json/") and info.filename.endswith(".json"):   # others are only listed
+                    try:
+                        content = zf.read(info).decode("utf-8", errors="replace")
+                    except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError) as exc:
+                        error = str(exc)   # the archive's other entries stay
+                rows.append((True, error, i, info.filename, content))
+                size += len(content or "")
+                if size > BATCH_BYTES:
+                    yield frame(archive, rows)
+                    rows, size = [], 0
             if rows:
-                yield pd.DataFrame(rows, columns=["archive_id", "opened", "error", "entry_index", "entry_name",
-                                                  "content"])
+                yield frame(archive, rows)
 
 
 def archive_entries(archives: DataFrame) -> DataFrame:
-    """Every file entry of every archive, in directory order, or one row per archive that fails to open."""
-    return archives.select("archive_id", "content").mapInPandas(_entries, ENTRY_SCHEMA)
+    """Every file entry of every archive, in directory order, or one row per archive that fails to open.
+
+    Only JSON documents are unpacked; ``content`` is null for other entries.
+    """
+    source = archives.select("archive_id", "path", "content")
+    return source.mapInPandas(_entries, StructType([*source.schema.fields[:2], *OPENED.fields]))
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     return spread_small_input(read_table(spark, folder, "landing_archives"))
 
 
-def kept_entries(archives: DataFrame) -> DataFrame:
-    """JSON entries kept from roster and vote archives, one per (archive, folder, base name).
+def kept(entries: DataFrame) -> DataFrame:
+    """JSON documents among :func:`archive_entries`, one per (archive, folder, base name).
 
     Roster archives keep ``json/acteur/`` (folder 'acteur') and
     ``json/organe/`` (folder 'organe') entries; vote archives keep every
     ``json/`` entry (folder 'vote').  Of two entries with the same base name
     the later one in directory order wins.
     """
-    kinds = archives.select("archive_id", "path")
-    e = archive_entries(archives).filter(F.col("error").isNull()).join(kinds, "archive_id")
     name = F.col("entry_name")
     roster = F.col("path").contains("/roster_")
     votes = F.col("path").contains("/votes_")
     folder = (
         F.when(roster & name.startswith("json/acteur/"), F.lit("acteur"))
         .when(roster & name.startswith("json/organe/"), F.lit("organe"))
-        .when(votes & name.startswith("json/"), F.lit("vote"))
+        .when(votes, F.lit("vote"))
     )
-    e = e.withColumn("folder", folder).filter(F.col("folder").isNotNull() & name.endswith(".json")) \
+    e = entries.filter(F.col("content").isNotNull()).withColumn("folder", folder).filter(F.col("folder").isNotNull()) \
         .withColumn("base_name", base_name(name))
     return (
         e.groupBy("archive_id", "folder", "base_name")
@@ -94,7 +101,16 @@ def kept_entries(archives: DataFrame) -> DataFrame:
     )
 
 
-def unreadable(archives: DataFrame) -> DataFrame:
+def damaged(entries: DataFrame) -> DataFrame:
     """Archives that could not be opened (``entry_name`` null) and damaged entries of others, with the error."""
-    return archive_entries(archives).filter(F.col("error").isNotNull()).join(
-        archives.select("archive_id", "path"), "archive_id").select("archive_id", "path", "entry_name", "error")
+    return entries.filter(F.col("error").isNotNull()).select("archive_id", "path", "entry_name", "error")
+
+
+def kept_entries(archives: DataFrame) -> DataFrame:
+    """The JSON documents of ``archives``; see :func:`kept`."""
+    return kept(archive_entries(archives))
+
+
+def unreadable(archives: DataFrame) -> DataFrame:
+    """What could not be read of ``archives``; see :func:`damaged`."""
+    return damaged(archive_entries(archives))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hemicycle.functions.text import base_name
 
+MOST_SPLITS_PER_CORE = 4   # tables with more splits than this are large enough to keep all cores busy
 LANDING_TABLES = {"member": "member_files", "body": "body_files", "vote": "vote_files"}
 
 
@@ -29,15 +30,18 @@ def read_landing(spark: SparkSession, folder: str, source: str) -> DataFrame:
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a table that fits one input split over the session's cores.
+    """Spread a table over the session's cores if fewer tasks than cores would have rows.
 
-    Parsing documents costs far more than moving them, and a table in one
-    small file would be parsed by a single task.  One split is at most
-    ``spark.sql.files.maxPartitionBytes``, so larger tables are never shuffled.
+    Parsing documents costs far more than moving them.  Parquet rows are read
+    by the task that holds the middle of their row group, so a table of few row
+    groups keeps few tasks busy, however many splits Spark makes of it.  Only
+    such tables are shuffled; their size is that of a few row groups.
     """
-    if df.rdd.getNumPartitions() == 1:
-        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
-    return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() > MOST_SPLITS_PER_CORE * cores:
+        return df
+    busy = df.select(F.spark_partition_id().alias("task")).distinct().count()
+    return df.repartition(cores) if busy < cores else df
 
 
 def is_document_path(path, *, exclude_zone_identifier: bool = True):

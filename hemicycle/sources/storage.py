@@ -8,9 +8,10 @@ setting is an error rather than a silent machine-local path.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 import tempfile
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ def work_root(spark: SparkSession) -> str:
     """The shared work folder of this session."""
     root = spark.conf.get(CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError(f"set {CONF} to a shared folder for outputs and checkpoints")
         root = tempfile.mkdtemp(prefix="hemicycle-")
         spark.conf.set(CONF, root)
@@ -38,7 +39,6 @@ def output_path(spark: SparkSession, *parts: str) -> str:
 
 def folder_key(folder: str) -> str:
     """A short stable key for an input folder, so outputs of different inputs never mix."""
-    import hashlib
     return hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
 
 
@@ -63,43 +63,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
-class VersionedTable:
-    """A folder with one Parquet table per write, named by a version number.
+def written(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to a new scratch folder and read back, for results that are used several times."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
-    A write goes to a new folder and counts once Spark has marked it complete,
-    so a stopped job leaves no half version and nothing is overwritten.  When a
-    version was written again, its newest copy holds.  An empty result is a
-    version like any other.
+
+def publish(tables: dict[str, DataFrame], *, partition_by: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
+    """Replace the Parquet tables at the given paths and return them as read back.
+
+    All tables are computed into new folders first, and copied over the old
+    ones once every one is complete.  A job that fails replaces nothing.
+    ``partition_by`` names partition columns of some of the paths.
     """
+    staged = {path: written(rows, "staged") for path, rows in tables.items()}
+    for path, rows in staged.items():
+        rows.write.mode("overwrite").partitionBy(*(partition_by or {}).get(path, [])).parquet(path)
+    return {path: rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns) for path, rows in staged.items()}
+
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def written(self) -> list[tuple[int, int, str]]:
-        """Time, version and folder of every complete write, oldest first."""
-        if not path_exists(self.spark, self.path):
-            return []
-        root = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
-        files = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        marks = files.globStatus(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, "write-*/_SUCCESS"))
-        folders = [m.getPath().getParent() for m in marks]
-        return sorted((int(f.getName().split("-")[1]), int(f.getName().split("-")[2]), f.toString()) for f in folders)
-
-    def versions(self) -> list[int]:
-        return sorted({version for _, version, _ in self.written()})
-
-    def read(self, version: int | None = None) -> DataFrame | None:
-        """Rows of ``version`` (default: the one written last), or None when there is none."""
-        found = [folder for _, v, folder in self.written() if version is None or v == version]
-        return self.spark.read.parquet(found[-1]) if found else None
-
-    def latest_before(self, version: int) -> tuple[DataFrame | None, int | None]:
-        """The latest version strictly below ``version`` and its number."""
-        older = [v for v in self.versions() if v < version]
-        if not older:
-            return None, None
-        return self.read(older[-1]), older[-1]
-
-    def write(self, df: DataFrame, version: int) -> None:
-        df.write.parquet(f"{self.path}/write-{time.time_ns():020}-{version}-{uuid.uuid4().hex[:8]}")
+def published(folder: str, name: str, rows: DataFrame) -> DataFrame:
+    """``rows`` written as the table ``name`` of the input ``folder``, and read back."""
+    path = output_path(rows.sparkSession, "tables", folder_key(folder), name)
+    return publish({path: rows})[path]

@@ -3,10 +3,10 @@
 Stateless jobs (vote flatten, late files) write to file sinks, whose commit
 log gives exactly-once output across restarts.  Stateful jobs keep per-key
 state in the checkpoint with ``applyInPandasWithState`` (roll-call summaries,
-member changes) or in versioned tables written by ``foreachBatch`` under the
-batch id, so a replayed batch rewrites the same version (pair counts with
-retraction of corrected roll calls).  Every job is run with an
-``availableNow`` trigger, processes what has landed, and returns its output.
+member changes) or add what a batch changes to a log under the batch id, which a
+replayed batch writes again (pair counts with retraction of corrected roll
+calls).  Every job is run with an ``availableNow`` trigger, processes what has
+landed, and returns its output.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from hemicycle.operators import flatten, pairs as P, upsert
-from hemicycle.sources.storage import VersionedTable
+from hemicycle.operators import flatten, pairs as P
+from hemicycle.operators.conform import latest_row_per
+from hemicycle.sources.tables import merge_versions, read_current
 from hemicycle.streaming.source import read_landing_stream, run_until_caught_up, stream_paths
 
 # State functions run in Python workers; ship them by value.
@@ -112,89 +113,71 @@ def _latest_version(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
 def stream_scrutin_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per roll call, the position counts of its latest accepted version, kept current as files stream in."""
     root = stream_paths(spark, "scrutin_summary", folder)
-    table = VersionedTable(spark, f"{root}/summary")
     counts = _document_counts(_accepted_vote_docs(read_landing_stream(spark, folder, "vote")))
     updates = counts.groupBy("uid_scrutin").applyInPandasWithState(
         _latest_version, SUMMARY_SCHEMA, SUMMARY_STATE, "update", GroupStateTimeout.NoTimeout)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        current, _ = table.latest_before(batch_id + 1)
-        table.write(upsert.merge_latest(current, batch, "uid_scrutin"), batch_id + 1)
-
-    q = (updates.writeStream.outputMode("update").foreachBatch(merge)
+    q = (updates.writeStream.outputMode("update")
+         .foreachBatch(lambda batch, _: merge_versions(f"{root}/summary", batch, "uid_scrutin"))
          .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start())
     run_until_caught_up(q)
-    out = table.read()
-    if out is None:
-        return spark.createDataFrame([], SUMMARY_SCHEMA).drop("landed_at")
     total = sum((F.col(c) for c in SUMMARY_FIELDS), F.lit(0))
-    return out.filter(total > 0).select("uid_scrutin", "dateScrutin", *SUMMARY_FIELDS, "file_id")
+    return read_current(spark, f"{root}/summary").filter(total > 0).select(
+        "uid_scrutin", "dateScrutin", *SUMMARY_FIELDS, "file_id")
 
 
 # ------------------------------------------------------------------ pair counts with retraction
 
-def _batch_ballots(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    p = batch.filter(F.col("reason").isNull())
-    headers = p.select("file_id", "landed_at", *flatten.vote_header(F.col("doc"))[:1]).filter(
-        F.col("uid_scrutin").isNotNull())
-    rows = p.select("file_id", *flatten.vote_header(F.col("doc"))[:1], F.inline(flatten.vote_voters(F.col("doc"))))
-    ballots = P.ballots(rows.filter(F.col("uid_scrutin").isNotNull()), ["uid_scrutin", "file_id"])
-    return headers, ballots
+VERSION = ["uid_scrutin", "file_id", "landed_at"]
 
 
-def _signed_pairs(ballots: DataFrame, sign: int) -> DataFrame:
-    combos = P.pair_combinations(ballots, ["uid_scrutin"], member="acteurRef")
-    return combos.select(F.col("m1").alias("acteur1"), F.col("m2").alias("acteur2"),
-                         (F.col("sim") * sign).alias("sim"), (F.col("tot") * sign).alias("tot"))
+def _batch_ballots(batch: DataFrame) -> DataFrame:
+    """Ballots of the latest version of each roll call in a batch; one without a member if it has no voters."""
+    p = batch.filter(F.col("reason").isNull()).select(
+        "file_id", "landed_at", *flatten.vote_header(F.col("doc"))[:1], F.inline_outer(flatten.vote_voters(F.col("doc"))))
+    newest = latest_row_per(p.filter(F.col("uid_scrutin").isNotNull()), "uid_scrutin", ["file_id", "landed_at"])
+    return P.ballots(p.join(newest.select("file_id"), "file_id", "left_semi"), VERSION, keep_absent=True)
 
 
 def stream_co_presence_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Pair co-presence and agreement over the current version of every roll call, as files stream in.
 
-    Each micro-batch finds the roll calls whose current version changed,
-    subtracts the pair contributions of the replaced version, adds those of
-    the new one, and writes the new state under the batch id.
+    Each micro-batch writes two partitions named by its id: the ballots of the
+    versions it brings, and by how much they change the pair counts.  The
+    changes are the new version's pairs less those of the version it replaces,
+    found among the ballots of earlier batches.  The counts are the sums of all
+    changes.
     """
     root = stream_paths(spark, "co_presence", folder)
-    headers_t = VersionedTable(spark, f"{root}/headers")
-    ballots_t = VersionedTable(spark, f"{root}/ballots")
-    pairs_t = VersionedTable(spark, f"{root}/pairs")
     docs = _accepted_vote_docs(read_landing_stream(spark, folder, "vote"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        new_h, new_b = _batch_ballots(batch)
-        old_h, _ = headers_t.latest_before(version)
-        old_b, _ = ballots_t.latest_before(version)
-        old_p, _ = pairs_t.latest_before(version)
-        merged = upsert.merge_latest(old_h, new_h, "uid_scrutin").persist()
-        changed = merged if old_h is None else merged.join(old_h.select("uid_scrutin", "file_id"),
-                                                           ["uid_scrutin", "file_id"], "left_anti")
-        changed_ids = changed.select("uid_scrutin").distinct()
-        added = new_b.join(changed.select("uid_scrutin", "file_id"), ["uid_scrutin", "file_id"], "left_semi")
-        delta = _signed_pairs(added, 1)
-        kept_b = added
-        if old_b is not None:
-            removed = old_b.join(changed_ids, "uid_scrutin", "left_semi")
-            delta = delta.unionByName(_signed_pairs(removed, -1))
-            kept_b = old_b.join(changed_ids, "uid_scrutin", "left_anti").unionByName(added.select(*old_b.columns))
-        all_p = delta if old_p is None else old_p.unionByName(delta)
-        new_p = (all_p.groupBy("acteur1", "acteur2").agg(F.sum("sim").alias("sim"), F.sum("tot").alias("tot"))
-                 .filter(F.col("tot") > 0))
-        headers_t.write(merged, version)
-        ballots_t.write(kept_b, version)
-        pairs_t.write(new_p, version)
-        merged.unpersist()
+        new_path = f"{root}/ballots/batch={batch_id}"
+        _batch_ballots(batch).write.mode("overwrite").parquet(new_path)
+        new = spark.read.parquet(new_path)
+        earlier = spark.read.parquet(f"{root}/ballots").filter(F.col("batch") < batch_id).drop("batch")
+        replaced = earlier.join(new.select("uid_scrutin").distinct(), "uid_scrutin", "left_semi")
+        both = new.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
+        versions = both.select(*VERSION, "sign").distinct()
+        current = versions.groupBy("uid_scrutin").agg(
+            F.max(F.struct("landed_at", "file_id")).alias("now"),
+            F.max(F.when(F.col("sign") < 0, F.struct("landed_at", "file_id"))).alias("before"))
+        # Nothing changes where the version of an earlier batch is the later one.
+        turns = current.filter(F.col("before").isNull() | (F.col("before") < F.col("now")))
+        version = F.struct("landed_at", "file_id")
+        counted = both.join(turns, "uid_scrutin").filter(
+            F.when(F.col("sign") > 0, version == F.col("now")).otherwise(version == F.col("before"))).drop("now", "before")
+        P.pair_products(counted, ["sign"]).select(
+            "acteur1", "acteur2", (F.col("sim") * F.col("sign")).alias("sim"), (F.col("tot") * F.col("sign")).alias("tot")) \
+            .write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id}")
 
     q = (docs.writeStream.foreachBatch(apply).option("checkpointLocation", f"{root}/_checkpoint")
          .trigger(availableNow=True).start())
     run_until_caught_up(q)
-    out = pairs_t.read()
-    if out is None:
-        return spark.createDataFrame([], "acteur1 string, acteur2 string, nb_votes_semblables bigint, "
-                                         "nb_votes_tot bigint")
-    return out.select("acteur1", "acteur2", F.col("sim").cast("bigint").alias("nb_votes_semblables"),
-                      F.col("tot").cast("bigint").alias("nb_votes_tot"))
+    return (
+        spark.read.parquet(f"{root}/changes").groupBy("acteur1", "acteur2")
+        .agg(F.sum("sim").alias("nb_votes_semblables"), F.sum("tot").alias("nb_votes_tot"))
+        .filter(F.col("nb_votes_tot") > 0)
+    )
 
 
 # ------------------------------------------------------------------ member changes

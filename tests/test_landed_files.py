@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hemicycle.functions.json import parse_document
 from hemicycle.plans import ingest
-from hemicycle.sources import archives, storage
+from hemicycle.sources import archives, landing, storage
 from hemicycle.streaming import jobs
 
 
@@ -62,15 +62,25 @@ def test_only_one_whole_value_is_a_document(spark, text, valid):
     assert frame.select(parse_document(F.col("t")).isNotNull()).first()[0] == valid
 
 
-def test_versions_hold_empty_results_and_the_last_write(spark):
-    table = storage.VersionedTable(spark, os.path.join(tempfile.mkdtemp(prefix="versions-test-"), "table"))
-    assert table.read() is None and table.versions() == []
-    table.write(spark.range(3), 9)
-    table.write(spark.range(0), 4)
-    assert table.read().count() == 0 and table.read(9).count() == 3
-    assert table.versions() == [4, 9] and table.latest_before(9)[1] == 4
-    table.write(spark.range(5), 9)
-    assert table.read(9).count() == 5
+def test_a_table_is_replaced_only_by_a_complete_one(spark, tmp_path):
+    paths = [str(tmp_path / n) for n in ("a", "b")]
+    storage.publish({p: spark.range(3) for p in paths})
+    broken = spark.range(5).select(F.raise_error(F.lit("unreadable")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="unreadable"):
+        storage.publish({paths[0]: spark.range(9), paths[1]: broken})
+    assert [spark.read.parquet(p).count() for p in paths] == [3, 3]
+    assert storage.publish({paths[0]: spark.range(0)})[paths[0]].columns == ["id"]
+
+
+def test_a_table_of_one_row_group_is_parsed_by_several_tasks(spark, tmp_path):
+    path = str(tmp_path / "vote_files.parquet")
+    text = F.concat(F.uuid(), F.uuid(), F.uuid(), F.uuid())
+    rows = spark.range(60_000, numPartitions=1).select(F.col("id").alias("file_id"), F.lit("x").alias("path"), text.alias("content"))
+    rows.write.option("parquet.block.size", 1 << 28).parquet(path)   # above 4 MB, where Spark begins to split files
+    plain = spark.read.parquet(path)
+    assert plain.select(F.spark_partition_id()).distinct().count() == 1 < plain.rdd.getNumPartitions()
+    spread = landing.read_landing(spark, str(tmp_path), "vote")
+    assert spread.select(F.spark_partition_id()).distinct().count() == 4 and spread.count() == 60_000
 
 
 def test_good_entries_of_a_damaged_archive_stay(spark):
