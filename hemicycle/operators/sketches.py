@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
+import math
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hemicycle.operators.pairs import EXPRESSED, co_agreement
+from hemicycle.operators import pairs
+from hemicycle.operators.pairs import EXPRESSED
+from hemicycle.sources.storage import cut_lineage
+
+# Summaries are made in Python workers; ship them by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 HLL_LG_K = 14  # 2^14 registers: about 0.8% standard error; small counts stay exact in list/set mode.
 
@@ -54,12 +66,10 @@ def similar_pairs_minhash(votes: DataFrame, *, min_size: int = 10, bands: int =
     sizes = sets.groupBy("acteurRef").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") >= min_size)
     sets = sets.join(sizes.select("acteurRef"), "acteurRef", "left_semi")
     x = F.pmod(F.xxhash64("e"), F.lit(MERSENNE))
-    coeffs = F.array(*[F.array(F.lit(a).cast("long"), F.lit(b).cast("long")) for a, b in _minhash_coeffs(k)])
-    hashed = sets.select("acteurRef", F.posexplode(F.transform(
-        coeffs, lambda c: F.pmod(c[0] * x + c[1], F.lit(MERSENNE)))).alias("i", "h"))
-    sig = hashed.groupBy("acteurRef", "i").agg(F.min("h").alias("h"))
-    band = sig.withColumn("band", (F.col("i") / rows).cast("int")).groupBy("acteurRef", "band").agg(
-        F.xxhash64(F.array_sort(F.collect_list(F.struct("i", "h")))).alias("bucket"))
+    least = [F.min(F.pmod(F.lit(a) * x + F.lit(b), F.lit(MERSENNE))) for a, b in _minhash_coeffs(k)]
+    buckets = F.array(*[F.xxhash64(*least[i:i + rows]) for i in range(0, k, rows)])
+    band = sets.groupBy("acteurRef").agg(buckets.alias("_buckets")).select(
+        "acteurRef", F.posexplode("_buckets").alias("band", "bucket"))
     cand = (band.alias("a").join(band.alias("b"), ["band", "bucket"])
             .filter(F.col("a.acteurRef") < F.col("b.acteurRef"))
             .select(F.col("a.acteurRef").alias("acteur1"), F.col("b.acteurRef").alias("acteur2")).distinct())
@@ -73,15 +83,56 @@ def similar_pairs_minhash(votes: DataFrame, *, min_size: int = 10, bands: int =
     return j.filter(F.col("jaccard") >= keep_at_least).select("acteur1", "acteur2", "jaccard")
 
 
-def heavy_agreement_pairs(votes: DataFrame, share: float = 0.00075) -> DataFrame:
-    """Pairs whose agreement count is at least ``share`` of the total over all pairs.
+COUNTERS = 4000   # pairs that a summary keeps: the error is below 1 / COUNTERS of all agreements
+SUMMARY = "acteur1 string, acteur2 string, n long, lost long, total long"
+
 
-    Counts come from the partially aggregated pair computation (memory per
-    task is bounded by spilling hash aggregation), so they are exact; the
-    cut at 0.075% of the total lies between the must-return level (0.1%) and
-    the must-not-return level (0.05%).
+def shrink(counts: pd.DataFrame, counters: int) -> pd.DataFrame:
+    """A summary of at most ``counters`` pairs; the row without a pair holds ``lost`` and ``total``.
+
+    If more pairs have counts, the largest count beyond ``counters`` is taken off
+    all of them.  No count is then too low by more than the sum taken off, ``lost``.
+    """
+    sums = counts.groupby(["acteur1", "acteur2"], as_index=False, sort=False)["n"].sum()
+    cut = 0
+    if len(sums) > counters:
+        cut = int(np.partition(sums["n"], len(sums) - counters - 1)[len(sums) - counters - 1])
+        sums["n"] -= cut
+        sums = sums[sums["n"] > 0]
+    head = pd.DataFrame({"acteur1": [None], "acteur2": [None], "n": [0], "lost": [int(counts["lost"].sum()) + cut],
+                         "total": [int(counts["total"].sum())]})
+    return pd.concat([head, sums.assign(lost=0, total=0)])
+
+
+def heavy_agreement_pairs(votes: DataFrame, share: float = 0.001, counters: int = COUNTERS) -> DataFrame:
+    """Pairs that hold at least ``share`` of all agreements, with estimated counts.
+
+    Each block of ballots gives a summary of its most frequent pairs, and
+    summaries are merged into one, task by task.  So no more than ``counters``
+    pairs leave a task, however many there are.  With c agreements of a pair and
+    T of all, estimates lie between c and c + T / ``counters``; every pair with
+    c >= ``share`` T is returned, and none with c < (``share`` - 1 / ``counters``) T.
     """
-    co = co_agreement(votes).persist()
-    total = co.agg(F.sum("nb_votes_semblables")).first()[0] or 0
-    return co.filter(F.col("nb_votes_semblables") >= F.lit(share * total)).select(
-        "acteur1", "acteur2", "nb_votes_semblables")
+    placed = pairs.blocks(cut_lineage(pairs.ballots(votes.filter(F.col("vote_position").isin(EXPRESSED)))), [], pairs.DEFAULT_BLOCK_ROWS)
+
+    def summary(rows: pd.DataFrame) -> pd.DataFrame:
+        found = pairs.multiply(rows)
+        alike = found[found["sim"] > 0].rename(columns={"sim": "n"})
+        return shrink(alike.assign(lost=0, total=alike["n"]), counters)
+
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for batch in batches:
+            held = shrink(batch if held is None else pd.concat([held, batch]), counters)
+        if held is not None:
+            yield held
+
+    parts = placed.groupBy("_company", "_slice", "_low", "_high").applyInPandas(summary, SUMMARY).mapInPandas(merge, SUMMARY)
+    some = max(1, math.isqrt(int(votes.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    for tasks in (some, 1):
+        parts = parts.repartition(tasks).mapInPandas(merge, SUMMARY)
+    merged = cut_lineage(parts)
+    bounds = merged.filter(F.col("acteur1").isNull()).select(F.col("lost").alias("_lost"), F.col("total").alias("_total"))
+    found = merged.filter(F.col("acteur1").isNotNull()).join(F.broadcast(bounds))   # one row
+    return found.withColumn("nb_votes_semblables", F.col("n") + F.col("_lost")).filter(
+        F.col("nb_votes_semblables") >= share * F.col("_total")).select("acteur1", "acteur2", "nb_votes_semblables")

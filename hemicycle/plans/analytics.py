@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemicycle.operators import activity, audit, flatten, groups
+from hemicycle.operators import absences, activity, audit, flatten, groups
 from hemicycle.plans import ingest
 from hemicycle.sources import landing
+from hemicycle.sources.storage import written
 
 # DuckDB SQL over the landed tables stating what some of the jobs below return.
 SCRUTIN_SUMMARY_SQL = ingest.over_vote_flatten("""
@@ -149,6 +150,15 @@ def chamber_votes(spark: SparkSession, folder: str) -> DataFrame:
     return flatten.flatten_votes(docs, [], extra=[chamber]).rows
 
 
+def member_absence_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per member and chamber, the longest run of consecutive roll calls without the member."""
+    docs = landing.current_documents(landing.read_landing(spark, folder, "vote"))
+    header = [flatten.at(F.col("doc"), f"$.scrutin.{field}").alias(name) for field, name in (("organeRef", "chamber"), ("numero", "numero"))]
+    rows = flatten.flatten_votes(docs, ["file_id", "landed_at"], extra=header).rows
+    return absences.absence_streaks(written(rows.select(
+        "file_id", "landed_at", "chamber", "numero", "uid_scrutin", "dateScrutin", "acteurRef"), "attendance"))
+
+
 def group_position_by_scrutin(spark: SparkSession, folder: str) -> DataFrame:
     return groups.group_positions(ingest.votes(spark, folder))
 

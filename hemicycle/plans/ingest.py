@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemicycle.operators import conform, enrich, flatten
+from hemicycle.operators import conform, deltas, enrich, flatten, mandates
 from hemicycle.sources import landing
 from hemicycle.sources.storage import folder_key, output_path, publish, published, written
 
@@ -170,6 +171,28 @@ def votes_enriched(spark: SparkSession, folder: str) -> DataFrame:
     return published(folder, "votes_enriched", enriched_votes(spark, folder))
 
 
+def votes_delta_export(spark: SparkSession, folder: str, since: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
+    """The table of rows to delete and insert to bring a copy of the votes from ``since`` (UTC) up to date.
+
+    Documents that were current then and are now cancel out, so only the others are flattened.
+    """
+    landed = landing.read_landing(spark, folder, "vote")
+    moment = F.timestamp_micros(F.lit(int(since.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)))
+    before = landing.current_documents(landed.filter(F.col("landed_at") < moment))
+    after = landing.current_documents(landed)
+    gone = before.join(after.select("file_id"), "file_id", "left_anti")
+    new = after.join(before.select("file_id"), "file_id", "left_anti")
+    return published(folder, "votes_delta_export", deltas.multiset_delta(
+        flatten.flatten_votes(gone, []).rows, flatten.flatten_votes(new, []).rows))
+
+
+def votes_mandate_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vote with the group and party that the member's mandates named on its day."""
+    current = landing.read_landing(spark, folder, "member").join(members(spark, folder).select("file_id"), "file_id", "left_semi")
+    return mandates.votes_as_of(votes(spark, folder), current).select(
+        "uid_scrutin", "dateScrutin", "organeRef_groupe", "acteurRef", "vote_position", "id_gp_at_vote", "id_par_pol_at_vote")
+
+
 def votes_enriched_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Every vote with member attributes and all voting-group attributes."""
     return enrich.enrich_votes(votes(spark, folder), members(spark, folder), bodies(spark, folder), wide=True)

@@ -71,19 +71,20 @@ def written(rows: DataFrame, name: str) -> DataFrame:
 
 
 def publish(tables: dict[str, DataFrame], *, partition_by: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
-    """Replace the Parquet tables at the given paths and return them as read back.
+    """Replace the Parquet tables at the given paths and return their rows.
 
     All tables are computed into new folders first, and copied over the old
-    ones once every one is complete.  A job that fails replaces nothing.
-    ``partition_by`` names partition columns of some of the paths.
+    ones once every one is complete.  A job that fails replaces nothing.  The
+    rows are read from the new folders, so they stay when a later run replaces
+    the tables again.  ``partition_by`` names partition columns of some paths.
     """
     staged = {path: written(rows, "staged") for path, rows in tables.items()}
     for path, rows in staged.items():
         rows.write.mode("overwrite").partitionBy(*(partition_by or {}).get(path, [])).parquet(path)
-    return {path: rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns) for path, rows in staged.items()}
+    return staged
 
 
 def published(folder: str, name: str, rows: DataFrame) -> DataFrame:
-    """``rows`` written as the table ``name`` of the input ``folder``, and read back."""
+    """``rows`` written as the table ``name`` of the input ``folder``; see :func:`publish`."""
     path = output_path(rows.sparkSession, "tables", folder_key(folder), name)
     return publish({path: rows})[path]

@@ -69,7 +69,9 @@ def test_a_table_is_replaced_only_by_a_complete_one(spark, tmp_path):
     with pytest.raises(Exception, match="unreadable"):
         storage.publish({paths[0]: spark.range(9), paths[1]: broken})
     assert [spark.read.parquet(p).count() for p in paths] == [3, 3]
-    assert storage.publish({paths[0]: spark.range(0)})[paths[0]].columns == ["id"]
+    first = storage.publish({paths[0]: spark.range(0)})[paths[0]]
+    storage.publish({paths[0]: spark.range(2)})
+    assert first.columns == ["id"] and first.count() == 0 and spark.read.parquet(paths[0]).count() == 2
 
 
 def test_a_table_of_one_row_group_is_parsed_by_several_tasks(spark, tmp_path):
