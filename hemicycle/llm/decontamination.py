@@ -15,6 +15,7 @@ import math
 import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -80,21 +81,32 @@ class ItemIndex:
         # have a posting table per such class; ``usual_share`` is what all other terms can give.
         few = max(1, len(split) // 40)
         classes = [1 << max(0, math.ceil(math.log2(size))) for size in sizes]
+        # Items whose usual terms alone reach the threshold have all their terms in the table.
         self.usual_share = np.zeros(len(split))
+        for found in postings.values():
+            for n, w in found if len(found) > few else ():
+                self.usual_share[n] += w
+        self.plain = self.usual_share >= THRESHOLD - 1e-6
+        self.usual_share[self.plain] = 0
+        self.plain_terms = defaultdict(dict)
         tables = {length: [] for length in sorted(set(classes))}
         for k, found in enumerate(postings.values()):
             for n, w in found:
-                if len(found) > few:
-                    self.usual_share[n] += w
-                else:
+                if self.plain[n]:
+                    self.plain_terms[n][k] = w
+                if self.plain[n] or len(found) <= few:
                     tables[classes[n]].append((k, n, w))
         self.tables = {}
         for length, rows in tables.items():
             term, item, impact = (np.array(c) for c in zip(*rows)) if rows else (np.zeros(0, np.int64),) * 3
             self.tables[length] = np.searchsorted(term, np.arange(len(postings) + 2)), item, impact
 
-    def promising(self, terms: np.ndarray, length: int) -> np.ndarray:
-        """Numbers of the passages in which some item of this length class can reach the threshold.
+    def promising(self, terms: np.ndarray, length: int) -> tuple[np.ndarray, list[tuple[int, int]]]:
+        """Passages in which some item of this length class can reach the threshold.
+
+        Returns the numbers of the passages to search, and (passage, item) for
+        items of usual terms only.  Such an item comes near the threshold in many
+        passages, which need not be searched for all others because of it.
 
         Passage k has the words from k * ``length`` on, ``SPAN`` times ``length`` many.
         Each run of ``SPAN`` - 1 lengths lies in one of them, so a copy with words
@@ -102,9 +114,6 @@ class ItemIndex:
         """
         first, items, impacts = self.tables[length]
         last = max(0, (len(terms) - 1) // length - SPAN + 1)
-        free = np.flatnonzero(self.usual_share >= THRESHOLD)
-        if len(free):   # items without telling terms: every passage has to be searched
-            return np.arange(last + 1)
         many = first[terms + 1] - first[terms]
         at = np.flatnonzero(many)
         many = many[at]
@@ -118,11 +127,13 @@ class ItemIndex:
         key = key[order]
         begins = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
         if not len(begins):
-            return begins
+            return begins, []
         reach = np.add.reduceat(np.tile(impact, SPAN)[order], begins)
         key = key[begins]
-        passage = key[reach + self.usual_share[key % len(self.ids)] >= THRESHOLD - 1e-6] // len(self.ids)
-        return np.unique(passage[(passage >= 0) & (passage <= last)])
+        passage, item = np.divmod(key, len(self.ids))
+        near = (reach + self.usual_share[item] >= THRESHOLD - 1e-6) & (passage >= 0) & (passage <= last)
+        plain = near & self.plain[item]
+        return np.unique(passage[near & ~plain]), list(zip(passage[plain].tolist(), item[plain].tolist()))
 
     def retrieve(self, terms: set[int], threshold: float) -> list[tuple[int, float]]:
         """All items whose score for the query ``terms`` reaches ``threshold``, by block-max WAND."""
@@ -169,12 +180,19 @@ class ItemIndex:
         terms = np.fromiter((get(w, other) for w in words), np.int64, len(words))
         found: dict[int, tuple[float, float, float]] = {}
         for length in self.tables:
-            for k in self.promising(terms, length).tolist():
-                a, b = k * length, (k + SPAN) * length
-                passage = None
-                for item, score in self.retrieve(set(terms[a:b].tolist()) - {other}, THRESHOLD - 1e-9):
-                    passage = passage or shingles(words[a:b])
-                    near = [self.overlap(part, passage, words[a:b]) for part in self.parts[item]]
+            searched, plain = self.promising(terms, length)
+            hits = [(k, self.retrieve(set(terms[k * length:(k + SPAN) * length].tolist()) - {other}, THRESHOLD - 1e-9))
+                    for k in searched.tolist()]
+            for k, item in plain:
+                held = set(terms[k * length:(k + SPAN) * length].tolist())
+                hits.append((k, [(item, sum(w for t, w in self.plain_terms[item].items() if t in held))]))
+            for k, scores in hits:
+                passage, part_words = None, words[k * length:(k + SPAN) * length]
+                for item, score in scores:
+                    if score < THRESHOLD - 1e-9:
+                        continue
+                    passage = passage or shingles(part_words)
+                    near = [self.overlap(part, passage, part_words) for part in self.parts[item]]
                     if min(near) >= OVERLAP:
                         found[item] = max(found.get(item, (0.0,)), (score, *near))
         return [(self.ids[item], *values) for item, values in sorted(found.items())]
@@ -189,13 +207,14 @@ class ItemIndex:
         return len(part & passage) / len(part)
 
 
-def item_indexes(benchmark: DataFrame) -> list[ItemIndex]:
-    """Indexes over all items (``item_id``, ``text``), each holding about ``INDEX_BYTES`` of text."""
+def item_indexes(benchmark: DataFrame) -> Iterator[ItemIndex]:
+    """Indexes over all items (``item_id``, ``text``), each holding about ``INDEX_BYTES`` of text, one after another."""
     items = benchmark.select("item_id", "text").filter(F.col("text").isNotNull())
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = math.ceil(size / INDEX_BYTES) or 1
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
-    return [ItemIndex([tuple(r) for r in items.filter(part == n).distinct().collect()]) for n in range(parts)]
+    for n in range(parts):
+        yield ItemIndex([tuple(r) for r in items.filter(part == n).distinct().collect()])
 
 
 def leaks_in(text: Column, index: Broadcast) -> Column:

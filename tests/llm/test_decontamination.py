@@ -30,6 +30,30 @@ def test_wand_retrieves_what_scoring_everything_finds():
             assert [i for i, _ in found] == sorted(i for i, s in scores.items() if s >= threshold)
 
 
+def test_passages_are_searched_wherever_an_item_reaches_the_threshold():
+    """The items found equal those of scoring every item in every passage, items of usual words included."""
+    usual = VOCABULARY[:8]
+    items = [(i, f"{' '.join(PICK.choices(usual, k=4))} {text}") for i, text in ITEMS] + [(500, " ".join(usual)), (501, " ".join(usual[::-1]))]
+    index = ItemIndex(items)
+    assert index.plain.sum() >= 2
+    for n in range(60):
+        words = PICK.choices(VOCABULARY + usual * 30, k=150)
+        words[40:40] = decontamination.text_words(items[PICK.randrange(len(items))][1])
+        expected = set()
+        terms = [index.terms.get(w, -1) for w in words]
+        for length in index.tables:
+            for start in range(0, max(1, len(words) - (decontamination.SPAN - 1) * length), length):
+                part = words[start:start + decontamination.SPAN * length]
+                held, passage = set(terms[start:start + decontamination.SPAN * length]), decontamination.shingles(part)
+                scores = {}
+                for t in held - {-1}:
+                    for item, impact in zip(index.items[t], index.impacts[t]):
+                        scores[item] = scores.get(item, 0) + impact
+                expected |= {index.ids[i] for i, s in scores.items() if s >= decontamination.THRESHOLD
+                             and min(index.overlap(p, passage, part) for p in index.parts[i]) >= decontamination.OVERLAP}
+        assert [leak[0] for leak in index.leaks(" ".join(words))] == sorted(expected, key=index.ids.index), n
+
+
 def test_planted_items_are_found_and_clean_texts_are_not(spark, monkeypatch):
     texts, planted = [], {}
     for i in range(80):
