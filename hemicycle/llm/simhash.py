@@ -80,19 +80,18 @@ def near_duplicate_components(documents: DataFrame, *, words_per_shingle: int =
 
     ``documents`` needs ``doc_id`` and ``text``; other columns are ignored.
     Texts without words share fingerprint zero, which links like any other.
-    Repeated rows stay repeated; an empty table gives no rows.
+    Rows without ``doc_id`` link others and get their component; only one without
+    any id has a null ``component_id``.  Repeated rows stay repeated; an empty
+    table gives no rows.
     """
     marked = cut_lineage(fingerprints(documents, words_per_shingle))
     classes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc"))
     links = fingerprint_links(classes.select("fingerprint"), max_bits)
-    by_doc = (
-        links.join(classes.select(F.col("fingerprint").alias("a"), F.col("first_doc").alias("left")), "a")
-        .join(classes.select(F.col("fingerprint").alias("b"), F.col("first_doc").alias("right")), "b")
-        .select("left", "right")
-    )
-    roots = smallest_reachable(by_doc)
-    reached = classes.join(roots, F.col("first_doc") == F.col("id"), "left").select(
-        "fingerprint", F.coalesce("root", "first_doc").alias("component_id"))
+    roots = smallest_reachable(links.select(F.col("a").alias("left"), F.col("b").alias("right")))
+    rooted = classes.join(roots, F.col("fingerprint") == F.col("id"), "left").select(
+        "fingerprint", "first_doc", F.coalesce("root", "fingerprint").alias("root"))
+    components = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
+    reached = rooted.join(components, "root").select("fingerprint", "component_id")
     return marked.join(reached, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 

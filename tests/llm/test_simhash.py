@@ -47,5 +47,23 @@ def test_groups_equal_brute_force(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == plain_groups(marks)
 
 
+def test_rows_without_id_carry_links(spark):
+    def frame(*rows):
+        return spark.createDataFrame(rows, "doc_id long, text string")
+
+    base = " ".join(f"w{i}" for i in range(100))
+    marks = {n: plain_fingerprint(f"{base} end{n}") for n in range(30)}
+
+    def bits(a, b):
+        return (marks[a] ^ marks[b]).bit_count()
+
+    # A chain: the ends differ too much from each other and meet through the middle alone.
+    near = {b: [a for a in marks if 0 < bits(a, b) <= 2] for b in marks}
+    first, middle, last = next((a, b, c) for b in marks for a in near[b] for c in near[b] if bits(a, c) > 2)
+    rows = [(9, f"{base} end{first}"), (None, f"{base} end{middle}"), (5, f"{base} end{last}"), (None, "alone")]
+    found = near_duplicate_components(frame(*rows)).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in found) == [(0, 0), (0, 5), (5, 5), (9, 5)]
+
+
 def test_empty_table(spark):
     assert near_duplicate_components(spark.createDataFrame([], "doc_id long, text string")).count() == 0
