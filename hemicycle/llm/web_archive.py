@@ -18,7 +18,7 @@ from hemicycle.sources.storage import cut_lineage
 
 # Headers of a 304 answer that replace the stored ones (RFC 9110, section 15.4.5).
 UPDATED_HEADERS = ["cache-control", "content-location", "date", "etag", "expires", "vary"]
-TRACKING = r"^(utm_[a-z]+|gclid|fbclid|ref)="   # query parameters that don't name another page
+TRACKING = r"^(utm_[a-z]+|gclid|fbclid)="   # query parameters that don't name another page
 ROWS_PER_SLICE = 100_000
 BREAK = "\r\n"
 
@@ -26,9 +26,12 @@ BREAK = "\r\n"
 def canonical_url(url: Column) -> Column:
     """Host without ``www.``, path without a final slash, and sorted query without tracking.
 
-    Scheme, port and fragment are dropped.  An address that cannot be read stays as it is.
+    Scheme, usual port (80 for http, 443 for https) and fragment are dropped.  An address that cannot be read stays as it is.
     """
     host = F.regexp_replace(F.lower(F.try_parse_url(url, F.lit("HOST"))), r"^www\.", "")
+    port = F.regexp_extract(F.try_parse_url(url, F.lit("AUTHORITY")), r":\d+$", 0)
+    usual = F.when(F.lower(F.try_parse_url(url, F.lit("PROTOCOL"))) == "https", ":443").otherwise(":80")
+    host = F.concat(host, F.when(port == usual, "").otherwise(port))
     path = F.regexp_replace(F.coalesce(F.try_parse_url(url, F.lit("PATH")), F.lit("")), "/+$", "")
     query = F.split(F.coalesce(F.try_parse_url(url, F.lit("QUERY")), F.lit("")), "&")
     kept = F.array_join(F.array_sort(F.filter(query, lambda q: (q != "") & ~F.rlike(F.lower(q), F.lit(TRACKING)))), "&")

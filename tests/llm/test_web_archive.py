@@ -47,9 +47,10 @@ def test_revisits_with_a_whole_header_are_no_source(spark):
 
 def test_canonical_addresses(spark):
     same = ["http://example.org/a?x=1&b=2", "https://www.Example.org:443/a/?b=2&utm_medium=m&x=1#top"]
-    frame = spark.createDataFrame([(u,) for u in [*same, "not an address", None]], "url string")
+    other = ["http://a.org:8080/x", "https://a.org/x", "http://a.org/x?ref=dev", "http://a.org:443/x", "http://[::1]:80/"]
+    frame = spark.createDataFrame([(u,) for u in [*same, "not an address", None, *other]], "url string")
     found = [r[0] for r in frame.select(canonical_url(frame.url)).collect()]
-    assert found == ["example.org/a?b=2&x=1"] * 2 + ["not an address", None]
+    assert found == ["example.org/a?b=2&x=1"] * 2 + ["not an address", None, "a.org:8080/x", "a.org/x", "a.org/x?ref=dev", "a.org:443/x", "[::1]"]
 
 
 @pytest.mark.parametrize("rows_per_slice", [7, 100_000])
