@@ -95,7 +95,8 @@ def largest_products(vectors: DataFrame, is_query: Column, *, k: int = 10) -> Da
     """The ``k`` largest inner products of each query vector with all other vectors.
 
     ``vectors`` has ``vec_id`` and ``vector`` (array of long); other columns are
-    ignored, and null vectors or vectors with a null component take no part.
+    ignored, and null vectors, vectors with a null component and vectors without
+    ``vec_id`` take no part.  Repeated rows count once.
     Shorter vectors count as filled up with zeros.  Returns ``query_id``,
     ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the smaller
     ``vec_id``, and a query with fewer candidates returns all of them.
@@ -104,8 +105,8 @@ def largest_products(vectors: DataFrame, is_query: Column, *, k: int = 10) -> Da
     tasks.  Only the ``POOL`` longest vectors visit the driver.
     """
     spark = vectors.sparkSession
-    usable = F.col("vector").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
-    known = cut_lineage(vectors.filter(usable).select(
+    usable = F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
+    known = cut_lineage(vectors.filter(usable).dropDuplicates(["vec_id", "vector"]).select(
         "vec_id", "vector", is_query.alias("is_query"),
         F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x).alias("length2")))
     total, n_queries, width = known.agg(F.count(F.lit(1)), F.count_if("is_query"), F.max(F.size("vector"))).first()

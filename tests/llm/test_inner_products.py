@@ -26,7 +26,8 @@ def test_search_equals_brute_force(spark, monkeypatch, block):
     pick = random.Random(block)
     rows = [(i, [int(pick.gauss(0, 900) * (1 + i % 7)) for _ in range(40)]) for i in range(400)]
     rows += [(i, rows[10][1]) for i in range(400, 460)] + [(460, None), (470, [None] * 40), (480, [0] * 40)]
-    frame = spark.createDataFrame([(*r, 1.0) for r in rows], "vec_id long, vector array<long>, score double")
+    repeated = rows + rows[:25] + [(None, rows[3][1])]   # repeated rows count once, a vector without id not at all
+    frame = spark.createDataFrame([(*r, 1.0) for r in repeated], "vec_id long, vector array<long>, score double")
     found = largest_products(frame, F.col("vec_id") % 10 == 0, k=10)
     assert sorted(map(tuple, found.collect())) == plain_search(rows, 10)
 
