@@ -86,9 +86,12 @@ def smoothed(counts: Column, parent: Column) -> Column:
     return F.zip_with(counts, parent, lambda n, p: (n + SMOOTHING * p) / total)
 
 
-def identify(rows: DataFrame, table: np.ndarray, languages: tuple[str, ...] = LANGUAGES) -> DataFrame:
+def identify(rows: DataFrame, table: np.ndarray, languages: tuple[str, ...] = LANGUAGES, *, sure: float = 0.99) -> DataFrame:
     """``rows`` with ``language`` and ``language_probability``.
 
+    A text counts as unknown if it is in none of the languages with a probability
+    of at least ``sure``, and as the likeliest language otherwise.
+
     ``rows`` has ``text``, ``declared`` (a language tag), ``suffix`` and ``host``;
     all may be null, and null hosts and suffixes share one prior.  A text without
     any letter or sign is judged by the other evidence alone.  Existing columns of
@@ -128,8 +131,10 @@ def identify(rows: DataFrame, table: np.ndarray, languages: tuple[str, ...] = LA
             salted, same & (F.col("_part") == F.col("_salt"))).drop("_part", "_salt")
     fused = F.zip_with(F.zip_with("_text", F.transform("_prior", lambda x: F.log(x)), lambda a, b: a + b),
                        F.element_at(tag_evidence, F.col("_declared")), lambda a, b: a + b)
+    # Unknown, the last class, stands aside unless it is sure.
+    chances = F.when(F.col("_chance")[n - 1] >= sure, F.col("_chance")).otherwise(F.slice("_chance", 1, n - 1))
     return (
-        joined.withColumn("_chance", shares(fused))
+        joined.withColumn("_chance", shares(fused)).withColumn("_chance", chances)
         .withColumn("language_probability", F.array_max("_chance"))
         .withColumn("language", F.element_at(F.array(*map(F.lit, classes)),
                                              F.array_position("_chance", F.col("language_probability")).cast("int")))
