@@ -18,16 +18,13 @@ from hemicycle.sources.landing import read_table
 from hemicycle.sources.storage import scratch_path
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-SURE = 0.99   # probability from which a text counts as no language at all
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a known language, with the identified language in ``lang``."""
     model = languages.text_model(spark, folder)
     found = languages.identify(languages.document_evidence(docs), model)
-    unknown = (F.col("language") == languages.UNKNOWN) & (F.col("language_probability") >= SURE)
-    named = F.when(F.col("language") == languages.UNKNOWN, F.col("lang")).otherwise(F.col("language"))
-    return found.filter(~unknown).withColumn("lang", named).select(COLUMNS)
+    return found.filter(F.col("language") != languages.UNKNOWN).withColumn("lang", F.col("language")).select(COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
