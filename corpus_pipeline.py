@@ -18,10 +18,22 @@ from hemicycle.sources.landing import read_table
 from hemicycle.sources.storage import scratch_path
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers 1,000 at a time, unless the session sets a number of its own.
+
+    Spark's usual 10,000 rows suit narrow rows; as whole texts they take much
+    memory outside the heap, once for each task and direction.
+    """
+    if spark.conf.get(BATCH_ROWS) == "10000":
+        spark.conf.set(BATCH_ROWS, "1000")
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a known language, with the identified language in ``lang``."""
+    bound_batches(spark)
     model = languages.text_model(spark, folder)
     found = languages.identify(languages.document_evidence(docs), model)
     return found.filter(F.col("language") != languages.UNKNOWN).withColumn("lang", F.col("language")).select(COLUMNS)
@@ -33,6 +45,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     Ids may be missing or repeated, so rows get numbers of their own.  They are
     written down, as a repeated task could number them differently.
     """
+    bound_batches(spark)
     path = scratch_path(spark, "numbered")
     docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")).write.parquet(path)
     rows = spark.read.parquet(path)
@@ -48,6 +61,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     A document of which nothing is left goes as a whole.
     """
+    bound_batches(spark)
     cut = suffix_dedup.remove_repeats(docs, length=50, keep=("lang", "source"), whole_characters=True)
     return (
         cut.withColumn("text", F.col("kept").cast("string"))
@@ -59,12 +73,14 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that repeat no benchmark item."""
+    bound_batches(spark)
     found = decontamination.with_leaks(docs, read_table(spark, folder, "benchmark"), "leaks")
     return found.filter(F.size("leaks") == 0).select(COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of all documents, packed into sequences of 1,024 tokens."""
+    bound_batches(spark)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return packing.pack_pieces(packing.token_pieces(docs, path))
 
