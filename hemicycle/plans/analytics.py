@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemicycle.operators import absences, activity, audit, flatten, groups
+from hemicycle.operators import absences, activity, audit, flatten, groups, outcomes
 from hemicycle.plans import ingest
 from hemicycle.sources import landing
 from hemicycle.sources.storage import written
@@ -143,6 +143,47 @@ BODY_TYPE_LABEL_COUNTS_SQL = ingest.over_body_conform(
 
 
 
+SCRUTIN_MARGIN_SQL = ingest.over_vote_flatten("""
+, counts AS (
+  SELECT uid_scrutin, arg_max({'d': dateScrutin, 't': titre}, {'l': landed_at, 'f': file_id}) AS h,
+    count(*) FILTER (WHERE vote_position = 'pour') AS n_pour, count(*) FILTER (WHERE vote_position = 'contre') AS n_contre,
+    count(*) FILTER (WHERE parDelegation) AS n_delegated
+  FROM vote_flatten JOIN (SELECT file_id, landed_at FROM vote_files) USING (file_id)
+  WHERE uid_scrutin IS NOT NULL GROUP BY uid_scrutin
+)
+SELECT uid_scrutin, h.d AS dateScrutin, h.t AS titre, n_pour, n_contre, n_delegated, abs(n_pour - n_contre) AS margin,
+  abs(n_pour - n_contre) < n_delegated AS within_delegated
+FROM counts
+""")
+
+GROUP_AGREEMENT_TREND_SQL = ingest.over_vote_flatten(GROUP_MAJORITIES_CTE + """
+, months AS (
+  SELECT uid_scrutin, date_trunc('month', min(dateScrutin))::DATE AS month FROM vote_flatten
+  WHERE organeRef_groupe IS NOT NULL AND vote_position IN ('pour', 'contre', 'abstention') GROUP BY uid_scrutin
+)
+SELECT a.organeRef_groupe AS groupe1, b.organeRef_groupe AS groupe2, month, count(*) AS n_both,
+  count(*) FILTER (WHERE a.majority = b.majority) AS n_same,
+  (count(*) FILTER (WHERE a.majority = b.majority))::DOUBLE / count(*) AS ratio
+FROM majorities a JOIN majorities b ON a.uid_scrutin = b.uid_scrutin AND a.organeRef_groupe < b.organeRef_groupe
+JOIN months m ON m.uid_scrutin = a.uid_scrutin
+WHERE a.majority IS NOT NULL AND b.majority IS NOT NULL AND month IS NOT NULL
+GROUP BY a.organeRef_groupe, b.organeRef_groupe, month
+""")
+
+MEMBER_WINNING_SIDE_SQL = ingest.over_vote_flatten("""
+, outcomes AS (
+  SELECT uid_scrutin, count(*) FILTER (WHERE vote_position = 'pour') > count(*) FILTER (WHERE vote_position = 'contre') AS adopted
+  FROM vote_flatten WHERE uid_scrutin IS NOT NULL GROUP BY uid_scrutin
+), own AS (
+  SELECT DISTINCT uid_scrutin, acteurRef, vote_position FROM vote_flatten
+  WHERE uid_scrutin IS NOT NULL AND acteurRef IS NOT NULL AND vote_position IN ('pour', 'contre')
+)
+SELECT acteurRef, count(*) AS n_considered, count(*) FILTER (WHERE (vote_position = 'pour') = adopted) AS n_won,
+  (count(*) FILTER (WHERE (vote_position = 'pour') = adopted))::DOUBLE / count(*) AS share
+FROM own JOIN outcomes USING (uid_scrutin) GROUP BY acteurRef
+""")
+
+
 def chamber_votes(spark: SparkSession, folder: str) -> DataFrame:
     """Vote rows with the chamber (``scrutin.organeRef``) of their document."""
     docs = landing.current_documents(landing.read_landing(spark, folder, "vote"))
@@ -159,6 +200,18 @@ def member_absence_streaks(spark: SparkSession, folder: str) -> DataFrame:
         "file_id", "landed_at", "chamber", "numero", "uid_scrutin", "dateScrutin", "acteurRef"), "attendance"))
 
 
+def scrutin_margin(spark: SparkSession, folder: str) -> DataFrame:
+    return outcomes.scrutin_margin(ingest.vote_flattened(spark, folder, ("file_id", "landed_at")).rows)
+
+
+def group_agreement_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return outcomes.group_agreement_trend(ingest.votes(spark, folder))
+
+
+def member_winning_side(spark: SparkSession, folder: str) -> DataFrame:
+    return outcomes.member_winning_side(ingest.votes(spark, folder))
+
+
 def group_position_by_scrutin(spark: SparkSession, folder: str) -> DataFrame:
     return groups.group_positions(ingest.votes(spark, folder))
 

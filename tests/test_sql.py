@@ -31,6 +31,9 @@ CASES = [
     ("group_cohesion", analytics.group_cohesion, analytics.GROUP_COHESION_SQL),
     ("member_group_loyalty", analytics.member_group_loyalty, analytics.MEMBER_GROUP_LOYALTY_SQL),
     ("dissent_votes", analytics.dissent_votes, analytics.DISSENT_VOTES_SQL),
+    ("scrutin_margin", analytics.scrutin_margin, analytics.SCRUTIN_MARGIN_SQL),
+    ("group_agreement_trend", analytics.group_agreement_trend, analytics.GROUP_AGREEMENT_TREND_SQL),
+    ("member_winning_side", analytics.member_winning_side, analytics.MEMBER_WINNING_SIDE_SQL),
     ("co_presence", pairs.co_presence, pairs.CO_PRESENCE_SQL),
     ("co_agreement", pairs.co_agreement, pairs.CO_AGREEMENT_SQL),
     ("co_votes", pairs.co_votes, pairs.CO_VOTES_SQL),
