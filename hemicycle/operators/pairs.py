@@ -31,7 +31,6 @@ from hemicycle.sources.storage import cut_lineage
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EXPRESSED = ["pour", "contre", "abstention"]
-POSITIONS = EXPRESSED + ["nonVotant"]
 DEFAULT_BLOCK_ROWS = 2048
 SCRUTINS = 1024
 COUNTS = ["n"] + [f"n_{p}" for p in EXPRESSED]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -196,7 +195,3 @@ def votes_mandate_as_of(spark: SparkSession, folder: str) -> DataFrame:
 def votes_enriched_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Every vote with member attributes and all voting-group attributes."""
     return enrich.enrich_votes(votes(spark, folder), members(spark, folder), bodies(spark, folder), wide=True)
-
-
-def union_all(dfs: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), dfs)
