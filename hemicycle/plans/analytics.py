@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemicycle.operators import absences, activity, audit, flatten, groups, outcomes
+from hemicycle.operators import absences, activity, audit, coalitions, flatten, groups, outcomes, titles
 from hemicycle.plans import ingest
 from hemicycle.sources import landing
 from hemicycle.sources.storage import written
@@ -183,6 +183,55 @@ SELECT acteurRef, count(*) AS n_considered, count(*) FILTER (WHERE (vote_positio
 FROM own JOIN outcomes USING (uid_scrutin) GROUP BY acteurRef
 """)
 
+# Roll calls with a vote for or against, and their outcome; a document's header fields by roll call.
+OUTCOMES_CTE = """
+, outcomes AS (
+  SELECT uid_scrutin, count(*) FILTER (WHERE vote_position = 'pour') AS n_pour,
+    count(*) FILTER (WHERE vote_position = 'contre') AS n_contre
+  FROM vote_flatten WHERE uid_scrutin IS NOT NULL AND vote_position IN ('pour', 'contre') GROUP BY uid_scrutin
+), headers AS (
+  SELECT uid_scrutin, arg_max({'chamber': json_extract_string(ltrim(content, chr(65279)), '$.scrutin.organeRef'),
+      'day': dateScrutin, 'titre': titre}, {'l': landed_at, 'f': file_id}) AS h
+  FROM (SELECT DISTINCT file_id, uid_scrutin, dateScrutin, titre FROM vote_flatten) JOIN vote_files USING (file_id)
+  WHERE uid_scrutin IS NOT NULL GROUP BY uid_scrutin
+)
+"""
+
+PIVOTAL_GROUPS_SQL = ingest.over_vote_flatten(OUTCOMES_CTE + """
+, own AS (
+  SELECT uid_scrutin, organeRef_groupe, count(*) FILTER (WHERE vote_position = 'pour') AS p,
+    count(*) FILTER (WHERE vote_position = 'contre') AS c
+  FROM vote_flatten WHERE organeRef_groupe IS NOT NULL AND vote_position IN ('pour', 'contre') GROUP BY ALL
+), judged AS (
+  SELECT organeRef_groupe, (n_pour > n_contre) <> (n_pour - p > n_contre - c) AS pivotal FROM own JOIN outcomes USING (uid_scrutin)
+)
+SELECT organeRef_groupe, count(*) AS n_scrutins, count(*) FILTER (WHERE pivotal) AS n_pivotal,
+  (count(*) FILTER (WHERE pivotal))::DOUBLE / count(*) AS share
+FROM judged GROUP BY organeRef_groupe
+""")
+
+WINNING_COALITIONS_SQL = ingest.over_vote_flatten(GROUP_MAJORITIES_CTE + OUTCOMES_CTE + """
+, sets AS (
+  SELECT o.uid_scrutin, n_pour > n_contre AS adopted, count(organeRef_groupe)::INTEGER AS n_groups,
+    coalesce(string_agg(organeRef_groupe, ',' ORDER BY organeRef_groupe), '') AS coalition
+  FROM outcomes o LEFT JOIN majorities m
+    ON m.uid_scrutin = o.uid_scrutin AND majority = CASE WHEN n_pour > n_contre THEN 'pour' ELSE 'contre' END
+  GROUP BY ALL
+)
+SELECT h.chamber AS chamber, adopted, coalition, n_groups, count(*) AS n_scrutins, min(h.day) AS first_date, max(h.day) AS last_date
+FROM sets JOIN headers USING (uid_scrutin) GROUP BY ALL
+""")
+
+# Accents are combining marks after decomposition; DuckDB's strip_accents removes them.
+TITLE_WORD_POSITIONS_SQL = ingest.over_vote_flatten(GROUP_MAJORITIES_CTE + OUTCOMES_CTE + """
+, words AS (
+  SELECT uid_scrutin, unnest(list_distinct(regexp_extract_all(lower(strip_accents(h.titre)), '\\pL+'))) AS word FROM headers
+)
+SELECT word, organeRef_groupe, count(*) AS n_scrutins, count(*) FILTER (WHERE majority = 'pour') AS n_pour,
+  count(*) FILTER (WHERE majority = 'contre') AS n_contre, count(*) FILTER (WHERE majority = 'abstention') AS n_abstention
+FROM words JOIN majorities USING (uid_scrutin) GROUP BY ALL
+""")
+
 
 def chamber_votes(spark: SparkSession, folder: str) -> DataFrame:
     """Vote rows with the chamber (``scrutin.organeRef``) of their document."""
@@ -193,9 +242,7 @@ def chamber_votes(spark: SparkSession, folder: str) -> DataFrame:
 
 def member_absence_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """Per member and chamber, the longest run of consecutive roll calls without the member."""
-    docs = landing.current_documents(landing.read_landing(spark, folder, "vote"))
-    header = [flatten.at(F.col("doc"), f"$.scrutin.{field}").alias(name) for field, name in (("organeRef", "chamber"), ("numero", "numero"))]
-    rows = flatten.flatten_votes(docs, ["file_id", "landed_at"], extra=header).rows
+    rows = versioned_votes(spark, folder, chamber="organeRef", numero="numero")
     return absences.absence_streaks(written(rows.select(
         "file_id", "landed_at", "chamber", "numero", "uid_scrutin", "dateScrutin", "acteurRef"), "attendance"))
 
@@ -204,6 +251,30 @@ def scrutin_margin(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.scrutin_margin(ingest.vote_flattened(spark, folder, ("file_id", "landed_at")).rows)
 
 
+def pivotal_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return coalitions.pivotal_groups(ingest.votes(spark, folder))
+
+
+def versioned_votes(spark: SparkSession, folder: str, **header: str) -> DataFrame:
+    """Vote rows with their document's ``file_id`` and ``landed_at``, and the ``scrutin`` fields that ``header`` names."""
+    docs = landing.current_documents(landing.read_landing(spark, folder, "vote"))
+    extra = [flatten.at(F.col("doc"), f"$.scrutin.{field}").alias(name) for name, field in header.items()]
+    return flatten.flatten_votes(docs, ["file_id", "landed_at"], extra=extra).rows
+
+
+def winning_coalitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per chamber, the sets of voting groups that prevailed together, and how often."""
+    rows = versioned_votes(spark, folder, chamber="organeRef").select(
+        "file_id", "landed_at", "chamber", "uid_scrutin", "dateScrutin", "organeRef_groupe", "vote_position")
+    return coalitions.winning_coalitions(written(rows, "sides"))
+
+
+def title_word_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per word of roll-call titles and voting group, how often the group took each position."""
+    rows = versioned_votes(spark, folder).select("file_id", "landed_at", "uid_scrutin", "titre", "organeRef_groupe", "vote_position")
+    return titles.word_positions(written(rows, "titles"))
+
+
 def group_agreement_trend(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.group_agreement_trend(ingest.votes(spark, folder))
 

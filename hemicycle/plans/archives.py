@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hemicycle.functions.text import base_name
 from hemicycle.operators import flatten
 from hemicycle.plans import ingest
-from hemicycle.sources import archives
+from hemicycle.sources import archives, landing
 from hemicycle.sources.storage import folder_key, output_path, publish, written
 
 CARRY = ["archive_id", "base_name"]
@@ -46,3 +47,25 @@ def archive_vote_flatten(spark: SparkSession, folder: str) -> DataFrame:
     rows = flatten.all_votes(_folder(spark, folder, "vote"), CARRY)
     voters = rows.filter(F.col("vote_position").isNotNull() | F.col("reason").isNotNull())
     return ingest.split_rejected(folder, "archive_vote_flatten", voters, [*CARRY, *flatten.VOTE_COLUMNS], CARRY)
+
+
+def all_source_votes(spark: SparkSession, folder: str) -> DataFrame:
+    """One votes table from landed vote files and vote archives, with a quarantine table.
+
+    Archives extract into the folder where files land, so documents with one base
+    name are versions of each other and only the latest is read.  At equal times a
+    file is later than an archive entry, then the larger id.  Its rejection brings
+    no older version back.
+    """
+    times = landing.read_table(spark, folder, "landing_archives").select("archive_id", "landed_at")
+    entries = _folder(spark, folder, "vote").join(times, "archive_id").select(
+        F.lit("archive").alias("source"), F.col("archive_id").alias("source_id"), "base_name", "landed_at", "content")
+    files = landing.read_landing(spark, folder, "vote").filter(F.col("path").endswith(".json")).select(
+        F.lit("file").alias("source"), F.col("file_id").alias("source_id"), base_name(F.col("path")).alias("base_name"), "landed_at", "content")
+    versions = written(files.unionByName(entries), "vote_versions")   # archives are unpacked once
+    version = ["landed_at", "source", "source_id"]                    # 'file' sorts after 'archive'
+    newest = versions.groupBy("base_name").agg(F.max(F.struct(*version)).alias("v")).select("base_name", "v.*")
+    rows = flatten.all_votes(versions.join(newest, ["base_name", *version], "left_semi"), ["source", "source_id", "base_name"])
+    voters = rows.filter(F.col("vote_position").isNotNull() | F.col("reason").isNotNull())
+    return ingest.split_rejected(folder, "all_source_votes", voters, ["source", "source_id", *flatten.VOTE_COLUMNS],
+                                 ["source", "source_id", "base_name"])

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemicycle.operators import pairs as P
-from hemicycle.plans import ingest
-from hemicycle.sources.storage import published
+from hemicycle.plans import analytics, ingest
+from hemicycle.sources.storage import published, written
 
 # DuckDB SQL over the landed tables: pair co-presence by brute-force self-join.
 CO_PRESENCE_SQL = ingest.over_vote_flatten("""
@@ -72,6 +72,25 @@ LIMIT 200
 """)
 
 
+# DuckDB SQL: the brute-force pair counts, split by the vote type of the roll call's document.
+PAIR_AGREEMENT_BY_TOPIC_SQL = ingest.over_vote_flatten(", " + ingest.MEMBER_CONFORM_CTES + """
+, types AS (
+  SELECT uid_scrutin, arg_max({'t': json_extract_string(ltrim(content, chr(65279)), '$.scrutin.typeVote.codeTypeVote')},
+    {'l': landed_at, 'f': file_id}) AS h
+  FROM (SELECT DISTINCT file_id, uid_scrutin FROM vote_flatten WHERE acteurRef IS NOT NULL) JOIN vote_files USING (file_id)
+  WHERE uid_scrutin IS NOT NULL GROUP BY uid_scrutin
+), ballots AS (
+  SELECT uid_scrutin, acteurRef, vote_position FROM vote_flatten WHERE uid_scrutin IS NOT NULL AND acteurRef IS NOT NULL
+), counted AS (
+  SELECT h.t AS type_vote, a.acteurRef AS acteur1, b.acteurRef AS acteur2, count(*) AS nb_votes_tot,
+    count(*) FILTER (WHERE a.vote_position = b.vote_position AND a.vote_position <> 'nonVotant') AS nb_votes_semblables
+  FROM ballots a JOIN ballots b ON a.uid_scrutin = b.uid_scrutin AND a.acteurRef < b.acteurRef
+  JOIN types t ON t.uid_scrutin = a.uid_scrutin GROUP BY ALL
+)
+SELECT type_vote, acteur1, m1.id_par_pol AS parti1_id, acteur2, m2.id_par_pol AS parti2_id, nb_votes_semblables, nb_votes_tot,
+  nb_votes_semblables::DOUBLE / nb_votes_tot AS ratio
+FROM counted LEFT JOIN member_conform m1 ON m1.uid = acteur1 LEFT JOIN member_conform m2 ON m2.uid = acteur2
+""")
 
 
 def co_presence(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,6 +135,26 @@ def party_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
     return P.party_pair_affinity(pairs)
 
 
+def pair_agreement_by_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Shared and alike votes per pair of members and type of vote, with both parties.
+
+    If several documents hold a roll call, the one landed last gives its type.
+    """
+    rows = written(analytics.versioned_votes(spark, folder, type_vote="typeVote.codeTypeVote").filter(
+        F.col("acteurRef").isNotNull() & F.col("uid_scrutin").isNotNull()).select(
+        "file_id", "landed_at", "type_vote", "uid_scrutin", "acteurRef", "vote_position"), "typed_votes")
+    # A missing type is a type of its own, but pairs are only counted under keys that are not null.
+    kind = F.coalesce(F.concat(F.lit("="), "type_vote"), F.lit(""))
+    types = rows.groupBy("uid_scrutin").agg(F.max_by(kind, F.struct("landed_at", "file_id")).alias("kind"))
+    counts = P.pair_counts(rows.drop("type_vote").join(types, "uid_scrutin"), group=["kind"])
+    parties = ingest.members(spark, folder).select("uid", "id_par_pol")
+    for n in ("1", "2"):
+        counts = counts.join(parties.toDF(f"acteur{n}", f"parti{n}_id"), f"acteur{n}", "left")
+    return counts.select(
+        F.when(F.col("kind") != "", F.substring("kind", 2, 1 << 30)).alias("type_vote"), "acteur1", "parti1_id", "acteur2", "parti2_id",
+        "nb_votes_semblables", "nb_votes_tot", (F.col("nb_votes_semblables") / F.col("nb_votes_tot")).alias("ratio"))
+
+
 def co_votes_by_year(spark: SparkSession, folder: str) -> DataFrame:
     v = ingest.votes(spark, folder).filter(F.col("dateScrutin").isNotNull()).withColumn(
         "year", F.year("dateScrutin").cast("int"))

@@ -34,6 +34,10 @@ CASES = [
     ("scrutin_margin", analytics.scrutin_margin, analytics.SCRUTIN_MARGIN_SQL),
     ("group_agreement_trend", analytics.group_agreement_trend, analytics.GROUP_AGREEMENT_TREND_SQL),
     ("member_winning_side", analytics.member_winning_side, analytics.MEMBER_WINNING_SIDE_SQL),
+    ("pivotal_groups", analytics.pivotal_groups, analytics.PIVOTAL_GROUPS_SQL),
+    ("winning_coalitions", analytics.winning_coalitions, analytics.WINNING_COALITIONS_SQL),
+    ("title_word_positions", analytics.title_word_positions, analytics.TITLE_WORD_POSITIONS_SQL),
+    ("pair_agreement_by_topic", pairs.pair_agreement_by_topic, pairs.PAIR_AGREEMENT_BY_TOPIC_SQL),
     ("co_presence", pairs.co_presence, pairs.CO_PRESENCE_SQL),
     ("co_agreement", pairs.co_agreement, pairs.CO_AGREEMENT_SQL),
     ("co_votes", pairs.co_votes, pairs.CO_VOTES_SQL),
