@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemicycle.operators import absences, activity, audit, coalitions, flatten, groups, outcomes, titles
+from hemicycle.operators import absences, activity, audit, coalitions, flatten, groups, mandates, outcomes, titles
 from hemicycle.plans import ingest
 from hemicycle.sources import landing
 from hemicycle.sources.storage import written
@@ -269,6 +269,19 @@ def winning_coalitions(spark: SparkSession, folder: str) -> DataFrame:
     return coalitions.winning_coalitions(written(rows, "sides"))
 
 
+def group_seat_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of members of every voting group over time, from their mandates."""
+    return mandates.seat_history(mandates.member_terms(ingest.member_documents(spark, folder)))
+
+
+def full_attendance_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Roll calls with the outcome they had, and the one with every absent member voting like their group."""
+    rows = versioned_votes(spark, folder, chamber="organeRef").select(
+        "file_id", "landed_at", "chamber", "uid_scrutin", "dateScrutin", "organeRef_groupe", "acteurRef", "vote_position")
+    terms = mandates.member_terms(ingest.member_documents(spark, folder))
+    return mandates.full_attendance(written(rows, "attendance"), written(terms, "terms"))
+
+
 def title_word_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Per word of roll-call titles and voting group, how often the group took each position."""
     rows = versioned_votes(spark, folder).select("file_id", "landed_at", "uid_scrutin", "titre", "organeRef_groupe", "vote_position")

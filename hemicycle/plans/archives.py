@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemicycle.functions.text import base_name
-from hemicycle.operators import flatten
+from hemicycle.operators import flatten, versions
 from hemicycle.plans import ingest
+from hemicycle.plans.loads import ARCHIVED
 from hemicycle.sources import archives, landing
 from hemicycle.sources.storage import folder_key, output_path, publish, written
 
@@ -69,3 +70,27 @@ def all_source_votes(spark: SparkSession, folder: str) -> DataFrame:
     voters = rows.filter(F.col("vote_position").isNotNull() | F.col("reason").isNotNull())
     return ingest.split_rejected(folder, "all_source_votes", voters, ["source", "source_id", *flatten.VOTE_COLUMNS],
                                  ["source", "source_id", "base_name"])
+
+
+def archive_document_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every archived document with its status against the version that landed before it, in an archive or as a file.
+
+    New and changed documents are written as a table of their own, by folder, for
+    loads that process only those.
+    """
+    times = landing.read_table(spark, folder, "landing_archives").select("archive_id", "landed_at")
+    entries = written(extracted(spark, folder).join(times, "archive_id"), "entries")
+    digest = versions.content_digest(F.col("content")).alias("digest")
+    known = entries.select("folder", "base_name", "landed_at", F.lit("archive").alias("source"), F.col("archive_id").alias("id"), digest)
+    names = entries.select("folder", "base_name").distinct()
+    for source, name in ARCHIVED.items():
+        files = landing.read_landing(spark, folder, source).filter(F.col("path").endswith(".json")).withColumn("folder", F.lit(name)) \
+            .withColumn("base_name", base_name(F.col("path"))).join(names, ["folder", "base_name"], "left_semi")   # others need no parsing
+        known = known.unionByName(files.select("folder", "base_name", "landed_at", F.lit("file").alias("source"), F.col("file_id").alias("id"), digest))
+    changes = written(versions.document_changes(known).filter(F.col("source") == "archive").select(
+        F.col("id").alias("archive_id"), "folder", "base_name", "status", "previous_source", "previous_id"), "changes")
+    key = ["archive_id", "folder", "base_name"]
+    documents = output_path(spark, "tables", folder_key(folder), "archive_document_changes")
+    publish({documents: entries.join(changes.filter(F.col("status") != "unchanged"), key).select(*key, "status", "content")},
+            partition_by={documents: ["folder"]})
+    return changes

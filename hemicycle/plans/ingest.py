@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemicycle.operators import conform, deltas, enrich, flatten, mandates
+from hemicycle.operators import conform, deltas, enrich, fields, flatten, mandates
 from hemicycle.sources import landing
 from hemicycle.sources.storage import folder_key, output_path, publish, published, written
 
@@ -139,6 +139,13 @@ def doc_path_filters(spark: SparkSession, folder: str) -> DataFrame:
     return landing.classify_paths(spark, folder)
 
 
+def json_field_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field of the landed documents, superseded ones included, with its value types and counts."""
+    documents = [landing.read_landing(spark, folder, source).filter(landing.is_document_path(F.col("path"))).select(
+        F.lit(source).alias("source"), "landed_at", "content") for source in landing.LANDING_TABLES]
+    return fields.field_inventory(documents[0].unionByName(documents[1]).unionByName(documents[2]))
+
+
 def members(spark: SparkSession, folder: str) -> DataFrame:
     """One row per member uid from its latest landed accepted document."""
     return conform.conform_members(member_flattened(spark, folder).rows)
@@ -185,10 +192,14 @@ def votes_delta_export(spark: SparkSession, folder: str, since: dt.datetime = dt
         flatten.flatten_votes(gone, []).rows, flatten.flatten_votes(new, []).rows))
 
 
+def member_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed document of every row of the member table."""
+    return landing.read_landing(spark, folder, "member").join(members(spark, folder).select("file_id"), "file_id", "left_semi")
+
+
 def votes_mandate_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Every vote with the group and party that the member's mandates named on its day."""
-    current = landing.read_landing(spark, folder, "member").join(members(spark, folder).select("file_id"), "file_id", "left_semi")
-    return mandates.votes_as_of(votes(spark, folder), current).select(
+    return mandates.votes_as_of(votes(spark, folder), member_documents(spark, folder)).select(
         "uid_scrutin", "dateScrutin", "organeRef_groupe", "acteurRef", "vote_position", "id_gp_at_vote", "id_par_pol_at_vote")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemicycle.operators import pairs as P
+from hemicycle.operators import profiles
 from hemicycle.plans import analytics, ingest
 from hemicycle.sources.storage import published, written
 
@@ -91,6 +92,21 @@ SELECT type_vote, acteur1, m1.id_par_pol AS parti1_id, acteur2, m2.id_par_pol AS
   nb_votes_semblables::DOUBLE / nb_votes_tot AS ratio
 FROM counted LEFT JOIN member_conform m1 ON m1.uid = acteur1 LEFT JOIN member_conform m2 ON m2.uid = acteur2
 """)
+# DuckDB SQL: the member table with what the statements for participation, loyalty and pairs say of each member.
+MEMBER_PROFILES_SQL = ingest.over_vote_flatten(CO_VOTES_CTES + f"""
+, participation AS ({analytics.MEMBER_PARTICIPATION_SQL}), loyalty AS ({analytics.MEMBER_GROUP_LOYALTY_SQL})
+, across AS (
+  SELECT acteur1 AS uid, acteur2 AS ally, nb_votes_semblables AS sim, nb_votes_tot AS tot FROM co_votes WHERE parti1_id <> parti2_id
+  UNION ALL SELECT acteur2, acteur1, nb_votes_semblables, nb_votes_tot FROM co_votes WHERE parti1_id <> parti2_id
+), allies AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY uid ORDER BY sim DESC, ally) AS rn FROM across) WHERE rn = 1
+)
+SELECT m.uid, m.prenom, m.nom, m.profession, m.id_gp, g.libelle AS gp_libelle, m.id_par_pol, p.libelle AS parti_libelle,
+  coalesce(v.n_scrutins, 0) AS n_scrutins, v.first_date, v.last_date, l.loyalty,
+  a.ally AS ally_uid, a.sim AS ally_semblables, a.tot AS ally_tot
+FROM member_conform m LEFT JOIN body_conform g ON g.uid = m.id_gp AND g.codeType = 'GP' LEFT JOIN parties p ON p.uid = m.id_par_pol
+LEFT JOIN participation v ON v.acteurRef = m.uid LEFT JOIN loyalty l ON l.acteurRef = m.uid LEFT JOIN allies a ON a.uid = m.uid
+""")
 
 
 def co_presence(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,6 +171,12 @@ def pair_agreement_by_topic(spark: SparkSession, folder: str) -> DataFrame:
         "nb_votes_semblables", "nb_votes_tot", (F.col("nb_votes_semblables") / F.col("nb_votes_tot")).alias("ratio"))
 
 
+def member_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of member profiles."""
+    votes, members = written(ingest.votes(spark, folder), "votes"), written(ingest.members(spark, folder), "members")
+    return published(folder, "member_profiles", profiles.member_profiles(votes, members, ingest.bodies(spark, folder)))
+
+
 def co_votes_by_year(spark: SparkSession, folder: str) -> DataFrame:
     v = ingest.votes(spark, folder).filter(F.col("dateScrutin").isNotNull()).withColumn(
         "year", F.year("dateScrutin").cast("int"))

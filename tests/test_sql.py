@@ -38,6 +38,7 @@ CASES = [
     ("winning_coalitions", analytics.winning_coalitions, analytics.WINNING_COALITIONS_SQL),
     ("title_word_positions", analytics.title_word_positions, analytics.TITLE_WORD_POSITIONS_SQL),
     ("pair_agreement_by_topic", pairs.pair_agreement_by_topic, pairs.PAIR_AGREEMENT_BY_TOPIC_SQL),
+    ("member_profiles", pairs.member_profiles, pairs.MEMBER_PROFILES_SQL),
     ("co_presence", pairs.co_presence, pairs.CO_PRESENCE_SQL),
     ("co_agreement", pairs.co_agreement, pairs.CO_AGREEMENT_SQL),
     ("co_votes", pairs.co_votes, pairs.CO_VOTES_SQL),
