@@ -41,3 +41,19 @@ def test_ideal_points_recover_member_order(spark):
     assert abs(rho) > 0.95
     scores = np.array([out[i]["ideal_point"] for i in ids])
     assert abs(scores.mean()) < 0.1
+
+
+def test_blocs_follow_positions_not_attendance(spark):
+    """Two made-up camps that mostly oppose each other; in both, half of the members are rarely there."""
+    rng = random.Random(3)
+    rows = []
+    for s in range(60):
+        for m in range(40):
+            if rng.random() < (0.9 if m % 4 < 2 else 0.25):
+                agrees = rng.random() < 0.9
+                rows.append((f"VT{s}", f"PA{m}", "pour" if (m % 2 == s % 2) == agrees else "contre"))
+    votes = spark.createDataFrame(rows, "uid_scrutin string, acteurRef string, vote_position string")
+    blocs = {r["acteurRef"]: r["bloc"] for r in models.kmeans_blocs(votes, 2).collect()}
+    assert len(blocs) == 40
+    camps = [{blocs[f"PA{m}"] for m in range(camp, 40, 2)} for camp in (0, 1)]
+    assert sorted(map(len, camps)) == [1, 1] and camps[0] != camps[1]
