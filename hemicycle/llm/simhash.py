@@ -59,13 +59,17 @@ def fingerprints(documents: DataFrame, words_per_shingle: int) -> DataFrame:
 
 
 def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
-    """Pairs (``a`` < ``b``) of distinct fingerprints that differ in at most ``max_bits`` bits."""
+    """Pairs (``a`` < ``b``) of distinct fingerprints that differ in at most ``max_bits`` bits.
+
+    The planner takes the postings for no larger than the fingerprints they are made
+    of, so it would broadcast tables that outgrow the driver.  They are merged instead.
+    """
     masks = [sum(0xFF << 8 * p for p in kept) for kept in combinations(range(8), 8 - max_bits)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     postings = distinct.select(
         "fingerprint", F.posexplode(F.array(*[F.lit(m).cast("long") for m in signed])).alias("positions", "mask"),
     ).select("fingerprint", "positions", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bytes"))
-    a, b = postings.alias("a"), postings.alias("b")
+    a, b = postings.alias("a"), postings.alias("b").hint("merge")
     near = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))) <= max_bits
     return (
         a.join(b, (F.col("a.positions") == F.col("b.positions")) & (F.col("a.bytes") == F.col("b.bytes"))

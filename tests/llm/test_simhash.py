@@ -5,7 +5,7 @@ import re
 
 import xxhash
 
-from hemicycle.llm.simhash import near_duplicate_components
+from hemicycle.llm.simhash import fingerprint_links, near_duplicate_components
 
 
 def plain_fingerprint(text):
@@ -67,3 +67,11 @@ def test_rows_without_id_carry_links(spark):
 
 def test_empty_table(spark):
     assert near_duplicate_components(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_postings_are_never_broadcast(spark, capsys):
+    marks = spark.createDataFrame([(1,), (3,), (1 << 40,)], "fingerprint long")
+    links = fingerprint_links(marks, 2)
+    assert [(r["a"], r["b"]) for r in links.collect()] == [(1, 3), (1, 1 << 40)]
+    links.explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
