@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from hemicycle.operators import sketches
+from hemicycle.operators import models, sketches
 
 
 @pytest.fixture(scope="module")
@@ -19,3 +19,10 @@ def test_similar_pairs_merge_the_sets_of_votes(votes, capsys):
     capsys.readouterr()
     found.explain()
     assert not re.search(r"BroadcastHashJoin \[acteur2#\d+, e#", capsys.readouterr().out)
+
+
+def test_blocs_merge_votes_with_centres(votes, capsys):
+    x = models.vote_matrix(votes)
+    norms = x.selectExpr("acteurRef", "x * x AS xn", "1 AS n_votes")
+    models._assign(x, norms, x.selectExpr("0 AS bloc", "uid_scrutin", "x AS c"), 1).explain()
+    assert not re.search(r"BroadcastHashJoin \[uid_scrutin#", capsys.readouterr().out)
