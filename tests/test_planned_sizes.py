@@ -26,3 +26,8 @@ def test_blocs_merge_votes_with_centres(votes, capsys):
     norms = x.selectExpr("acteurRef", "x * x AS xn", "1 AS n_votes")
     models._assign(x, norms, x.selectExpr("0 AS bloc", "uid_scrutin", "x AS c"), 1).explain()
     assert not re.search(r"BroadcastHashJoin \[uid_scrutin#", capsys.readouterr().out)
+
+
+def test_ideal_points_plan_with_real_sizes(votes, capsys):
+    models.ideal_points(votes).explain("cost")
+    assert not re.search(r"sizeInBytes=[\d.]+E\+", capsys.readouterr().out)
