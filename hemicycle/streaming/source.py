@@ -11,8 +11,11 @@ from hemicycle.sources.landing import LANDING_TABLES
 from hemicycle.sources.storage import folder_key, output_path
 
 
-def read_landing_stream(spark: SparkSession, folder: str, source: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream the landing table of ``source``, one file or a folder of part files, oldest file first."""
+def read_landing_stream(spark: SparkSession, folder: str, source: str, files_per_trigger: int = 256) -> DataFrame:
+    """Stream the landing table of ``source``, one file or a folder of part files, oldest file first.
+
+    A batch of one file would keep few cores busy and pay a batch's fixed cost for each file.
+    """
     name = LANDING_TABLES[source]
     schema = spark.read.parquet(os.path.join(folder, f"{name}.parquet")).schema
     # As a pattern the path may name a file; a plain path has to be a folder.
