@@ -30,9 +30,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _accepted_vote_docs(stream: DataFrame) -> DataFrame:
-    docs = stream.filter(F.col("path").endswith(".json"))
-    p = flatten.parsed(docs).withColumn("reason", flatten.vote_reason(F.col("doc")))
-    return p
+    return flatten.checked_votes(stream.filter(F.col("path").endswith(".json")))
 
 
 # ------------------------------------------------------------------ vote flatten
@@ -41,9 +39,8 @@ def stream_vote_flatten(spark: SparkSession, folder: str) -> DataFrame:
     """Append the vote rows of every accepted landed vote file exactly once; rejected files to quarantine."""
     root = stream_paths(spark, "vote_flatten", folder)
     p = _accepted_vote_docs(read_landing_stream(spark, folder, "vote"))
-    rows = p.filter(F.col("reason").isNull()).select(
-        "file_id", "landed_at", *flatten.vote_header(F.col("doc")), F.inline(flatten.vote_voters(F.col("doc")))
-    ).select("file_id", "landed_at", *flatten.VOTE_COLUMNS)
+    rows = flatten.one_row_per_voter(p, ["file_id", "landed_at", *flatten.vote_header(F.col("doc"))]) \
+        .filter(F.col("vote_position").isNotNull()).select("file_id", "landed_at", *flatten.VOTE_COLUMNS)
     quarantine = p.filter(F.col("reason").isNotNull()).select("file_id", "landed_at", "path", "reason")
     q1 = (rows.writeStream.format("parquet").option("checkpointLocation", f"{root}/_checkpoints/rows")
           .trigger(availableNow=True).start(f"{root}/rows"))
