@@ -2,10 +2,10 @@
 
 Stateless jobs (vote flatten, late files) write to file sinks, whose commit
 log gives exactly-once output across restarts.  Stateful jobs keep per-key
-state in the checkpoint with ``applyInPandasWithState`` (roll-call summaries,
-member changes) or add what a batch changes to a log under the batch id, which a
-replayed batch writes again (pair counts with retraction of corrected roll
-calls).  Every job is run with an ``availableNow`` trigger, processes what has
+state in the checkpoint, with an aggregate (roll-call summaries) or
+``applyInPandasWithState`` (member changes), or add what a batch changes to a
+log under the batch id, which a replayed batch writes again (pair counts with
+retraction of corrected roll calls).  Every job is run with an ``availableNow`` trigger, processes what has
 landed, and returns its output.
 """
 
@@ -78,41 +78,33 @@ def stream_late_files(spark: SparkSession, folder: str, threshold_hours: float =
 # ------------------------------------------------------------------ roll-call summaries
 
 SUMMARY_FIELDS = ["n_pour", "n_contre", "n_abstention", "n_non_votant"]
-SUMMARY_SCHEMA = ("uid_scrutin string, dateScrutin date, n_pour bigint, n_contre bigint, n_abstention bigint, "
-                  "n_non_votant bigint, file_id bigint, landed_at timestamp")
-SUMMARY_STATE = "landed_us long, file_id long"
 
 
 def _document_counts(p: DataFrame) -> DataFrame:
-    voters = flatten.vote_voters(F.col("doc"))
+    """One row per accepted document that names its roll call, with its voters by position."""
+    positions = flatten.vote_voters(F.col("doc"), F.col("_groups"))["vote_position"]
+    # A one-element generator, so that the voters are read once for all four counts.
+    accepted = p.filter(F.col("reason").isNull()).select("*", F.explode(F.array(positions)).alias("_positions"))
 
     def n(pos: str) -> F.Column:
-        return F.size(F.filter(voters, lambda v: v["vote_position"] == F.lit(pos))).cast("bigint")
+        return F.size(F.filter("_positions", lambda v: v == F.lit(pos))).cast("bigint")
 
-    return p.filter(F.col("reason").isNull()).select(
+    return accepted.select(
         *flatten.vote_header(F.col("doc"))[:2], n("pour").alias("n_pour"), n("contre").alias("n_contre"),
         n("abstention").alias("n_abstention"), n("nonVotant").alias("n_non_votant"), "file_id", "landed_at",
     ).filter(F.col("uid_scrutin").isNotNull())
 
 
-def _latest_version(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf["landed_us"] = pd.to_datetime(pdf["landed_at"], utc=True).astype("int64") // 1000
-    best = pdf.sort_values(["landed_us", "file_id"]).iloc[-1]
-    if state.exists:
-        cur_us, cur_id = state.get
-        if (int(best["landed_us"]), int(best["file_id"])) <= (cur_us, cur_id):
-            return
-    state.update((int(best["landed_us"]), int(best["file_id"])))
-    yield best.drop(labels=["landed_us"]).to_frame().T.astype(pdf.drop(columns=["landed_us"]).dtypes.to_dict())
+def _latest_counts(p: DataFrame) -> DataFrame:
+    """The counts of each roll call's latest version; in a stream they are the state of the aggregate."""
+    counts = _document_counts(p)
+    return latest_row_per(counts, "uid_scrutin", [c for c in counts.columns if c != "uid_scrutin"])
 
 
 def stream_scrutin_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per roll call, the position counts of its latest accepted version, kept current as files stream in."""
     root = stream_paths(spark, "scrutin_summary", folder)
-    counts = _document_counts(_accepted_vote_docs(read_landing_stream(spark, folder, "vote")))
-    updates = counts.groupBy("uid_scrutin").applyInPandasWithState(
-        _latest_version, SUMMARY_SCHEMA, SUMMARY_STATE, "update", GroupStateTimeout.NoTimeout)
+    updates = _latest_counts(_accepted_vote_docs(read_landing_stream(spark, folder, "vote")))
     q = (updates.writeStream.outputMode("update")
          .foreachBatch(lambda batch, _: merge_versions(f"{root}/summary", batch, "uid_scrutin"))
          .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start())

@@ -1,8 +1,10 @@
-"""Streams deal documents out to all cores."""
+"""Streams deal documents out to all cores, and parse and sum them up without Python."""
 
+from hemicycle.operators import flatten
+from hemicycle.streaming import jobs
 from hemicycle.streaming.source import read_landing_stream, run_until_caught_up
 from pyspark.sql import functions as F
-from test_parsing_work import vote_files
+from test_parsing_work import plan, vote_files
 
 
 def test_one_landed_part_file_keeps_all_cores_busy(spark, tmp_path):
@@ -13,3 +15,9 @@ def test_one_landed_part_file_keeps_all_cores_busy(spark, tmp_path):
         .trigger(availableNow=True).start()
     run_until_caught_up(query)
     assert busy[0] >= spark.sparkContext.defaultParallelism
+
+
+def test_latest_counts_are_kept_by_an_aggregate(spark):
+    counts = jobs._latest_counts(flatten.checked_votes(vote_files(spark)))
+    assert "Pandas" not in plan(counts)
+    assert {(r["n_pour"], r["n_contre"]) for r in counts.collect()} == {(2, 0)}
