@@ -22,6 +22,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hemicycle.operators import flatten, pairs as P
 from hemicycle.operators.conform import latest_row_per
+from hemicycle.sources.storage import written
 from hemicycle.sources.tables import merge_versions, read_current
 from hemicycle.streaming.source import read_landing_stream, run_until_caught_up, stream_paths
 
@@ -121,8 +122,9 @@ VERSION = ["uid_scrutin", "file_id", "landed_at"]
 
 def _batch_ballots(batch: DataFrame) -> DataFrame:
     """Ballots of the latest version of each roll call in a batch; one without a member if it has no voters."""
-    p = batch.filter(F.col("reason").isNull()).select(
-        "file_id", "landed_at", *flatten.vote_header(F.col("doc"))[:1], F.inline_outer(flatten.vote_voters(F.col("doc"))))
+    # Both the newest versions and the ballots are taken from the voters, so documents are parsed once for them.
+    p = written(flatten.one_row_per_voter(batch.filter(F.col("reason").isNull()), [
+        "file_id", "landed_at", *flatten.vote_header(F.col("doc"))[:1]]), "voters")
     newest = latest_row_per(p.filter(F.col("uid_scrutin").isNotNull()), "uid_scrutin", ["file_id", "landed_at"])
     return P.ballots(p.join(newest.select("file_id"), "file_id", "left_semi"), VERSION, keep_absent=True)
 

@@ -21,3 +21,9 @@ def test_latest_counts_are_kept_by_an_aggregate(spark):
     counts = jobs._latest_counts(flatten.checked_votes(vote_files(spark)))
     assert "Pandas" not in plan(counts)
     assert {(r["n_pour"], r["n_contre"]) for r in counts.collect()} == {(2, 0)}
+
+
+def test_ballots_of_a_batch_come_from_one_parse(spark):
+    ballots = jobs._batch_ballots(flatten.checked_votes(vote_files(spark)))
+    assert "parse_json" not in plan(ballots).lower()
+    assert ballots.count() == 80
