@@ -76,33 +76,51 @@ def party_cohesion(enriched: DataFrame) -> DataFrame:
         "parti_id", "n_scrutins", "cohesion", F.coalesce("n_members", F.lit(0)).cast("bigint").alias("n_members"))
 
 
-def _expressed_ballots_with_majority(votes: DataFrame) -> DataFrame:
-    majorities = group_positions(votes).filter(F.col("majority").isNotNull()).select(
-        "uid_scrutin", "organeRef_groupe", "majority")
-    distinct = (
-        votes.filter(F.col("acteurRef").isNotNull() & F.col("organeRef_groupe").isNotNull()
-                     & F.col("vote_position").isin(EXPRESSED))
-        .groupBy("uid_scrutin", "acteurRef", "organeRef_groupe", "vote_position")
-        .agg(F.max("dateScrutin").alias("dateScrutin"))
-    )
-    return distinct.join(majorities, ["uid_scrutin", "organeRef_groupe"])
+def _expressed_ballots_with_majority(votes: DataFrame, periods: dict[str, Column], extra: list[Column] | None = None) -> DataFrame:
+    """Distinct expressed votes with the group majority of each period in ``majority_<name>``; null outside the period.
+
+    Majorities and distinct votes are both taken per roll call and group, so
+    the votes are shuffled by these once, whatever the number of periods.
+    """
+    p = F.col("vote_position")
+    spread = votes.filter(F.col("uid_scrutin").isNotNull() & F.col("organeRef_groupe").isNotNull() & p.isin(EXPRESSED)) \
+        .repartition("uid_scrutin", "organeRef_groupe")
+    counts = spread.groupBy("uid_scrutin", "organeRef_groupe").agg(
+        *[count_if(cond & (p == x)).alias(f"_{name}_{x}") for name, cond in periods.items() for x in EXPRESSED])
+    majorities = counts.select("uid_scrutin", "organeRef_groupe", *[
+        strict_majority(*[F.col(f"_{name}_{x}") for x in EXPRESSED]).alias(f"_majority_{name}") for name in periods])
+    distinct = spread.filter(F.col("acteurRef").isNotNull()) \
+        .groupBy("uid_scrutin", "acteurRef", "organeRef_groupe", "vote_position") \
+        .agg(*[F.max(cond).alias(f"_in_{name}") for name, cond in periods.items()], *(extra or []))
+    return distinct.join(majorities, ["uid_scrutin", "organeRef_groupe"]).withColumns(
+        {f"majority_{name}": F.when(F.col(f"_in_{name}"), F.col(f"_majority_{name}")) for name in periods})
+
+
+def member_loyalty_by_period(votes: DataFrame, periods: dict[str, Column]) -> DataFrame:
+    """Per member and period, the distinct expressed votes with a group majority and those that follow it.
+
+    ``periods`` names conditions on vote rows, which may overlap; only a period's
+    own rows count for its majorities.  Columns: ``n_considered_<name>``, ``n_loyal_<name>``.
+    """
+    b = _expressed_ballots_with_majority(votes, periods)
+    return b.groupBy("acteurRef").agg(*[c for name in periods for c in (
+        F.count(f"majority_{name}").alias(f"n_considered_{name}"),
+        count_if(F.col("vote_position") == F.col(f"majority_{name}")).alias(f"n_loyal_{name}"))])
 
 
 def member_group_loyalty(votes: DataFrame) -> DataFrame:
     """Share of a member's distinct expressed votes that follow the group majority."""
-    b = _expressed_ballots_with_majority(votes)
-    return b.groupBy("acteurRef").agg(
-        F.count(F.lit(1)).alias("n_considered"),
-        count_if(F.col("vote_position") == F.col("majority")).alias("n_loyal"),
-    ).withColumn("loyalty", F.col("n_loyal") / F.col("n_considered"))
+    return member_loyalty_by_period(votes, {"all": F.lit(True)}).filter(F.col("n_considered_all") > 0).select(
+        "acteurRef", F.col("n_considered_all").alias("n_considered"), F.col("n_loyal_all").alias("n_loyal"),
+        (F.col("n_loyal_all") / F.col("n_considered_all")).alias("loyalty"))
 
 
 def dissent_votes(votes: DataFrame) -> DataFrame:
     """Distinct expressed votes against the voter's group majority."""
-    b = _expressed_ballots_with_majority(votes)
-    return b.filter(F.col("vote_position") != F.col("majority")).select(
+    b = _expressed_ballots_with_majority(votes, {"all": F.lit(True)}, [F.max("dateScrutin").alias("dateScrutin")])
+    return b.filter(F.col("vote_position") != F.col("majority_all")).select(
         "uid_scrutin", "acteurRef", "organeRef_groupe", "vote_position", "dateScrutin",
-        F.col("majority").alias("group_majority"))
+        F.col("majority_all").alias("group_majority"))
 
 
 def delegation_share(votes: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
 """Model jobs on votes generated from a known one-dimensional structure."""
 
+import datetime as dt
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from hemicycle.operators import models
+from hemicycle.operators import groups, models
+from hemicycle.plans import ml
 
 
 def _spearman(a, b):
@@ -57,3 +60,35 @@ def test_blocs_follow_positions_not_attendance(spark):
     assert len(blocs) == 40
     camps = [{blocs[f"PA{m}"] for m in range(camp, 40, 2)} for camp in (0, 1)]
     assert sorted(map(len, camps)) == [1, 1] and camps[0] != camps[1]
+
+
+VOTES = "uid_scrutin string, dateScrutin date, organeRef_groupe string, acteurRef string, vote_position string"
+
+
+def test_switch_features_of_several_dates_come_from_one_reading(spark):
+    """Made-up votes: PB leaves the line of group G in June and moves to H in July."""
+    def call(uid, date, **positions):
+        return [(uid, date, "H" if who == "PB" and date.month == 7 else "G", who, p) for who, p in positions.items()]
+
+    jan, june, july = dt.date(2024, 1, 10), dt.date(2024, 6, 10), dt.date(2024, 7, 10)
+    rows = (call("V1", jan, PA="pour", PB="pour", PC="pour") + call("V2", june, PA="pour", PB="contre", PC="pour")
+            + call("V3", july, PA="contre", PB="pour", PC="contre", PD="contre"))
+    votes = spark.createDataFrame(rows, VOTES)
+    switches = spark.createDataFrame([("PB", july)], "acteurRef string, change_date date")
+    first, second = dt.date(2024, 7, 1), dt.date(2024, 12, 1)
+    found = {(r["as_of"], r["acteurRef"]): tuple(r)[2:] for r in ml.switch_features(votes, switches, [first, second]).collect()}
+    assert found == {
+        # loyalty, recent loyalty, votes considered, groups, idle days, switches, days since the last switch
+        (first, "PA"): (1.0, 1.0, 2, 1, 21, 0, 10_000), (first, "PC"): (1.0, 1.0, 2, 1, 21, 0, 10_000),
+        (first, "PB"): (0.5, 0.0, 2, 1, 21, 0, 10_000),
+        (second, "PA"): (1.0, 1.0, 3, 1, 144, 0, 10_000), (second, "PC"): (1.0, 1.0, 3, 1, 144, 0, 10_000),
+        (second, "PB"): (2 / 3, 1.0, 3, 2, 144, 1, 144), (second, "PD"): (1.0, 1.0, 1, 1, 144, 0, 10_000)}
+
+
+def test_votes_are_shuffled_once_for_all_periods(spark):
+    votes = spark.createDataFrame([("V1", dt.date(2024, 1, 1), "G", "PA", "pour")], VOTES)
+    periods = {f"y{y}": F.year("dateScrutin") == y for y in range(2020, 2026)}
+    plan = groups.member_loyalty_by_period(votes, periods)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line.split("hashpartitioning(")[1] for line in plan.splitlines() if "hashpartitioning(uid_scrutin" in line]
+    # By roll call and group only, for majorities and for distinct votes alike.
+    assert 1 <= len(shuffles) <= 2 and not any("acteurRef" in keys for keys in shuffles)
