@@ -40,6 +40,21 @@ def test_csv_tables_read_back_equal(spark, odd, tmp_path):
     assert rows["vote"]["n_rows"] == ingest.votes(spark, odd).count() and rows["member"]["n_rows"] == ingest.member_rows(spark, odd).count()
 
 
+def test_tables_are_compared_by_rows_and_repeats_without_shuffling_texts(spark, monkeypatch):
+    def table(*rows):
+        return spark.createDataFrame(rows, "a string, b string, n int")
+
+    rows = [("x", None, 1), ("x", None, 1), ("", "y", 2), (None, None, None)]
+    assert exports.roundtrip_equal(table(*rows), table(("x", None, 1), (None, None, None), (None, "y", 2), ("x", None, 1)))
+    assert not exports.roundtrip_equal(table(*rows), table(*rows[1:]))
+    assert not exports.roundtrip_equal(table(*rows[1:]), table(*rows))
+    assert not exports.roundtrip_equal(table(*rows), table(rows[0], rows[2], rows[2], rows[3]))
+    assert not exports.roundtrip_equal(table(("x", None, 1)), table((None, "x", 1)))
+    # Rows are never compared as they are, which would shuffle their texts.
+    monkeypatch.delattr(type(table(rows[0])), "exceptAll")
+    assert exports.roundtrip_equal(table(*rows), table(*rows))
+
+
 def test_dated_export_replaces_only_its_day(spark, odd, tmp_path):
     out = str(tmp_path)
     first = exports.enriched_dated_export(spark, odd, dt.date(2026, 1, 2), out)
