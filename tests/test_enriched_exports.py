@@ -5,8 +5,11 @@ import json
 import os
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from hemicycle.operators import audit, enrich
-from hemicycle.plans import exports, graph, ingest, pairs
+from hemicycle.operators import exports as operators_exports
+from hemicycle.plans import analytics, exports, graph, ingest, pairs
 
 START = dt.datetime(2024, 1, 1)
 
@@ -55,6 +58,16 @@ def test_tables_are_compared_by_rows_and_repeats_without_shuffling_texts(spark,
     assert exports.roundtrip_equal(table(*rows), table(*rows))
 
 
+def test_dated_export_parses_the_votes_once(spark, odd, tmp_path, monkeypatch):
+    parsed, votes = [], ingest.votes
+    monkeypatch.setattr(ingest, "votes", lambda *args: parsed.append(args) or votes(*args))
+    exports.enriched_dated_export(spark, odd, dt.date(2026, 1, 2), str(tmp_path))
+    assert len(parsed) == 1
+    sample = operators_exports.read_csv(spark, f"{tmp_path}/20260102/sample_csv").drop("run_date")
+    expected = analytics.enriched_sample(spark, odd).select(*[F.col(c).cast("string") for c in sample.columns])
+    assert exports.roundtrip_equal(expected, sample)
+
+
 def test_dated_export_replaces_only_its_day(spark, odd, tmp_path):
     out = str(tmp_path)
     first = exports.enriched_dated_export(spark, odd, dt.date(2026, 1, 2), out)
