@@ -8,7 +8,7 @@ counts are reduced.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemicycle.operators.pairs import EXPRESSED
@@ -79,21 +79,21 @@ def party_cohesion(enriched: DataFrame) -> DataFrame:
 def _expressed_ballots_with_majority(votes: DataFrame, periods: dict[str, Column], extra: list[Column] | None = None) -> DataFrame:
     """Distinct expressed votes with the group majority of each period in ``majority_<name>``; null outside the period.
 
-    Majorities and distinct votes are both taken per roll call and group, so
-    the votes are shuffled by these once, whatever the number of periods.
+    The distinct votes carry their row counts, and majorities are summed from
+    these beside them.  Votes are thus read once and shuffled once, by roll call
+    and group, whatever the number of periods.
     """
     p = F.col("vote_position")
-    spread = votes.filter(F.col("uid_scrutin").isNotNull() & F.col("organeRef_groupe").isNotNull() & p.isin(EXPRESSED)) \
-        .repartition("uid_scrutin", "organeRef_groupe")
-    counts = spread.groupBy("uid_scrutin", "organeRef_groupe").agg(
-        *[count_if(cond & (p == x)).alias(f"_{name}_{x}") for name, cond in periods.items() for x in EXPRESSED])
-    majorities = counts.select("uid_scrutin", "organeRef_groupe", *[
-        strict_majority(*[F.col(f"_{name}_{x}") for x in EXPRESSED]).alias(f"_majority_{name}") for name in periods])
-    distinct = spread.filter(F.col("acteurRef").isNotNull()) \
-        .groupBy("uid_scrutin", "acteurRef", "organeRef_groupe", "vote_position") \
-        .agg(*[F.max(cond).alias(f"_in_{name}") for name, cond in periods.items()], *(extra or []))
-    return distinct.join(majorities, ["uid_scrutin", "organeRef_groupe"]).withColumns(
-        {f"majority_{name}": F.when(F.col(f"_in_{name}"), F.col(f"_majority_{name}")) for name in periods})
+    distinct = votes.filter(F.col("uid_scrutin").isNotNull() & F.col("organeRef_groupe").isNotNull() & p.isin(EXPRESSED)) \
+        .repartition("uid_scrutin", "organeRef_groupe") \
+        .groupBy("uid_scrutin", "organeRef_groupe", "acteurRef", "vote_position") \
+        .agg(*[count_if(cond).alias(f"_n_{name}") for name, cond in periods.items()], *(extra or []))
+    group = Window.partitionBy("uid_scrutin", "organeRef_groupe")
+    summed = distinct.withColumns({
+        f"_{name}_{x}": F.sum(F.when(p == x, F.col(f"_n_{name}")).otherwise(0)).over(group) for name in periods for x in EXPRESSED})
+    return summed.filter(F.col("acteurRef").isNotNull()).withColumns({
+        f"majority_{name}": F.when(F.col(f"_n_{name}") > 0, strict_majority(*[F.col(f"_{name}_{x}") for x in EXPRESSED]))
+        for name in periods})
 
 
 def member_loyalty_by_period(votes: DataFrame, periods: dict[str, Column]) -> DataFrame:

@@ -90,5 +90,5 @@ def test_votes_are_shuffled_once_for_all_periods(spark):
     periods = {f"y{y}": F.year("dateScrutin") == y for y in range(2020, 2026)}
     plan = groups.member_loyalty_by_period(votes, periods)._jdf.queryExecution().executedPlan().toString()
     shuffles = [line.split("hashpartitioning(")[1] for line in plan.splitlines() if "hashpartitioning(uid_scrutin" in line]
-    # By roll call and group only, for majorities and for distinct votes alike.
-    assert 1 <= len(shuffles) <= 2 and not any("acteurRef" in keys for keys in shuffles)
+    # By roll call and group only, and once for majorities and distinct votes together.
+    assert len(shuffles) == 1 and "acteurRef" not in shuffles[0]
