@@ -58,13 +58,19 @@ def test_tables_are_compared_by_rows_and_repeats_without_shuffling_texts(spark,
     assert exports.roundtrip_equal(table(*rows), table(*rows))
 
 
-def test_dated_export_parses_the_votes_once(spark, odd, tmp_path, monkeypatch):
+def test_dated_export_parses_the_votes_once(spark, tmp_path, monkeypatch):
+    """Made-up documents: one roll call of three voters, one of whom has a member document."""
+    groupe = {"organeRef": "PO1", "vote": {"decompteNominatif": {"pours": {"votant": [{"acteurRef": a} for a in ("PA2", "PA1", "PA3")]}}}}
+    vote = {"scrutin": {"uid": "VT1", "titre": 'un "titre", long', "ventilationVotes": {"organe": {"groupes": {"groupe": groupe}}}}}
+    folder, out = str(tmp_path / "landed"), str(tmp_path / "out")
+    for table, doc in (("vote", vote), ("member", {"acteur": {"uid": {"#text": "PA1"}}}), ("body", body("PO1", "a"))):
+        landed(spark, (f"{table}/1.json", doc)).write.parquet(f"{folder}/{table}_files.parquet")
     parsed, votes = [], ingest.votes
     monkeypatch.setattr(ingest, "votes", lambda *args: parsed.append(args) or votes(*args))
-    exports.enriched_dated_export(spark, odd, dt.date(2026, 1, 2), str(tmp_path))
+    assert exports.enriched_dated_export(spark, folder, dt.date(2026, 1, 2), out).count() == 3
     assert len(parsed) == 1
-    sample = operators_exports.read_csv(spark, f"{tmp_path}/20260102/sample_csv").drop("run_date")
-    expected = analytics.enriched_sample(spark, odd).select(*[F.col(c).cast("string") for c in sample.columns])
+    sample = operators_exports.read_csv(spark, f"{out}/20260102/sample_csv").drop("run_date")
+    expected = analytics.enriched_sample(spark, folder).select(*[F.col(c).cast("string") for c in sample.columns])
     assert exports.roundtrip_equal(expected, sample)
 
 
