@@ -2,23 +2,16 @@
 
 Stateless jobs (vote flatten, late files) write to file sinks, whose commit
 log gives exactly-once output across restarts.  Stateful jobs keep per-key
-state in the checkpoint, with an aggregate (roll-call summaries) or
-``applyInPandasWithState`` (member changes), or add what a batch changes to a
-log under the batch id, which a replayed batch writes again (pair counts with
-retraction of corrected roll calls).  Every job is run with an ``availableNow`` trigger, processes what has
+state in the checkpoint, with an aggregate (roll-call summaries), or add what a
+batch changes to a log under the batch id, which a replayed batch writes again
+(member changes, pair counts with retraction of corrected roll calls).  Every job is run with an ``availableNow`` trigger, processes what has
 landed, and returns its output.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hemicycle.operators import flatten, pairs as P
 from hemicycle.operators.conform import latest_row_per
@@ -26,9 +19,6 @@ from hemicycle.sources.storage import written
 from hemicycle.sources.tables import merge_versions, read_current
 from hemicycle.streaming.source import read_landing_stream, run_until_caught_up, stream_paths
 
-# State functions run in Python workers; ship them by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def _accepted_vote_docs(stream: DataFrame) -> DataFrame:
     return flatten.checked_votes(stream.filter(F.col("path").endswith(".json")))
@@ -174,39 +164,46 @@ def stream_co_presence_counts(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ member changes
 
 TRACKED = ["prenom", "nom", "profession", "id_gp", "id_par_pol"]
-CHANGE_SCHEMA = ("file_id bigint, uid string, landed_at timestamp, change string, prenom string, nom string, "
-                 "profession string, id_gp string, id_par_pol string")
-CHANGE_STATE = "prenom string, nom string, profession string, id_gp string, id_par_pol string"
-
-
-def _member_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf["_us"] = pd.to_datetime(pdf["landed_at"], utc=True).astype("int64")
-    pdf = pdf.sort_values(["_us", "file_id"])
-    prev = tuple(state.get) if state.exists else None
-    out = []
-    for row in pdf.itertuples(index=False):
-        cur = tuple(None if pd.isna(getattr(row, c)) else getattr(row, c) for c in TRACKED)
-        if prev is None or cur != prev:
-            out.append({"file_id": row.file_id, "uid": row.uid, "landed_at": row.landed_at,
-                        "change": "insert" if prev is None else "update",
-                        **dict(zip(TRACKED, cur))})
-        prev = cur
-    state.update(prev)
-    if out:
-        yield pd.DataFrame(out, columns=["file_id", "uid", "landed_at", "change", *TRACKED])
+
+
+def member_changes(documents: DataFrame, known: DataFrame | None) -> DataFrame:
+    """Documents that change their member (``change``) or are the member's last (``is_last``), in landing order.
+
+    ``known`` holds the tracked fields of members from before these documents.
+    """
+    rows = documents.withColumn("_new", F.lit(True))
+    if known is not None:
+        rows = rows.unionByName(known.select("uid", *TRACKED).withColumn("_new", F.lit(False)), allowMissingColumns=True)
+    in_order = Window.partitionBy("uid").orderBy("_new", "landed_at", "file_id")
+    now, before = F.struct(*TRACKED), F.lag(F.struct(*TRACKED)).over(in_order)
+    change = F.when(before.isNull(), "insert").when(~before.eqNullSafe(now), "update")
+    found = rows.select("file_id", "uid", "landed_at", change.alias("change"), *TRACKED,
+                        F.lead("uid").over(in_order).isNull().alias("is_last"), "_new")
+    return found.filter(F.col("_new") & (F.col("change").isNotNull() | F.col("is_last"))).drop("_new")
 
 
 def stream_member_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """An insert or update record whenever a member's tracked fields change between accepted documents."""
+    """An insert or update record whenever a member's tracked fields change between accepted documents.
+
+    Each micro-batch writes one partition named by its id.  It holds the changes and
+    the last document of each member, which is the member's state for later batches.
+    """
     root = stream_paths(spark, "member_changes", folder)
+    log = f"{root}/log"
     stream = read_landing_stream(spark, folder, "member").filter(F.col("path").endswith(".json"))
     p = flatten.parsed(stream).withColumn("reason", flatten.member_reason(F.col("doc")))
     rows = p.filter(F.col("reason").isNull()).select("file_id", "landed_at", *flatten.member_fields(F.col("doc"))) \
         .filter(F.col("uid").isNotNull()).select("file_id", "uid", "landed_at", *TRACKED)
-    changes = rows.groupBy("uid").applyInPandasWithState(
-        _member_changes, CHANGE_SCHEMA, CHANGE_STATE, "append", GroupStateTimeout.NoTimeout)
-    q = (changes.writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start(f"{root}/changes"))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        known = None
+        if batch_id > 0:
+            batch = written(batch, "members")
+            last = spark.read.parquet(log).filter((F.col("batch") < batch_id) & F.col("is_last"))
+            known = latest_row_per(last.join(batch.select("uid").distinct(), "uid", "left_semi"), "uid", TRACKED, ("batch",))
+        member_changes(batch, known).write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+
+    q = (rows.writeStream.foreachBatch(apply).option("checkpointLocation", f"{root}/_checkpoint")
+         .trigger(availableNow=True).start())
     run_until_caught_up(q)
-    return spark.read.parquet(f"{root}/changes")
+    return spark.read.parquet(log).filter(F.col("change").isNotNull()).select("file_id", "uid", "landed_at", "change", *TRACKED)
