@@ -13,12 +13,16 @@ def scrutin_margin(rows: DataFrame) -> DataFrame:
     """Per roll call, the margin between pour and contre, and whether the delegated votes exceed it.
 
     ``rows`` are vote rows with ``landed_at`` and ``file_id``; date and title are
-    those of the document landed last.
+    those of the document landed last.  Votes are counted per document first: to find
+    the latest title among them, Spark would sort every vote with its title.
     """
-    position, version = F.col("vote_position"), F.struct("landed_at", "file_id")
-    counted = rows.filter(F.col("uid_scrutin").isNotNull()).groupBy("uid_scrutin").agg(
-        F.max_by(F.struct("dateScrutin", "titre"), version).alias("h"), count_if(position == "pour").alias("n_pour"),
-        count_if(position == "contre").alias("n_contre"), count_if(F.col("parDelegation")).alias("n_delegated"))
+    position, header = F.col("vote_position"), ["dateScrutin", "titre"]
+    documents = rows.filter(F.col("uid_scrutin").isNotNull()).groupBy("uid_scrutin", "landed_at", "file_id", *header).agg(
+        count_if(position == "pour").alias("n_pour"), count_if(position == "contre").alias("n_contre"),
+        count_if(F.col("parDelegation")).alias("n_delegated"))
+    counted = documents.groupBy("uid_scrutin").agg(
+        F.max_by(F.struct(*header), F.struct("landed_at", "file_id")).alias("h"),
+        *[F.sum(n).alias(n) for n in ("n_pour", "n_contre", "n_delegated")])
     return counted.select("uid_scrutin", "h.dateScrutin", "h.titre", "n_pour", "n_contre", "n_delegated",
                           F.abs(F.col("n_pour") - F.col("n_contre")).alias("margin")) \
         .withColumn("within_delegated", F.col("margin") < F.col("n_delegated"))
