@@ -161,7 +161,8 @@ def pair_agreement_by_topic(spark: SparkSession, folder: str) -> DataFrame:
         "file_id", "landed_at", "type_vote", "uid_scrutin", "acteurRef", "vote_position"), "typed_votes")
     # A missing type is a type of its own, but pairs are only counted under keys that are not null.
     kind = F.coalesce(F.concat(F.lit("="), "type_vote"), F.lit(""))
-    types = rows.groupBy("uid_scrutin").agg(F.max_by(kind, F.struct("landed_at", "file_id")).alias("kind"))
+    documents = rows.select("uid_scrutin", "landed_at", "file_id", kind.alias("kind")).distinct()
+    types = documents.groupBy("uid_scrutin").agg(F.max_by("kind", F.struct("landed_at", "file_id")).alias("kind"))
     counts = P.pair_counts(rows.drop("type_vote").join(types, "uid_scrutin"), group=["kind"])
     parties = ingest.members(spark, folder).select("uid", "id_par_pol")
     for n in ("1", "2"):
