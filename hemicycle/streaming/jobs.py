stream_co_presence_counts: ballots are not sorted to find roll-call versions

Symptom: Each micro-batch held and sorted all voters of the batch several times, and spilled when memory was short.
Evidence: Finding the latest versions sorted every voter row, two joins sorted every ballot, and ballots were counted in as few tasks as their compressed size suggested. With a heap of 1200 MB and 74,000 vote files, event logs show 2397 MB spilled from memory and 176 MB to disk.
Fix: Versions are written down once, one row each, and the few to leave out are dropped by an anti join planned with their real size. Ballots are counted in as many tasks as the session sets for shuffles.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1641 -> 1657 s, shuffle 4.35 -> 3.46 GB, spill 0.19 -> 0.00 GB, read 0.99 -> 1.12 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 1848 -> 193 MB; at 6 GB of input CPU 10106 -> 7678 s, shuffle 28.90 -> 22.86 GB, spill 10.29 -> 2.27 GB, read 8.74 -> 10.95 GB, longest task 74 -> 51 s, peak JVM execution memory of a task 3259 -> 1044 MB; with hot keys, at 1 GB of input CPU 1893 -> 1732 s, shuffle 4.35 -> 3.46 GB, spill 0.19 -> 0.00 GB, read 0.99 -> 1.12 GB, longest task 25 -> 32 s, peak JVM execution memory of a task 1848 -> 193 MB.

@@ -112,11 +112,22 @@ VERSION = ["uid_scrutin", "file_id", "landed_at"]
 
 def _batch_ballots(batch: DataFrame) -> DataFrame:
     """Ballots of the latest version of each roll call in a batch; one without a member if it has no voters."""
-    # Both the newest versions and the ballots are taken from the voters, so documents are parsed once for them.
-    p = written(flatten.one_row_per_voter(batch.filter(F.col("reason").isNull()), [
-        "file_id", "landed_at", *flatten.vote_header(F.col("doc"))[:1]]), "voters")
-    newest = latest_row_per(p.filter(F.col("uid_scrutin").isNotNull()), "uid_scrutin", ["file_id", "landed_at"])
-    return P.ballots(p.join(newest.select("file_id"), "file_id", "left_semi"), VERSION, keep_absent=True)
+    voters = flatten.one_row_per_voter(batch.filter(F.col("reason").isNull()), [
+        "file_id", "landed_at", *flatten.vote_header(F.col("doc"))[:1]])
+    # Nearly every voter is a ballot of its own, so a task that counts them holds all its rows: they are dealt out first.
+    counted = written(P.ballots(P.dealt_out(voters, VERSION), VERSION, keep_absent=True), "ballots")
+    versions = written(counted.select(*VERSION).distinct(), "versions")
+    newest = latest_row_per(versions, "uid_scrutin", ["file_id", "landed_at"])
+    return _without(counted, versions.join(newest.select("file_id"), "file_id", "left_anti"), ["file_id"])
+
+
+def _without(ballots: DataFrame, versions: DataFrame, keys: list[str]) -> DataFrame:
+    """Ballots of other versions than these.
+
+    The versions to leave out are mostly few.  They are written down first, so that their size is known when
+    the join is planned and the ballots are not sorted for it.
+    """
+    return ballots.join(written(versions.select(*keys), "left_out"), keys, "left_anti")
 
 
 def stream_co_presence_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,17 +147,20 @@ def stream_co_presence_counts(spark: SparkSession, folder: str) -> DataFrame:
         _batch_ballots(batch).write.mode("overwrite").parquet(new_path)
         new = spark.read.parquet(new_path)
         earlier = spark.read.parquet(f"{root}/ballots").filter(F.col("batch") < batch_id).drop("batch")
-        replaced = earlier.join(new.select("uid_scrutin").distinct(), "uid_scrutin", "left_semi")
+        landed = written(new.select(*VERSION).distinct(), "versions")
+        replaced = earlier.join(landed.select("uid_scrutin"), "uid_scrutin", "left_semi")
         both = new.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
-        versions = both.select(*VERSION, "sign").distinct()
+        versions = written(landed.withColumn("sign", F.lit(1)).unionByName(
+            replaced.select(*VERSION).distinct().withColumn("sign", F.lit(-1))), "versions")
         current = versions.groupBy("uid_scrutin").agg(
             F.max(F.struct("landed_at", "file_id")).alias("now"),
             F.max(F.when(F.col("sign") < 0, F.struct("landed_at", "file_id"))).alias("before"))
         # Nothing changes where the version of an earlier batch is the later one.
         turns = current.filter(F.col("before").isNull() | (F.col("before") < F.col("now")))
         version = F.struct("landed_at", "file_id")
-        counted = both.join(turns, "uid_scrutin").filter(
-            F.when(F.col("sign") > 0, version == F.col("now")).otherwise(version == F.col("before"))).drop("now", "before")
+        counts = F.when(F.col("sign") > 0, version == F.col("now")).otherwise(version == F.col("before"))
+        left_out = versions.join(turns, "uid_scrutin", "left").filter(~F.coalesce(counts, F.lit(False)))
+        counted = _without(both, left_out, [*VERSION, "sign"])
         P.pair_products(counted, ["sign"]).select(
             "acteur1", "acteur2", (F.col("sim") * F.col("sign")).alias("sim"), (F.col("tot") * F.col("sign")).alias("tot")) \
             .write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id}")

@@ -27,3 +27,22 @@ def test_ballots_of_a_batch_come_from_one_parse(spark):
     ballots = jobs._batch_ballots(flatten.checked_votes(vote_files(spark)))
     assert "parse_json" not in plan(ballots).lower()
     assert ballots.count() == 80
+
+
+def test_ballots_are_not_summed_up_again_to_find_the_latest_versions(spark):
+    """Versions to leave out are known by then, so ballots are neither aggregated nor sorted once more."""
+    ballots = plan(jobs._batch_ballots(flatten.checked_votes(vote_files(spark))))
+    assert "Aggregate" not in ballots and "LeftAnti" in ballots
+
+
+def test_ballots_of_odd_documents_in_one_batch(spark):
+    """A roll call landed in two versions, one landed twice, one without an id, one without voters and an unreadable one."""
+    docs = vote_files(spark, 7)
+    i = F.col("file_id")
+    text = F.when(i == 1, F.replace("content", F.lit('"VT1"'), F.lit('"VT0"'))).when(i == 3, F.replace("content", F.lit('"uid"'), F.lit('"id"'))) \
+        .when(i == 4, F.lit('{"scrutin": {"uid": "VT4"}}')).when(i == 5, F.lit("{")).otherwise(F.col("content"))
+    docs = docs.withColumn("content", text)
+    rows = jobs._batch_ballots(flatten.checked_votes(docs.unionByName(docs.filter(i == 2)))).collect()
+    assert sorted((r["uid_scrutin"], r["file_id"], r["acteurRef"] or "", r["n"]) for r in rows) == [
+        ("VT0", 1, "PA1", 1), ("VT0", 1, "PA2", 1), ("VT2", 2, "PA1", 2), ("VT2", 2, "PA2", 2), ("VT4", 4, "", 1),
+        ("VT6", 6, "PA1", 1), ("VT6", 6, "PA2", 1)]
