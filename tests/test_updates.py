@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 import oracle
 from hemicycle.operators import flatten
 from hemicycle.plans import ingest, pairs, refresh, upserts
+from hemicycle.sources import landing
+from hemicycle.sources.storage import written
 from hemicycle.sources.tables import merge_versions, read_current
 from hemicycle.streaming import jobs
 
@@ -151,3 +153,20 @@ def test_refresh_twice_and_after_a_bad_document(spark, odd, tmp_path):
     with pytest.raises(Exception, match="unreadable body document"):
         refresh.roll_call_refresh(spark, bad, out)
     assert {job: rows_of(spark.read.parquet(f"{out}/{job}")) for job in tables} == tables
+
+
+def test_refresh_reads_each_kind_of_document_once(spark, small, tmp_path, monkeypatch):
+    reads, current = [], landing.current_documents
+    monkeypatch.setattr(landing, "current_documents", lambda docs, **options: reads.append(docs) or current(docs, **options))
+    refresh.roll_call_refresh(spark, small, str(tmp_path))
+    assert len(reads) == 3   # members, bodies and votes
+
+
+@pytest.mark.parametrize("name, flattened", [("member", flatten.flatten_members), ("vote", flatten.flatten_votes)])
+def test_stored_rows_and_quarantine_equal_those_of_two_parses(spark, odd, name, flattened):
+    """Odd documents, some of them landed twice and some without a landing time."""
+    docs = spark.read.parquet(f"{odd}/{name}_files.parquet").filter("path like '%.json'")
+    docs = docs.unionByName(docs.filter("file_id % 5 = 0").withColumn("landed_at", F.lit(None).cast("timestamp")))
+    plain, stored = (flattened(docs, ["file_id", "path", "landed_at"], **options) for options in ({}, {"store": lambda rows: written(rows, "rows")}))
+    assert stored.rows.columns == plain.rows.columns and rows_of(stored.rows) == rows_of(plain.rows)
+    assert rows_of(stored.quarantine) == rows_of(plain.quarantine) != Counter()
