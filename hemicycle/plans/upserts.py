@@ -94,7 +94,7 @@ def apply_vote_batch(root: str, batch: DataFrame) -> None:
     docs = batch.filter(F.col("path").endswith(".json"))
     rows = written(flatten.all_votes(docs, ["file_id", "path", "landed_at"]), "votes")
     accepted = rows.filter(F.col("reason").isNull()).select("file_id", "landed_at", *flatten.VOTE_COLUMNS)
-    merge_versions(f"{root}/table", accepted, "uid_scrutin")
+    merge_versions(f"{root}/table", accepted, "uid_scrutin", stored=True)
     merge_rejected(f"{root}/quarantine", rows)
 
 

@@ -10,19 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hemicycle.sources.storage import path_exists, scratch_path
+from hemicycle.sources.storage import path_exists, written
 
 BUCKETS = 64   # partitions of a table; must stay the same over its life
 BUCKET = "bucket"
 
 
-def merge_versions(path: str, rows: DataFrame, key: str, *, buckets: int = BUCKETS) -> None:
+def merge_versions(path: str, rows: DataFrame, key: str, *, buckets: int = BUCKETS, stored: bool = False) -> None:
     """Merge ``rows`` into the table at ``path``; it is made if missing.
 
     ``rows`` need ``landed_at`` and ``file_id``, which together name a version.  A
     version may have several rows.  Rows without a key are left out.  To make a
     version without content replace an older one, give it a row that says so.
 
+    A merge reads ``rows`` twice, so they are written down first.  With ``stored``
+    they are only picked from a table of :func:`written`, and are read from there.
+
     The new partitions are written beside the table first.  If a run stops while
     Spark puts them in place, the next merge does it again.
     """
@@ -30,10 +33,9 @@ def merge_versions(path: str, rows: DataFrame, key: str, *, buckets: int = BUCKE
     pending = f"{path}-pending"
     if path_exists(spark, f"{pending}/_SUCCESS"):
         put_in_place(spark, pending, path)
-    landed = scratch_path(spark, "landed")
-    rows.filter(F.col(key).isNotNull()).withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")) \
-        .write.parquet(landed)
-    new = spark.read.parquet(landed)
+    new = rows.filter(F.col(key).isNotNull()).withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+    if not stored:
+        new = written(new, "landed")
     both = new.withColumn("_new", F.lit(True))
     if path_exists(spark, path):
         touched = [r[BUCKET] for r in new.select(BUCKET).distinct().collect()]   # at most ``buckets``

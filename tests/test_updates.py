@@ -13,7 +13,7 @@ import oracle
 from hemicycle.operators import flatten
 from hemicycle.plans import ingest, pairs, refresh, upserts
 from hemicycle.sources import landing
-from hemicycle.sources.storage import written
+from hemicycle.sources.storage import work_root, written
 from hemicycle.sources.tables import merge_versions, read_current
 from hemicycle.streaming import jobs
 
@@ -118,6 +118,22 @@ def vote(uid, *voters):
     return json.dumps({"scrutin": {"uid": uid, "ventilationVotes": {"organe": {"groupes": {"groupe": group}}}}})
 
 
+def test_a_batch_of_votes_is_stored_once_before_it_is_merged(spark, tmp_path):
+    """The batch also holds a vote without an id, a file landed twice and an unreadable file."""
+    texts = [vote("V1", "A", "B"), vote(None, "C"), "{", vote("V2", "A")]
+    docs = spark.createDataFrame([(n, f"raw/vote/{n}.json", START, text) for n, text in enumerate([*texts, texts[3]])],
+                                 "file_id long, path string, landed_at timestamp, content string")
+    docs = docs.withColumn("file_id", F.least("file_id", F.lit(3)))
+    stored = set(glob.glob(f"{work_root(spark)}/scratch/*"))
+    for _ in range(2):
+        upserts.apply_vote_batch(str(tmp_path), docs)
+    new = set(glob.glob(f"{work_root(spark)}/scratch/*")) - stored
+    assert sum("vote_position" in spark.read.parquet(folder).columns for folder in new) == 2   # one for each batch
+    table = read_current(spark, f"{tmp_path}/table").select("uid_scrutin", "acteurRef")
+    assert rows_of(table) == {("V1", "A"): 1, ("V1", "B"): 1, ("V2", "A"): 2}
+    assert [r["file_id"] for r in read_current(spark, f"{tmp_path}/quarantine").collect()] == [2]
+
+
 def test_corrections_over_several_landings(spark, tmp_path):
     """Each landing is one stream batch: a correction, a late older version, and a version without voters."""
     landings = [[("V1", 5, "A", "B"), ("V2", 5, "A", "B")], [("V1", 7, "A", "C")], [("V1", 6, "B", "C")], [("V2", 8)], []]
